@@ -6,6 +6,9 @@ from farelake.functions.text import normalised_code
 from farelake.functions.times import (
     instant,
     is_malformed,
+    local_wallclock,
+    utc_date,
+    utc_hour_start,
     wallclock,
     whole_seconds_between,
 )
@@ -14,9 +17,12 @@ __all__ = [
     "hash_bucket",
     "instant",
     "is_malformed",
+    "local_wallclock",
     "normalised_code",
     "revenue",
     "trip_key",
+    "utc_date",
+    "utc_hour_start",
     "wallclock",
     "whole_seconds_between",
 ]

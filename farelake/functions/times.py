@@ -53,3 +53,29 @@ def is_malformed(text: str | Column) -> Column:
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """end - start in seconds, after cutting each instant to whole epoch seconds."""
     return F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))
+
+
+def local_wallclock(ts: str | Column, time_zone: str = "UTC") -> Column:
+    """The wall-clock time of an instant in `time_zone`, as TIMESTAMP_NTZ.
+
+    Hours, weekdays and dates taken from the result do not depend on the
+    session time zone.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    session_tz = spark.conf.get("spark.sql.session.timeZone") if spark else time_zone
+    ntz = _col(ts).cast("timestamp_ntz")
+    if session_tz == time_zone:
+        return ntz
+    return F.convert_timezone(F.lit(session_tz), F.lit(time_zone), ntz)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int"))
+
+
+def utc_hour_start(ts: str | Column) -> Column:
+    """The instant cut down to the whole UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(_col(ts)) / 3_600_000_000) * 3600)
