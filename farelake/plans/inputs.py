@@ -54,23 +54,26 @@ def corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CORRECTIONS)
 
 
-# Silver rows of trip_records in DuckDB SQL, with each row's revenue: the
-# reference the tests compare Spark's refinement and aggregates with.
-SILVER_ROWS_SQL = r"""
-parsed AS (
-  SELECT r.*,
-    CASE WHEN regexp_full_match(pickup_datetime,
-                '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
-      THEN try_strptime(replace(pickup_datetime, 'T', ' '),
-                        ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']) END AS p_local,
-    CASE WHEN regexp_full_match(dropoff_datetime,
-                '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
-      THEN try_strptime(replace(dropoff_datetime, 'T', ' '),
-                        ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']) END AS d_local
-  FROM trip_records r
+
+def timed_rows_sql(table: str, name: str) -> str:
+    """DuckDB CTEs `<name>` over `table`: its rows with the parsed trip times,
+    trip_date, duration_s, trip_key and revenue, as silver refinement makes them."""
+    pattern = r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
+    formats = "['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']"
+
+    def parse(col: str) -> str:
+        return (
+            f"CASE WHEN regexp_full_match({col}, '{pattern}') "
+            f"THEN try_strptime(replace({col}, 'T', ' '), {formats}) END"
+        )
+
+    return f"""
+{name}_parsed AS (
+  SELECT r.*, {parse('pickup_datetime')} AS p_local, {parse('dropoff_datetime')} AS d_local
+  FROM {table} r
 ),
-timed AS (
-  SELECT *,
+{name} AS (
+  SELECT * EXCLUDE (p_local, d_local),
     timezone('UTC', p_local) AS pickup_ts,
     timezone('UTC', d_local) AS dropoff_ts,
     CAST(p_local AS DATE) AS trip_date,
@@ -80,10 +83,15 @@ timed AS (
     coalesce(base_passenger_fare, 0) + coalesce(tolls, 0) + coalesce(tips, 0)
       + coalesce(sales_tax, 0) + coalesce(congestion_surcharge, 0)
       + coalesce(airport_fee, 0) AS revenue
-  FROM parsed
-),
-silver AS (
-  SELECT * EXCLUDE (p_local, d_local) FROM timed
-  WHERE pickup_ts IS NOT NULL AND duration_s > 0
-)
+  FROM {name}_parsed
+)"""
+
+
+# Silver rows of trip_records in DuckDB SQL, with each row's revenue: the
+# reference the tests compare Spark's refinement and aggregates with.
+SILVER_ROWS_SQL = (
+    timed_rows_sql("trip_records", "timed")
+    + """,
+silver AS (SELECT * FROM timed WHERE pickup_ts IS NOT NULL AND duration_s > 0)
 """
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from farelake.operators.ingest import with_audit_columns
 from farelake.operators.kpis import daily_kpis
@@ -18,8 +18,13 @@ from farelake.schema import DERIVED_COLUMNS
 from farelake.sources import Lake, read_layer, write_table
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
-GOLD_SCHEMA = StructType.fromDDL(
-    "trip_date date, trip_count bigint, total_revenue double, avg_duration_s double"
+GOLD_SCHEMA = StructType(
+    [
+        StructField("trip_date", DateType()),
+        StructField("trip_count", LongType()),
+        StructField("total_revenue", DoubleType()),
+        StructField("avg_duration_s", DoubleType()),
+    ]
 )
 
 
@@ -83,14 +88,18 @@ def compute_gold(
     silver_schema: StructType | None = None,
     settings: TripSettings = DEFAULT_SETTINGS,
 ) -> None:
-    """Aggregate stored silver into the daily gold table, replacing it."""
+    """Aggregate stored silver into the daily gold table, replacing it.
+
+    Gold is stored partitioned by trip_date so that incremental jobs can
+    rewrite the rows of the dates they touch and leave the others alone.
+    """
     silver = read_layer(spark, silver_path, silver_schema)
-    write_table(daily_kpis(silver, settings).coalesce(1), gold_path)
+    write_table(daily_kpis(silver, settings), gold_path, partition_by=["trip_date"])
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    """The stored gold table."""
-    return read_layer(spark, gold_path, GOLD_SCHEMA)
+    """The stored gold table, one row per trip_date, stored one folder per date."""
+    return read_layer(spark, gold_path, GOLD_SCHEMA).select(*GOLD_SCHEMA.fieldNames())
 
 
 def run_raw_to_gold(
