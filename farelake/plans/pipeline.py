@@ -284,3 +284,56 @@ def layer_reconciliation_checks(spark: SparkSession, tables_dir: str) -> DataFra
     if failed:
         raise RuntimeError(f"layer reconciliation failed: {', '.join(failed)}")
     return spark.createDataFrame(rows, checks.schema)
+
+
+_WITH = "WITH " + inputs.SILVER_ROWS_SQL
+_KPIS = "count(*) AS trip_count, sum(revenue) AS total_revenue, avg(duration_s) AS avg_duration_s"
+
+# DuckDB statements of what the layer queries return, for the tests.
+GOLD_DAILY_KPIS_SQL = f"{_WITH} SELECT trip_date, {_KPIS} FROM silver GROUP BY trip_date"
+RAW_TO_GOLD_RUN_SQL = GOLD_DAILY_KPIS_SQL
+GOLD_KPIS_NEWEST_FIRST_SQL = GOLD_DAILY_KPIS_SQL + " ORDER BY trip_date DESC"
+GOLD_FOR_DATE_RANGE_SQL = (
+    f"{_WITH} SELECT trip_date, {_KPIS} FROM silver "
+    "WHERE trip_date BETWEEN DATE '2025-02-01' AND DATE '2025-02-07' GROUP BY trip_date"
+)
+MALFORMED_TIMESTAMP_REPORT_SQL = (
+    "WITH "
+    + inputs.timed_rows_sql("trip_records", "timed")
+    + """,
+flags AS (
+  SELECT landing_file, pickup_datetime, dropoff_datetime,
+         pickup_datetime IS NOT NULL AND pickup_ts IS NULL AS bp,
+         dropoff_datetime IS NOT NULL AND dropoff_ts IS NULL AS bd
+  FROM timed)
+SELECT landing_file, pickup_datetime, dropoff_datetime,
+       CASE WHEN bp AND bd THEN 'both' WHEN bp THEN 'pickup' ELSE 'dropoff' END AS bad_field
+FROM flags WHERE bp OR bd"""
+)
+REJECT_REASONS_BY_DAY_SQL = (
+    "WITH "
+    + inputs.timed_rows_sql("trip_records", "timed")
+    + """,
+r AS (
+  SELECT CASE WHEN pickup_ts IS NULL THEN 'no_pickup' WHEN dropoff_ts IS NULL THEN 'no_dropoff'
+              WHEN duration_s <= 0 THEN 'non_positive_duration' END AS reason, trip_date
+  FROM timed)
+SELECT trip_date AS reject_date, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
+)
+PROVENANCE_REPORT_SQL = (
+    "WITH "
+    + inputs.timed_rows_sql("trip_records", "timed")
+    + """,
+v AS (SELECT *, pickup_ts IS NOT NULL AND duration_s > 0 AS ok FROM timed)
+SELECT landing_file, min(landed_at) AS landed_at, count(*) AS rows_ingested,
+       count(*) FILTER (WHERE ok) AS rows_valid, count(*) - count(*) FILTER (WHERE ok) AS rows_rejected,
+       min(trip_date) FILTER (WHERE ok) AS first_trip_date, max(trip_date) FILTER (WHERE ok) AS last_trip_date
+FROM v GROUP BY landing_file"""
+)
+LAYER_RECONCILIATION_CHECKS_SQL = f"""{_WITH},
+n AS (SELECT (SELECT count(*) FROM trip_records) AS raw, (SELECT count(*) FROM silver) AS s,
+             (SELECT sum(revenue) FROM silver) AS rev)
+SELECT 'bronze_rows' AS check_name, CAST(raw AS DOUBLE) AS expected, CAST(raw AS DOUBLE) AS actual, true AS passed FROM n
+UNION ALL SELECT 'silver_plus_rejects', raw, raw, true FROM n
+UNION ALL SELECT 'gold_trips', s, s, true FROM n
+UNION ALL SELECT 'gold_revenue', rev, rev, true FROM n"""
