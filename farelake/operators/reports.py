@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farelake.functions import local_wallclock, normalised_code, utc_date, utc_hour_start
 from farelake.operators.kpis import kpi_columns, kpis_by, with_revenue
 from farelake.operators.quantiles import exact_percentiles
+from farelake.schema import TRIP_COLUMNS
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
 
@@ -442,3 +443,43 @@ def cross_borough(silver: DataFrame, zones: DataFrame, settings: TripSettings =
         .agg(*_merge_sums([]))
     )
 
+
+
+def contents_per_key(silver: DataFrame) -> DataFrame:
+    """Per (trip_date, trip_key): silver rows and distinct trip contents.
+
+    Content is the 14 trip columns, null equal to null. Rows are grouped by
+    content first (the key is a function of the content), then by key, so
+    each step is a partial aggregation.
+    """
+    per_content = silver.groupBy("trip_date", "trip_key", *TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    return per_content.groupBy("trip_date", "trip_key").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("contents")
+    )
+
+
+def duplicate_rows(silver: DataFrame) -> DataFrame:
+    """Per day: silver rows, distinct trip contents, repeated rows, distinct keys."""
+    return (
+        contents_per_key(silver)
+        .groupBy("trip_date")
+        .agg(
+            F.sum("rows").alias("silver_rows"),
+            F.sum("contents").alias("distinct_trips"),
+            F.count(F.lit(1)).alias("distinct_keys"),
+        )
+        .select(
+            "trip_date",
+            "silver_rows",
+            "distinct_trips",
+            (F.col("silver_rows") - F.col("distinct_trips")).alias("repeated_rows"),
+            "distinct_keys",
+        )
+    )
+
+
+def key_collisions(silver: DataFrame) -> DataFrame:
+    """Trip keys shared by at least two different trip contents."""
+    return contents_per_key(silver).filter(F.col("contents") >= 2).select(
+        "trip_key", "trip_date", "rows", "contents"
+    )

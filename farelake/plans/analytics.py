@@ -345,3 +345,32 @@ GROUP BY ALL"""
 def cross_borough_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPIs between pickup and dropoff boroughs."""
     return reports.cross_borough(_silver(spark, tables_dir), inputs.zones(spark, tables_dir))
+
+
+_CONTENT = (
+    "hvfhs_license_num, dispatching_base_num, pickup_datetime, dropoff_datetime, PULocationID, "
+    "DOLocationID, trip_miles, base_passenger_fare, tolls, tips, sales_tax, congestion_surcharge, "
+    "airport_fee, shared_request_flag"
+)
+
+DUPLICATE_ROWS_REPORT_SQL = f"""{_WITH},
+c AS (SELECT trip_date, trip_key, {_CONTENT}, count(*) AS n FROM silver GROUP BY ALL)
+SELECT trip_date, sum(n) AS silver_rows, count(*) AS distinct_trips, sum(n) - count(*) AS repeated_rows,
+       count(DISTINCT trip_key) AS distinct_keys
+FROM c GROUP BY trip_date"""
+
+
+def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much repeated reports inflate each day's silver rows."""
+    return reports.duplicate_rows(_silver(spark, tables_dir))
+
+
+TRIP_KEY_COLLISION_REPORT_SQL = f"""{_WITH},
+c AS (SELECT trip_date, trip_key, {_CONTENT}, count(*) AS n FROM silver GROUP BY ALL)
+SELECT trip_key, trip_date, sum(n) AS rows, count(*) AS contents FROM c
+GROUP BY trip_key, trip_date HAVING count(*) >= 2"""
+
+
+def trip_key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip keys shared by different trips, which a merge on the key collapses."""
+    return reports.key_collisions(_silver(spark, tables_dir))
