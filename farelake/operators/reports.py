@@ -324,11 +324,16 @@ def duration_quantiles_approx(silver: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def distinct_keys_approx(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count and HyperLogLog++ distinct trip keys per day and licensee."""
+def distinct_keys_approx(silver: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Row count and approximate distinct trip keys per day and licensee.
+
+    A DataSketches HLL sketch per group: mergeable, so it is combined
+    map-side; small groups are counted from their coupon list almost exactly,
+    and large ones with about 1.04 / sqrt(2^lg_config_k) relative error.
+    """
     return silver.groupBy("trip_date", "hvfhs_license_num").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        F.approx_count_distinct("trip_key", rsd).cast("bigint").alias("approx_distinct_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_key", lg_config_k)).cast("bigint").alias("approx_distinct_keys"),
     )
 
 

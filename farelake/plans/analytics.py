@@ -256,7 +256,7 @@ def duration_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def distinct_trip_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct trip keys per day and licensee within 5%."""
+    """Approximate distinct trip keys per day and licensee, well within 5%."""
     return reports.distinct_keys_approx(_silver(spark, tables_dir))
 
 
