@@ -3,8 +3,9 @@
 Accepted text is 'yyyy-MM-dd HH:mm:ss' with a space or 'T' between date and
 time and an optional fraction of one to six digits. Anything else (blank,
 junk, impossible calendar values, a 60th second) is not a time. The parse is
-built from `try_make_timestamp`, so it never raises and does not depend on the
-session time zone: the zone is an explicit argument.
+read by Spark's string-to-timestamp cast with the zone appended, so it never
+raises and does not depend on the session time zone: the zone is an explicit
+argument.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of a valid time text; the fields are checked for range by the parse.
+# Shape of a valid time text; field ranges are checked by the strict parse.
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
@@ -20,34 +21,27 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _fields(text: Column) -> tuple[Column, ...]:
-    def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
-
-    seconds = F.substring(text, 18, 9).cast("decimal(8,6)")
-    return part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds
-
+def instant(text: str | Column, time_zone: str = "UTC") -> Column:
+    """The text read as wall-clock time in `time_zone`, as a TIMESTAMP instant.
 
-def _valid_shape(text: Column) -> Column:
-    return text.rlike(TIME_TEXT_PATTERN) & (F.substring(text, 18, 2).cast("int") < 60)
+    Null when the text is not a valid time. The pattern fixes the shape; the
+    zone id is appended and Spark's string-to-timestamp cast reads both, which
+    rejects impossible calendar values and does not use the session zone.
+    """
+    t = _col(text)
+    zoned = F.concat(t, F.lit(f" {time_zone}"))
+    return F.when(t.rlike(TIME_TEXT_PATTERN), zoned.try_cast("timestamp"))
 
 
 def wallclock(text: str | Column) -> Column:
     """The text as a zoneless TIMESTAMP_NTZ, null when it is not a valid time."""
-    t = _col(text)
-    return F.when(_valid_shape(t), F.try_make_timestamp_ntz(*_fields(t)))
-
-
-def instant(text: str | Column, time_zone: str = "UTC") -> Column:
-    """The text read as wall-clock time in `time_zone`, as a TIMESTAMP instant."""
-    t = _col(text)
-    return F.when(_valid_shape(t), F.try_make_timestamp(*_fields(t), F.lit(time_zone)))
+    return local_wallclock(instant(text, "UTC"), "UTC")
 
 
 def is_malformed(text: str | Column) -> Column:
     """True when the text is present but is not a valid time (blank included)."""
     t = _col(text)
-    return t.isNotNull() & wallclock(t).isNull()
+    return t.isNotNull() & instant(t, "UTC").isNull()
 
 
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from farelake.functions import instant, is_malformed, trip_key, wallclock, whole_seconds_between
+from farelake.functions import instant, is_malformed, local_wallclock, trip_key, whole_seconds_between
 from farelake.schema import DERIVED_COLUMNS, REQUIRED_TYPES
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
@@ -47,11 +47,10 @@ def with_trip_times(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS
         pickup_ts = _strict_guard(bronze, pickup_ts)
     return bronze.withColumns(
         {
-            _LOCAL_PICKUP: wallclock(pickup),
             "pickup_ts": pickup_ts,
             "dropoff_ts": instant(dropoff, tz),
         }
-    ).withColumns(
+    ).withColumns({_LOCAL_PICKUP: local_wallclock("pickup_ts", tz)}).withColumns(
         {
             "trip_date": F.col(_LOCAL_PICKUP).cast("date"),
             "duration_s": whole_seconds_between("pickup_ts", "dropoff_ts"),
@@ -59,6 +58,16 @@ def with_trip_times(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS
     )
 
 
+def is_valid(settings: TripSettings = DEFAULT_SETTINGS) -> Column:
+    """True for a timed row that passes every silver rule."""
+    valid = F.col("pickup_ts").isNotNull() & F.coalesce(
+        F.col("duration_s") > settings.min_duration_s, F.lit(False)
+    )
+    if settings.min_miles is not None:
+        valid = valid & F.coalesce(F.col("trip_miles") > settings.min_miles, F.lit(False))
+    return valid
+
+
 def reject_reason(settings: TripSettings = DEFAULT_SETTINGS) -> Column:
     """The first silver rule a timed row fails, or null for a valid row."""
     reason = (
@@ -72,17 +81,15 @@ def reject_reason(settings: TripSettings = DEFAULT_SETTINGS) -> Column:
     return reason
 
 
+def _with_key(timed: DataFrame) -> DataFrame:
+    return timed.withColumn(
+        "trip_key", trip_key(F.col("hvfhs_license_num"), F.col(_LOCAL_PICKUP), F.col("PULocationID"))
+    )
+
+
 def classify(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Bronze rows with their trip times, key and reject_reason (null if valid)."""
-    timed = with_trip_times(bronze, settings)
-    return timed.withColumns(
-        {
-            "trip_key": trip_key(
-                F.col("hvfhs_license_num"), F.col(_LOCAL_PICKUP), F.col("PULocationID")
-            ),
-            REJECT_REASON: reject_reason(settings),
-        }
-    )
+    return _with_key(with_trip_times(bronze, settings)).withColumn(REJECT_REASON, reject_reason(settings))
 
 
 def _silver_order(df: DataFrame) -> list[str]:
@@ -97,8 +104,9 @@ def refine(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> Data
     (a null duration fails), and a distance above the minimum when one is set.
     Repeated rows stay.
     """
-    classified = classify(bronze, settings)
-    return classified.filter(F.col(REJECT_REASON).isNull()).select(*_silver_order(classified))
+    timed = with_trip_times(bronze, settings)
+    valid = _with_key(timed.filter(is_valid(settings)))
+    return valid.select(*_silver_order(valid))
 
 
 def rejects(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> DataFrame:
