@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farelake.operators.changes import affected_dates, soft_delete, upsert
 from farelake.operators.kpis import daily_kpis
 from farelake.plans.layers import GOLD_SCHEMA
-from farelake.sources import Lake, clear_partitions, read_layer, replace_partitions, write_table
+from farelake.sources import Lake, clear_partitions, replace_partitions, write_table
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
 
@@ -30,18 +30,28 @@ def replace_dates(
     table_path: str,
     new_rows: DataFrame,
     dates: list[dt.date],
-    lake: Lake,
+    present: list[dt.date] | None = None,
 ) -> None:
     """Make the given dates of a stored table hold exactly `new_rows`.
 
-    `new_rows` is staged first, so it may read the table it replaces.
+    `new_rows` may read the table it replaces: Spark's dynamic partition
+    overwrite stages the new files and swaps the date folders in at commit.
+    `present` lists the dates `new_rows` has rows for, when the caller knows;
+    the other dates in `dates` are cleared.
     """
-    staging = lake.staging
-    write_table(new_rows, staging, partition_by=["trip_date"])
-    staged = read_layer(spark, staging, new_rows.schema)
-    present = set(_dates(staged))
-    replace_partitions(staged, table_path, "trip_date")
-    clear_partitions(spark, table_path, "trip_date", [d for d in dates if d not in present], new_rows.schema)
+    if present is None:
+        present = _dates(new_rows)
+    kept = set(present)
+    if kept:
+        replace_partitions(new_rows, table_path, "trip_date")
+    clear_partitions(spark, table_path, "trip_date", [d for d in dates if d not in kept], new_rows.schema)
+
+
+def _stage(spark: SparkSession, df: DataFrame, lake: Lake) -> DataFrame:
+    """Write `df` to a staging folder and read it back, cutting its lineage."""
+    path = lake.staging
+    write_table(df, path)
+    return spark.read.parquet(path)
 
 
 def merge_on_key(
@@ -50,21 +60,25 @@ def merge_on_key(
     source: DataFrame,
     lake: Lake,
     key: str = "trip_key",
+    key_fixes_date: bool = True,
 ) -> list[dt.date]:
     """Upsert `source` (one row per key) into a date-partitioned stored table.
 
-    Only the dates of source rows and of the rows they replace are read and
-    rewritten: the date list becomes a partition filter on the target scan.
-    Returns those dates.
+    Only the affected dates are read and rewritten: the date list becomes a
+    partition filter on the target scan. When the key fixes the date (the
+    trip key contains the pickup time, so a key never changes date) those are
+    the source's dates; otherwise the dates of the rows the source replaces
+    are added. Returns the affected dates.
     """
     target = spark.read.parquet(table_path)
-    staged_source = lake.staging
-    write_table(source, staged_source)
-    source = spark.read.parquet(staged_source)
-    dates = _dates(affected_dates(target, source, key))
+    staged = _stage(spark, source, lake)
+    if key_fixes_date:
+        dates = _dates(staged)
+    else:
+        dates = _dates(affected_dates(target, staged, key))
     in_dates = target.filter(F.col("trip_date").isin(dates))
-    merged = upsert(in_dates, source.select(*in_dates.columns), [key])
-    replace_dates(spark, table_path, merged, dates, lake)
+    merged = upsert(in_dates, staged.select(*in_dates.columns), [key])
+    replace_dates(spark, table_path, merged, dates, present=dates)
     return dates
 
 
@@ -74,11 +88,10 @@ def soft_delete_keys(
     """Set _is_deleted on stored rows whose key is in `deletes`; rewrite only
     the dates holding such rows. Returns those dates."""
     target = spark.read.parquet(table_path)
-    hit = target.join(deletes.select("trip_key").distinct(), "trip_key", "left_semi")
-    dates = _dates(hit)
+    keys = _stage(spark, deletes.select("trip_key").distinct(), lake)
+    dates = _dates(target.join(keys, "trip_key", "left_semi"))
     in_dates = target.filter(F.col("trip_date").isin(dates)).drop("_is_deleted")
-    flagged = soft_delete(in_dates, deletes)
-    replace_dates(spark, table_path, flagged, dates, lake)
+    replace_dates(spark, table_path, soft_delete(in_dates, keys), dates, present=dates)
     return dates
 
 
@@ -99,8 +112,8 @@ def refresh_gold(
     silver = spark.read.parquet(silver_path).filter(F.col("trip_date").isin(dates))
     if live_only:
         silver = silver.filter(~F.col("_is_deleted"))
-    fresh = daily_kpis(silver, settings).select(*GOLD_SCHEMA.fieldNames())
-    replace_dates(spark, gold_path, fresh, dates, lake)
+    fresh = _stage(spark, daily_kpis(silver, settings).select(*GOLD_SCHEMA.fieldNames()), lake)
+    replace_dates(spark, gold_path, fresh, dates)
 
 
 def backfill_range(
@@ -117,14 +130,11 @@ def backfill_range(
     outside); otherwise nothing is written and ValueError is raised. Dates in
     the range without source rows end up empty. Returns the range's dates.
     """
-    staging = lake.staging
-    write_table(source, staging)
-    staged = spark.read.parquet(staging)
-    outside = staged.filter(~F.coalesce(F.col("trip_date").between(F.lit(lo), F.lit(hi)), F.lit(False)))
-    if outside.limit(1).count() > 0:
+    staged = _stage(spark, source, lake)
+    source_dates = [r[0] for r in staged.select("trip_date").distinct().collect()]
+    if any(d is None or d < lo or d > hi for d in source_dates):
         raise ValueError(f"backfill source has rows outside {lo}..{hi}; silver left unchanged")
     dates = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     target_cols = [c for c in spark.read.parquet(silver_path).columns if c != "trip_date"]
-    replace_dates(spark, silver_path, staged.select(*target_cols, "trip_date"), dates, lake)
+    replace_dates(spark, silver_path, staged.select(*target_cols, "trip_date"), dates, present=source_dates)
     return dates
-

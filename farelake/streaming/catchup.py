@@ -54,7 +54,7 @@ def merge_new_rows(spark: SparkSession, refined_dir: str, lake: Lake) -> list[dt
     dates, latest = _new_dates(spark, refined_dir, mark_path)
     if dates:
         rows = spark.read.parquet(refined_dir).filter(F.col("trip_date").isin(dates))
-        replace_dates(spark, lake.silver, dedup_by_key(rows), dates, lake)
+        replace_dates(spark, lake.silver, dedup_by_key(rows), dates, present=dates)
         refresh_gold(spark, lake.silver, lake.gold, dates, lake)
     _store_mark(spark, mark_path, latest)
     return dates
@@ -82,7 +82,7 @@ def refresh_windows(spark: SparkSession, refined_dir: str, lake: Lake, minutes:
     dates, latest = _new_dates(spark, refined_dir, mark_path)
     if dates:
         rows = spark.read.parquet(refined_dir).filter(F.col("trip_date").isin(dates))
-        replace_dates(spark, lake.path("zone_windows"), window_counts(rows, minutes), dates, lake)
+        replace_dates(spark, lake.path("zone_windows"), window_counts(rows, minutes), dates, present=dates)
     _store_mark(spark, mark_path, latest)
     return dates
 
