@@ -49,11 +49,23 @@ def ingest_bronze(
 
 
 def clustered_by_pickup(silver: DataFrame) -> DataFrame:
+    """Silver rows spread by trip_date and sorted by pickup_ts within each task.
+
+    A REBALANCE by trip_date needs no sampling pass over its input, and AQE
+    splits a busy date over several tasks; each file then holds one date in
+    pickup order, so Parquet row-group min/max statistics let a pickup-time
+    filter skip most of it. `range_clustered` gives tighter files at the cost
+    of a sampling pass, for the maintenance rewrite of stored silver.
+    """
+    return silver.hint("rebalance", "trip_date").sortWithinPartitions("trip_date", "pickup_ts")
+
+
+def range_clustered(silver: DataFrame) -> DataFrame:
     """Silver rows range-partitioned and sorted by (trip_date, pickup_ts).
 
     Range partitioning samples the keys, so a busy date is split over several
-    tasks and every written file covers a narrow pickup-time range, which
-    Parquet min/max statistics let a time-range filter skip.
+    tasks by pickup time and every file covers a narrow, disjoint pickup
+    range, which file-level min/max statistics let a range filter skip.
     """
     return silver.repartitionByRange("trip_date", "pickup_ts").sortWithinPartitions(
         "trip_date", "pickup_ts"

@@ -27,7 +27,7 @@ from farelake.operators.refine import (
 )
 from farelake.plans import inputs
 from farelake.plans.layers import (
-    clustered_by_pickup,
+    range_clustered,
     compute_gold,
     ingest_bronze,
     read_gold,
@@ -91,7 +91,7 @@ def rewrite_clustered(spark: SparkSession, silver_path: str) -> None:
     commit, so a failed run leaves the old files.
     """
     silver = spark.read.parquet(silver_path)
-    replace_partitions(clustered_by_pickup(silver), silver_path, "trip_date")
+    replace_partitions(range_clustered(silver), silver_path, "trip_date")
 
 
 def silver_clustered_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
