@@ -20,7 +20,7 @@ _KPIS = "count(*) AS trip_count, sum(revenue) AS total_revenue, avg(duration_s)
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inputs.silver_trips(spark, tables_dir)
+    return inputs.refined_trips(spark, tables_dir)
 
 
 DAILY_KPIS_BY_LICENSE_SQL = f"{_WITH} SELECT trip_date, hvfhs_license_num, {_KPIS} FROM silver GROUP BY ALL"
@@ -332,7 +332,7 @@ def landing_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver trips with pickup and dropoff zone names and boroughs."""
-    return reports.zone_enriched(_silver(spark, tables_dir), inputs.zones(spark, tables_dir))
+    return reports.zone_enriched(inputs.silver_trips(spark, tables_dir), inputs.zones(spark, tables_dir))
 
 
 CROSS_BOROUGH_MATRIX_SQL = f"""{_WITH}

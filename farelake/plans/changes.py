@@ -90,8 +90,12 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.silver_trips(spark, tables_dir)
 
 
+def _refined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inputs.refined_trips(spark, tables_dir)
+
+
 def _dedup_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ch.trip_state(ch.dedup_by_key(_silver(spark, tables_dir)))
+    return ch.trip_state(ch.dedup_by_key(_refined(spark, tables_dir)))
 
 
 def _keyed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +120,7 @@ GOLD_DEDUPLICATED_SQL = DEDUP_SQL + f" SELECT trip_date, {_KPIS} FROM dedup GROU
 
 def gold_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily KPIs after removing repeated reports."""
-    return daily_kpis(ch.dedup_by_key(_silver(spark, tables_dir)))
+    return daily_kpis(ch.dedup_by_key(_refined(spark, tables_dir)))
 
 
 SILVER_UPSERT_CHANGES_SQL = (
@@ -258,7 +262,7 @@ FROM silver s LEFT JOIN h ON h.zone_id = s.PULocationID AND h.valid_from <= s.pi
 def trips_with_zone_as_of_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip with its pickup zone's attributes as they stood at pickup."""
     history = zone_dimension_history(spark, tables_dir)
-    return ch.zone_as_of(_silver(spark, tables_dir), history)
+    return ch.zone_as_of(_refined(spark, tables_dir), history)
 
 
 def bronze_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +420,7 @@ def extract_diff_reexport(
 ) -> DataFrame:
     """Trips the re-delivery added, dropped or revised against the first one."""
     old = _dedup_state(spark, tables_dir).filter(F.col("trip_date").between(F.lit(lo), F.lit(hi)))
-    reexport = refine(with_audit_columns(inputs.raw_trips(spark, tables_dir, inputs.REEXPORT)))
+    reexport = inputs.refined_trips(spark, tables_dir, inputs.REEXPORT)
     new = ch.trip_state(ch.dedup_by_key(reexport))
     return ch.diff_states(old, new)
 
@@ -447,5 +451,5 @@ def restatement(silver: DataFrame, cutoff: dt.datetime, cutoff_date: dt.date) ->
 
 def gold_restatement_by_late_rows(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """How much late reports changed each day's KPIs after the cutoff."""
-    return restatement(_silver(spark, tables_dir), cutoff, cutoff.date())
+    return restatement(_refined(spark, tables_dir), cutoff, cutoff.date())
 

@@ -42,6 +42,17 @@ def silver_trips(
     return refine(bronze_trips(spark, tables_dir, name), settings)
 
 
+def refined_trips(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str = TRIPS,
+    settings: TripSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Silver rows without the bronze audit columns, for reports that only
+    aggregate trips: the scan then reads no file metadata."""
+    return refine(raw_trips(spark, tables_dir, name), settings)
+
+
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ZONES)
 
