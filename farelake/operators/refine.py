@@ -38,8 +38,11 @@ def _strict_guard(df: DataFrame, value: Column) -> Column:
 
 
 def with_trip_times(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add pickup_ts, dropoff_ts, trip_date and duration_s to every row."""
-    require_trip_columns(bronze.schema)
+    """Add pickup_ts, dropoff_ts, trip_date and duration_s to every row.
+
+    Required columns stored with another convertible type are cast first.
+    """
+    bronze = conform_types(bronze)
     tz = settings.time_zone
     pickup, dropoff = _as_text(bronze, "pickup_datetime"), _as_text(bronze, "dropoff_datetime")
     pickup_ts = instant(pickup, tz)
@@ -179,6 +182,29 @@ def conformance_rows(schema: StructType) -> list[tuple[str, str, str | None, str
     return rows
 
 
+_TARGET_TYPES = {"string": "string", "int": "int", "double": "double"}
+
+
+def conform_types(df: DataFrame) -> DataFrame:
+    """Cast required columns stored with another convertible type to the
+    accepted type (try_cast, so a value that does not convert becomes null).
+
+    Columns are matched ignoring case and renamed to the expected name; extra
+    columns pass through unchanged. Raises naming any missing column.
+    """
+    require_trip_columns(df.schema)
+    by_lower = {f.name.lower(): f.name for f in df.schema.fields}
+    status = {name: st for name, _, _, st in conformance_rows(df.schema)}
+    out = df
+    for name, accepted in REQUIRED_TYPES.items():
+        actual = by_lower[name.lower()]
+        if actual != name:
+            out = out.withColumnRenamed(actual, name)
+        if status[name] in ("cast", "unusable"):
+            out = out.withColumn(name, F.col(name).try_cast(_TARGET_TYPES.get(accepted[0], accepted[0])))
+    return out
+
+
 def require_trip_columns(schema: StructType) -> None:
     """Raise naming every required trip column the schema lacks."""
     missing = [name for name, _, _, status in conformance_rows(schema) if status == "missing"]

@@ -29,14 +29,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current contents of a stored layer.
+def read_layer(
+    spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The current contents of a stored layer, in any file format Spark reads.
 
     An empty partitioned write leaves no file to infer a schema from; then the
     given schema yields an empty DataFrame instead of an error.
     """
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(fmt).load(path)
     except AnalysisException:
         if schema is None:
             raise
@@ -55,8 +57,10 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     count_rows: bool = False,
+    fmt: str = "parquet",
 ) -> int | None:
-    """Write a table; optionally count its rows during the same job."""
+    """Write a table in any file format Spark writes (Parquet by default);
+    optionally count its rows during the same job."""
     spark = df.sparkSession
     _set_write_conf(spark)
     obs = None
@@ -66,7 +70,7 @@ def write_table(
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
     if obs is None:
         return None
     return int(obs.get["rows"])

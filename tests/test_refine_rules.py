@@ -119,3 +119,14 @@ def test_missing_money_column_is_named(trips):
 def test_min_duration_and_distance(trips):
     assert refine(trips, TripSettings(min_duration_s=600)).count() == 2
     assert refine(trips, TripSettings(min_miles=1.0)).count() == 0
+
+
+def test_convertible_types_are_cast(spark, trips):
+    odd = (
+        trips.withColumn("PULocationID", F.col("PULocationID").cast("string"))
+        .withColumn("tips", F.col("tips").cast("string"))
+        .withColumnRenamed("tolls", "TOLLS")
+    )
+    assert {r.row_id: r.trip_key for r in refine(odd).collect()} == {r.row_id: r.trip_key for r in refine(trips).collect()}
+    gold = daily_kpis(refine(odd)).orderBy("trip_date").collect()
+    assert [r.trip_count for r in gold] == [4, 2]
