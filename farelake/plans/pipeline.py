@@ -231,40 +231,46 @@ def reconcile(
 ) -> DataFrame:
     """Counts and revenue that must agree between the layers of one run.
 
-    Each figure is one aggregate; the pairs are assembled with a grouped
-    pivot, so no table is joined to another.
+    Each table is aggregated once, as a scalar subquery of a one-row frame,
+    and the four checks are that row unpivoted; no table is joined to another.
     """
-    rev = with_revenue(silver)
-
-    def figure(df: DataFrame, check: str, side: str, value) -> DataFrame:
-        return df.agg(value.cast("double").alias("value")).select(
-            F.lit(check).alias("check_name"), F.lit(side).alias("side"), "value"
+    spark = raw.sparkSession
+    silver_figures = with_revenue(silver).agg(
+        F.struct(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    )
+    gold_figures = gold.agg(
+        F.struct(
+            F.coalesce(F.sum("trip_count"), F.lit(0)).alias("trips"),
+            F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("revenue"),
+        )
+    )
+    figures = spark.range(1).select(
+        raw.agg(F.count(F.lit(1))).scalar().cast("double").alias("raw_rows"),
+        bronze.agg(F.count(F.lit(1))).scalar().cast("double").alias("bronze_rows"),
+        quarantine.agg(F.count(F.lit(1))).scalar().cast("double").alias("rejected_rows"),
+        silver_figures.scalar().alias("silver"),
+        gold_figures.scalar().alias("gold"),
+    )
+    def check(name: str, expected, actual):
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            expected.cast("double").alias("expected"),
+            actual.cast("double").alias("actual"),
         )
 
-    parts = [
-        figure(raw, "bronze_rows", "expected", F.count(F.lit(1))),
-        figure(bronze, "bronze_rows", "actual", F.count(F.lit(1))),
-        figure(bronze, "silver_plus_rejects", "expected", F.count(F.lit(1))),
-        figure(silver, "silver_plus_rejects", "actual", F.count(F.lit(1))),
-        figure(quarantine, "silver_plus_rejects", "actual", F.count(F.lit(1))),
-        figure(silver, "gold_trips", "expected", F.count(F.lit(1))),
-        figure(gold, "gold_trips", "actual", F.coalesce(F.sum("trip_count"), F.lit(0))),
-        figure(rev, "gold_revenue", "expected", F.coalesce(F.sum("revenue"), F.lit(0.0))),
-        figure(gold, "gold_revenue", "actual", F.coalesce(F.sum("total_revenue"), F.lit(0.0))),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    sums = union.groupBy("check_name").agg(
-        F.sum(F.when(F.col("side") == "expected", F.col("value"))).alias("expected"),
-        F.sum(F.when(F.col("side") == "actual", F.col("value"))).alias("actual"),
+    checks = F.array(
+        check("bronze_rows", F.col("raw_rows"), F.col("bronze_rows")),
+        check("silver_plus_rejects", F.col("bronze_rows"), F.col("silver.rows") + F.col("rejected_rows")),
+        check("gold_trips", F.col("silver.rows"), F.col("gold.trips")),
+        check("gold_revenue", F.col("silver.revenue"), F.col("gold.revenue")),
     )
+    rows = figures.select(F.inline(checks))
     tolerance = F.when(
         F.col("check_name") == "gold_revenue",
         F.abs(F.col("expected") - F.col("actual"))
         <= F.lit(1e-6) * F.greatest(F.abs("expected"), F.abs("actual"), F.lit(1e-300)),
     ).otherwise(F.col("expected") == F.col("actual"))
-    return sums.select("check_name", "expected", "actual", tolerance.alias("passed"))
+    return rows.select("check_name", "expected", "actual", tolerance.alias("passed"))
 
 
 def layer_reconciliation_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
