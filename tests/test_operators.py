@@ -8,7 +8,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from farelake.operators import changes as ch
 from farelake.operators.quantiles import exact_percentiles
