@@ -343,3 +343,68 @@ SELECT 'bronze_rows' AS check_name, CAST(raw AS DOUBLE) AS expected, CAST(raw AS
 UNION ALL SELECT 'silver_plus_rejects', raw, raw, true FROM n
 UNION ALL SELECT 'gold_trips', s, s, true FROM n
 UNION ALL SELECT 'gold_revenue', rev, rev, true FROM n"""
+
+
+QUARANTINE_BY_LANDING_FILE_SQL = (
+    "WITH "
+    + inputs.timed_rows_sql("trip_records", "timed")
+    + """,
+r AS (
+  SELECT landing_file, min(landed_at) OVER (PARTITION BY landing_file) AS landed_at,
+         CASE WHEN pickup_ts IS NULL THEN 'no_pickup' WHEN dropoff_ts IS NULL THEN 'no_dropoff'
+              WHEN duration_s <= 0 THEN 'non_positive_duration' END AS reason
+  FROM timed)
+SELECT landing_file, min(landed_at) AS landed_at, reason, count(*) AS rows FROM r
+WHERE reason IS NOT NULL GROUP BY landing_file, reason"""
+)
+
+
+def quarantine_by_landing_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per landing file and reason, from the stored quarantine.
+
+    Lets a team take a bad delivery back to the operator that sent it.
+    """
+    lake = Lake.new(spark)
+    ingest_bronze(spark, inputs.trips_path(tables_dir), lake.bronze)
+    refine_silver(spark, lake.bronze, lake.silver, quarantine_path=lake.quarantine)
+    return (
+        spark.read.parquet(lake.quarantine)
+        .groupBy("landing_file", F.col(REJECT_REASON).alias("reason"))
+        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows"))
+        .select("landing_file", "landed_at", "reason", "rows")
+    )
+
+
+def file_layout(silver: DataFrame) -> DataFrame:
+    """Per trip_date of stored silver: files, rows, pickup span and overlap.
+
+    overlap is the summed pickup-time span of the date's files over the
+    date's own span: 1.0 means the files cover disjoint time ranges, so a
+    time-range filter reads about one file in k for a range k times narrower;
+    n means a typical instant falls in n files.
+    """
+    per_file = silver.groupBy("trip_date", F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("pickup_ts").alias("first_pickup"),
+        F.max("pickup_ts").alias("last_pickup"),
+    )
+    span = F.unix_micros("last_pickup") - F.unix_micros("first_pickup")
+    return per_file.groupBy("trip_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("rows").alias("rows"),
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+        (
+            F.sum(span)
+            / F.greatest(F.unix_micros(F.max("last_pickup")) - F.unix_micros(F.min("first_pickup")), F.lit(1))
+        ).alias("overlap"),
+    )
+
+
+def silver_file_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File layout of silver after the clustered rewrite, per trip date."""
+    lake = Lake.new(spark)
+    ingest_bronze(spark, inputs.trips_path(tables_dir), lake.bronze)
+    refine_silver(spark, lake.bronze, lake.silver)
+    rewrite_clustered(spark, lake.silver)
+    return file_layout(spark.read.parquet(lake.silver))
