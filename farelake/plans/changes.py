@@ -36,7 +36,7 @@ BACKFILL_LO, BACKFILL_HI = dt.date(2025, 1, 15), dt.date(2025, 1, 20)
 _STATE = ", ".join(STATE_COLUMNS)
 _KPIS = "count(*) AS trip_count, sum(revenue) AS total_revenue, avg(duration_s) AS avg_duration_s"
 
-# DuckDB reference CTEs: deduplicated silver, keyed change rows, the upsert
+# DuckDB CTEs stating deduplicated silver, keyed change rows, the upsert
 # source and the version history.
 DEDUP_SQL = (
     "WITH "

@@ -99,7 +99,7 @@ def timed_rows_sql(table: str, name: str) -> str:
 
 
 # Silver rows of trip_records in DuckDB SQL, with each row's revenue: the
-# reference the tests compare Spark's refinement and aggregates with.
+# statement the tests compare Spark's refinement and aggregates with.
 SILVER_ROWS_SQL = (
     timed_rows_sql("trip_records", "timed")
     + """,
