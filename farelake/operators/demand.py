@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import local_wallclock
+from farelake.sources.storage import shared_storage_dir
 
 
 def daily_zone_counts(silver: DataFrame) -> DataFrame:
@@ -88,6 +89,7 @@ def zone_flow_rank(
     measured.
     """
     spark = silver.sparkSession
+    shared_storage_dir(spark)
     ends = silver.select("PULocationID", "DOLocationID")
     nodes = (
         ends.select(F.col("PULocationID").alias("zone_id"))

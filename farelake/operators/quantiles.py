@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_null_safe
+from farelake.sources.storage import shared_storage_dir
 
 
 def _pct_name(p: float) -> str:
@@ -40,6 +41,7 @@ def exact_percentiles(
     values = df.select(*groups, F.col(value_col).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull()
     )
+    shared_storage_dir(df.sparkSession)
     numbered = (
         values.repartitionByRange(*groups, "_v")
         .sortWithinPartitions(*groups, "_v")

@@ -21,8 +21,9 @@ from farelake.sources import Lake, clear_partitions, replace_partitions, write_t
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
 
-def _dates(df: DataFrame) -> list[dt.date]:
-    return sorted(r[0] for r in df.select("trip_date").distinct().collect() if r[0] is not None)
+def dates_in(df: DataFrame, col: str = "trip_date") -> list[dt.date]:
+    """The distinct non-null dates of a column (a list bounded by the calendar)."""
+    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
 def replace_dates(
@@ -31,8 +32,10 @@ def replace_dates(
     new_rows: DataFrame,
     dates: list[dt.date],
     present: list[dt.date] | None = None,
+    partition_col: str = "trip_date",
 ) -> None:
-    """Make the given dates of a stored table hold exactly `new_rows`.
+    """Make the given dates of a stored, date-partitioned table hold exactly
+    `new_rows`.
 
     `new_rows` may read the table it replaces: Spark's dynamic partition
     overwrite stages the new files and swaps the date folders in at commit.
@@ -40,14 +43,14 @@ def replace_dates(
     the other dates in `dates` are cleared.
     """
     if present is None:
-        present = _dates(new_rows)
+        present = dates_in(new_rows, partition_col)
     kept = set(present)
     if kept:
-        replace_partitions(new_rows, table_path, "trip_date")
-    clear_partitions(spark, table_path, "trip_date", [d for d in dates if d not in kept], new_rows.schema)
+        replace_partitions(new_rows, table_path, partition_col)
+    clear_partitions(spark, table_path, partition_col, [d for d in dates if d not in kept], new_rows.schema)
 
 
-def _stage(spark: SparkSession, df: DataFrame, lake: Lake) -> DataFrame:
+def stage(spark: SparkSession, df: DataFrame, lake: Lake) -> DataFrame:
     """Write `df` to a staging folder and read it back, cutting its lineage."""
     path = lake.staging
     write_table(df, path)
@@ -71,11 +74,11 @@ def merge_on_key(
     are added. Returns the affected dates.
     """
     target = spark.read.parquet(table_path)
-    staged = _stage(spark, source, lake)
+    staged = stage(spark, source, lake)
     if key_fixes_date:
-        dates = _dates(staged)
+        dates = dates_in(staged)
     else:
-        dates = _dates(affected_dates(target, staged, key))
+        dates = dates_in(affected_dates(target, staged, key))
     in_dates = target.filter(F.col("trip_date").isin(dates))
     merged = upsert(in_dates, staged.select(*in_dates.columns), [key])
     replace_dates(spark, table_path, merged, dates, present=dates)
@@ -88,8 +91,8 @@ def soft_delete_keys(
     """Set _is_deleted on stored rows whose key is in `deletes`; rewrite only
     the dates holding such rows. Returns those dates."""
     target = spark.read.parquet(table_path)
-    keys = _stage(spark, deletes.select("trip_key").distinct(), lake)
-    dates = _dates(target.join(keys, "trip_key", "left_semi"))
+    keys = stage(spark, deletes.select("trip_key").distinct(), lake)
+    dates = dates_in(target.join(keys, "trip_key", "left_semi"))
     in_dates = target.filter(F.col("trip_date").isin(dates)).drop("_is_deleted")
     replace_dates(spark, table_path, soft_delete(in_dates, keys), dates, present=dates)
     return dates
@@ -112,7 +115,7 @@ def refresh_gold(
     silver = spark.read.parquet(silver_path).filter(F.col("trip_date").isin(dates))
     if live_only:
         silver = silver.filter(~F.col("_is_deleted"))
-    fresh = _stage(spark, daily_kpis(silver, settings).select(*GOLD_SCHEMA.fieldNames()), lake)
+    fresh = stage(spark, daily_kpis(silver, settings).select(*GOLD_SCHEMA.fieldNames()), lake)
     replace_dates(spark, gold_path, fresh, dates)
 
 
@@ -130,7 +133,7 @@ def backfill_range(
     outside); otherwise nothing is written and ValueError is raised. Dates in
     the range without source rows end up empty. Returns the range's dates.
     """
-    staged = _stage(spark, source, lake)
+    staged = stage(spark, source, lake)
     source_dates = [r[0] for r in staged.select("trip_date").distinct().collect()]
     if any(d is None or d < lo or d > hi for d in source_dates):
         raise ValueError(f"backfill source has rows outside {lo}..{hi}; silver left unchanged")

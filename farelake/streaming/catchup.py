@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.utils import AnalysisException
 
 from farelake.operators.changes import dedup_by_key
 from farelake.operators.kpis import kpis_by
 from farelake.schema import TRIP_COLUMNS
-from farelake.plans.incremental import refresh_gold, replace_dates
+from farelake.functions import utc_date
+from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, stage
 from farelake.sources import Lake, read_layer, write_table
 
 _MARK_SCHEMA = StructType([StructField("mark", TimestampType())])
@@ -44,16 +46,26 @@ def _store_mark(spark: SparkSession, mark_path: str, mark: dt.datetime | None) -
 
 
 def merge_new_rows(spark: SparkSession, refined_dir: str, lake: Lake) -> list[dt.date]:
-    """Bring deduplicated silver and gold up to date with the refined log.
+    """Merge newly logged refined rows into deduplicated silver, then gold.
 
-    Silver of an affected date is one row per trip_key over all logged rows
-    of that date (the trip key fixes the date), the latest landed_at winning
-    as in dedup_by_key; gold is recomputed for the same dates.
+    For each affected date (the trip key fixes the date), silver becomes one
+    row per trip_key over its current rows and the new ones, chosen as in
+    dedup_by_key. The choice is a maximum, so merging the same rows again
+    changes nothing and a re-run after a crash is harmless. Gold is
+    recomputed for the same dates.
     """
     mark_path = lake.path("_marks/silver")
+    mark = _read_mark(spark, mark_path)
     dates, latest = _new_dates(spark, refined_dir, mark_path)
     if dates:
-        rows = spark.read.parquet(refined_dir).filter(F.col("trip_date").isin(dates))
+        log = spark.read.parquet(refined_dir)
+        new = log if mark is None else log.filter(F.col("ingested_at") > F.lit(mark))
+        new = new.filter(F.col("trip_date").isin(dates))
+        try:
+            current = spark.read.parquet(lake.silver).filter(F.col("trip_date").isin(dates))
+            rows = current.unionByName(new.select(*current.columns))
+        except AnalysisException:
+            rows = new
         replace_dates(spark, lake.silver, dedup_by_key(rows), dates, present=dates)
         refresh_gold(spark, lake.silver, lake.gold, dates, lake)
     _store_mark(spark, mark_path, latest)
@@ -87,6 +99,12 @@ def refresh_windows(spark: SparkSession, refined_dir: str, lake: Lake, minutes:
     return dates
 
 
+def content_hash() -> Column:
+    """SHA-256 of a report's 14 trip columns as JSON; nulls are left out of the
+    JSON, so contents that differ only in which parts are null differ."""
+    return F.sha2(F.to_json(F.struct(*TRIP_COLUMNS)), 256)
+
+
 def first_reports(rows: DataFrame) -> DataFrame:
     """One row per distinct report content (the 14 trip columns, null equal
     to null) with the least landed_at and the least landing_file landed then."""
@@ -98,31 +116,54 @@ def first_reports(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_first_reports(spark: SparkSession, bronze_dir: str, lake: Lake) -> None:
-    """Fold newly ingested bronze rows into the table of first reports.
+REPORT_PARTITION = "first_landed_date"
 
-    The merge is a minimum per content over the stored table and the new
-    rows, so folding the same rows in twice changes nothing.
+
+def merge_first_reports(spark: SparkSession, bronze_dir: str, lake: Lake) -> list[dt.date]:
+    """Fold newly ingested bronze rows into the stored table of first reports.
+
+    The table is partitioned by the date of first_landed_at and keyed by a
+    hash of the content. A run reduces the new rows to one per content, finds
+    which contents are new and which now have an earlier first arrival (only
+    possible when files land out of order), and rewrites just the dates that
+    gain or lose a row. Taking minima makes a re-run harmless. Returns the
+    rewritten dates.
     """
     mark_path = lake.path("_marks/reports")
     report_path = lake.path("first_reports")
     mark = _read_mark(spark, mark_path)
     bronze = spark.read.parquet(bronze_dir)
     new = bronze if mark is None else bronze.filter(F.col("ingested_at") > F.lit(mark))
+    batch = first_reports(new).withColumns(
+        {"content_hash": content_hash(), REPORT_PARTITION: utc_date("first_landed_at")}
+    )
+    staged = stage(spark, batch, lake)
     latest = new.agg(F.max("ingested_at")).first()[0]
-    if latest is None:
-        return
-    incoming = new.select(*TRIP_COLUMNS, "landed_at", "landing_file")
     try:
-        stored = spark.read.parquet(report_path).select(
-            *TRIP_COLUMNS,
-            F.col("first_landed_at").alias("landed_at"),
-            F.col("first_landing_file").alias("landing_file"),
+        stored = spark.read.parquet(report_path)
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        write_table(staged, report_path, partition_by=[REPORT_PARTITION])
+        dates = dates_in(staged, REPORT_PARTITION)
+    else:
+        known = stored.select(
+            "content_hash",
+            F.struct("first_landed_at", "first_landing_file").alias("_old"),
+            F.col(REPORT_PARTITION).alias("_old_date"),
         )
-        incoming = stored.unionByName(incoming)
-    except Exception:
-        pass
-    staging = lake.staging
-    write_table(first_reports(incoming), staging)
-    write_table(spark.read.parquet(staging), report_path)
+        incoming = staged.withColumn("_new", F.struct("first_landed_at", "first_landing_file"))
+        matched = incoming.join(known, "content_hash")
+        earlier = matched.filter(F.col("_new") < F.col("_old"))
+        changes = incoming.join(known, "content_hash", "left_anti").unionByName(
+            earlier.select(*incoming.columns)
+        ).drop("_new")
+        changes = stage(spark, changes, lake)
+        moved = earlier.select(F.col("_old_date").alias(REPORT_PARTITION), "content_hash")
+        dates = sorted(set(dates_in(changes, REPORT_PARTITION)) | set(dates_in(moved, REPORT_PARTITION)))
+        in_dates = stored.filter(F.col(REPORT_PARTITION).isin(dates))
+        kept = in_dates.join(changes.select("content_hash"), "content_hash", "left_anti")
+        rows = kept.unionByName(changes.select(*kept.columns))
+        replace_dates(spark, report_path, rows, dates, partition_col=REPORT_PARTITION)
     _store_mark(spark, mark_path, latest)
+    return dates

@@ -83,3 +83,23 @@ def test_incremental_gold_equals_deduplicated_refresh(spark):
         (dt.datetime(2025, 1, 1, 9, 0), 8): 1,
         (dt.datetime(2025, 1, 2, 23, 45), None): 1,
     }
+
+
+def test_first_reports_handle_out_of_order_files(spark):
+    from farelake.streaming.catchup import first_reports, merge_first_reports
+
+    lake = Lake(tempfile.mkdtemp(prefix="stream-"))
+    landing = lake.path("landing")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    early = dt.datetime(2025, 1, 1, 23)
+    resent_early = [tuple(r[:14]) + ("f0", early) for r in FILE1[:1]]
+    for rows in (FILE1, FILE2, resent_early):
+        _land(spark, rows, landing)
+        ingest_landing_to_bronze(spark, landing, lake.bronze, lake.checkpoint("b"), schema)
+        merge_first_reports(spark, lake.bronze, lake)
+    assert merge_first_reports(spark, lake.bronze, lake) == []
+    stored = spark.read.parquet(lake.path("first_reports")).drop("content_hash", "first_landed_date")
+    want = first_reports(spark.createDataFrame(FILE1 + FILE2 + resent_early, SCHEMA))
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+    first = stored.filter(F.col("pickup_datetime") == "2025-01-01 08:00:00").filter(F.col("base_passenger_fare") == 10.0)
+    assert [(r.first_landed_at, r.first_landing_file) for r in first.collect()] == [(early, "f0")]
