@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions import utc_date
 from farelake.operators import changes as ch
 from farelake.operators.ingest import with_audit_columns
 from farelake.operators.kpis import daily_kpis, with_revenue
@@ -266,7 +267,7 @@ def trips_with_zone_as_of_pickup(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def bronze_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each landing day to bronze as its own batch, in date order.
+    """Append each UTC landing day to bronze as its own batch, in date order.
 
     A batch already in bronze (rows landed that day) is skipped, so re-running
     a day adds nothing. The list of landing days is bounded by the calendar.
@@ -275,7 +276,7 @@ def bronze_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = inputs.trips_path(tables_dir)
     raw = spark.read.parquet(path)
     days = sorted(
-        r[0] for r in raw.select(F.to_date("landed_at").alias("d")).distinct().collect() if r[0] is not None
+        r[0] for r in raw.select(utc_date("landed_at").alias("d")).distinct().collect() if r[0] is not None
     )
     for day in days + days[-1:]:
         append_landing_day(spark, path, lake.bronze, day)
