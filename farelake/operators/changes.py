@@ -116,22 +116,30 @@ def soft_delete(target: DataFrame, deletes: DataFrame) -> DataFrame:
     )
 
 
-def change_history(base_state: DataFrame, changes: DataFrame) -> DataFrame:
-    """An append-only history: version 0 is the base state, version v the
-    changes with change_seq v. Columns: state, _version, changed_at, op."""
-    base = base_state.select(
+def history_base(base_state: DataFrame) -> DataFrame:
+    """Version 0 of a change history: the base trip state, as inserts."""
+    return base_state.select(
         *STATE_COLUMNS,
         F.lit(0).cast("bigint").alias("_version"),
         F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit("I").alias("op"),
     )
-    later = changes.select(
+
+
+def history_changes(changes: DataFrame) -> DataFrame:
+    """Keyed change rows as history records; change_seq is the version."""
+    return changes.select(
         *STATE_COLUMNS,
         F.col("change_seq").cast("bigint").alias("_version"),
         "changed_at",
         "op",
     )
-    return base.unionByName(later)
+
+
+def change_history(base_state: DataFrame, changes: DataFrame) -> DataFrame:
+    """An append-only history: version 0 is the base state, version v the
+    changes with change_seq v. Columns: state, _version, changed_at, op."""
+    return history_base(base_state).unionByName(history_changes(changes))
 
 
 def _history_record(settings: TripSettings) -> Column:

@@ -337,17 +337,14 @@ def gold_live_after_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_history(spark: SparkSession, tables_dir: str) -> Lake:
-    """An append-only history: version 0 is deduplicated silver, then one
-    append per change batch; stored by _version so a snapshot reads only the
-    versions it needs."""
+    """An append-only history: version 0 is deduplicated silver, then the
+    change batches appended after it; stored by _version so a snapshot reads
+    only the versions it needs."""
     lake = Lake.new(spark, "history")
-    base = ch.change_history(_dedup_state(spark, tables_dir), _keyed_changes(spark, tables_dir).limit(0))
-    write_table(base, lake.path("history"), partition_by=["_version"])
-    staged = lake.staging
-    write_table(_keyed_changes(spark, tables_dir), staged)
-    changes = spark.read.parquet(staged)
-    history = ch.change_history(_dedup_state(spark, tables_dir).limit(0), changes)
-    write_table(history, lake.path("history"), mode="append", partition_by=["_version"])
+    path = lake.path("history")
+    write_table(ch.history_base(_dedup_state(spark, tables_dir)), path, partition_by=["_version"])
+    changes = ch.history_changes(_keyed_changes(spark, tables_dir))
+    write_table(changes, path, mode="append", partition_by=["_version"])
     return lake
 
 
