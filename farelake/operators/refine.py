@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 from farelake.functions import instant, is_malformed, local_wallclock, trip_key, whole_seconds_between
 from farelake.schema import DERIVED_COLUMNS, REQUIRED_TYPES
@@ -37,6 +37,18 @@ def _strict_guard(df: DataFrame, value: Column) -> Column:
     )
 
 
+def _trip_instant(df: DataFrame, name: str, time_zone: str) -> Column:
+    """The instant of a trip time column: text is parsed, an instant is kept,
+    and a zoneless timestamp is read as wall-clock time in `time_zone`."""
+    kind = df.schema[name].dataType
+    if isinstance(kind, TimestampType):
+        return F.col(name)
+    if isinstance(kind, TimestampNTZType):
+        session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+        return F.convert_timezone(F.lit(time_zone), F.lit(session_tz), F.col(name)).cast("timestamp")
+    return instant(_as_text(df, name), time_zone)
+
+
 def with_trip_times(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add pickup_ts, dropoff_ts, trip_date and duration_s to every row.
 
@@ -44,14 +56,13 @@ def with_trip_times(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS
     """
     bronze = conform_types(bronze)
     tz = settings.time_zone
-    pickup, dropoff = _as_text(bronze, "pickup_datetime"), _as_text(bronze, "dropoff_datetime")
-    pickup_ts = instant(pickup, tz)
+    pickup_ts = _trip_instant(bronze, "pickup_datetime", tz)
     if settings.strict_times:
         pickup_ts = _strict_guard(bronze, pickup_ts)
     return bronze.withColumns(
         {
             "pickup_ts": pickup_ts,
-            "dropoff_ts": instant(dropoff, tz),
+            "dropoff_ts": _trip_instant(bronze, "dropoff_datetime", tz),
         }
     ).withColumns({_LOCAL_PICKUP: local_wallclock("pickup_ts", tz)}).withColumns(
         {

@@ -130,3 +130,13 @@ def test_convertible_types_are_cast(spark, trips):
     assert {r.row_id: r.trip_key for r in refine(odd).collect()} == {r.row_id: r.trip_key for r in refine(trips).collect()}
     gold = daily_kpis(refine(odd)).orderBy("trip_date").collect()
     assert [r.trip_count for r in gold] == [4, 2]
+
+
+def test_typed_trip_times(spark, trips):
+    valid = refine(trips)
+    as_ntz = trips.withColumn("pickup_datetime", F.col("pickup_datetime").try_cast("timestamp_ntz")).withColumn(
+        "dropoff_datetime", F.col("dropoff_datetime").try_cast("timestamp_ntz")
+    )
+    got = refine(as_ntz)
+    cols = ["row_id", "pickup_ts", "dropoff_ts", "trip_date", "duration_s", "trip_key"]
+    assert sorted(got.select(cols).collect()) == sorted(valid.select(cols).collect())
