@@ -136,9 +136,11 @@ def reject_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provenance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: rows ingested, rows valid, rows rejected, trip-date span.
 
-    One pass over classified bronze; a row is valid when it has no reject reason.
+    One pass over the classified landing rows (bronze holds exactly these rows;
+    the audit columns are not needed); a row is valid when it has no reject
+    reason.
     """
-    classified = classify(inputs.bronze_trips(spark, tables_dir))
+    classified = classify(inputs.raw_trips(spark, tables_dir))
     valid = F.col(REJECT_REASON).isNull()
     return (
         classified.groupBy("landing_file")
