@@ -73,28 +73,41 @@ def merge_new_rows(spark: SparkSession, refined_dir: str, lake: Lake) -> list[dt
 
 
 def window_counts(refined: DataFrame, minutes: int = 15) -> DataFrame:
-    """Trips and revenue per pickup zone and pickup-time window."""
+    """Trips and revenue per pickup zone and UTC-aligned pickup-time window,
+    with window_date, the UTC date of the window start."""
     w = F.window("pickup_ts", f"{minutes} minutes")
     return (
-        kpis_by(refined.withColumn("_w", w), ["trip_date", "_w", "PULocationID"])
+        kpis_by(refined.withColumn("_w", w), ["_w", "PULocationID"])
         .select(
-            "trip_date",
             F.col("_w.start").alias("window_start"),
             F.col("_w.end").alias("window_end"),
             "PULocationID",
             "trip_count",
             "total_revenue",
         )
+        .withColumn("window_date", utc_date("window_start"))
     )
 
 
 def refresh_windows(spark: SparkSession, refined_dir: str, lake: Lake, minutes: int = 15) -> list[dt.date]:
-    """Recompute the window counts of dates with newly logged rows."""
+    """Recompute the window counts of UTC dates with newly logged pickups.
+
+    The log is partitioned by local trip date, which can differ from the UTC
+    date by a day, so the rows of a window date are read from its neighbouring
+    trip dates and then filtered. Returns the recomputed window dates.
+    """
     mark_path = lake.path("_marks/windows")
-    dates, latest = _new_dates(spark, refined_dir, mark_path)
+    mark = _read_mark(spark, mark_path)
+    log = spark.read.parquet(refined_dir)
+    new = log if mark is None else log.filter(F.col("ingested_at") > F.lit(mark))
+    summary = new.groupBy(utc_date("pickup_ts").alias("d")).agg(F.max("ingested_at").alias("m")).collect()
+    dates = sorted(r.d for r in summary)
+    latest = max((r.m for r in summary), default=mark)
     if dates:
-        rows = spark.read.parquet(refined_dir).filter(F.col("trip_date").isin(dates))
-        replace_dates(spark, lake.path("zone_windows"), window_counts(rows, minutes), dates, present=dates)
+        near = sorted({d + dt.timedelta(days=k) for d in dates for k in (-1, 0, 1)})
+        rows = log.filter(F.col("trip_date").isin(near)).filter(utc_date("pickup_ts").isin(dates))
+        counts = window_counts(rows, minutes)
+        replace_dates(spark, lake.path("zone_windows"), counts, dates, present=dates, partition_col="window_date")
     _store_mark(spark, mark_path, latest)
     return dates
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators.refine import refine
+from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
 
 def micro_batch_id(run_id: str) -> Column:
@@ -83,8 +84,9 @@ def ingest_landing_to_refined(
     refined_dir: str,
     checkpoint_dir: str,
     schema: StructType,
+    settings: TripSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Append the valid rows of every new landing file, refined as silver and
     partitioned by trip_date, to an append-only log, then stop."""
-    refined = refine(landing_stream(spark, landing_dir, schema))
+    refined = refine(landing_stream(spark, landing_dir, schema), settings)
     _run_to_end(refined, refined_dir, checkpoint_dir, ["trip_date"])

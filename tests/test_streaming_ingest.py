@@ -103,3 +103,25 @@ def test_first_reports_handle_out_of_order_files(spark):
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
     first = stored.filter(F.col("pickup_datetime") == "2025-01-01 08:00:00").filter(F.col("base_passenger_fare") == 10.0)
     assert [(r.first_landed_at, r.first_landing_file) for r in first.collect()] == [(early, "f0")]
+
+
+def test_windows_are_utc_aligned_for_a_local_time_zone(spark):
+    from farelake.settings import TripSettings
+
+    lake = Lake(tempfile.mkdtemp(prefix="stream-"))
+    landing, log = lake.path("landing"), lake.path("log")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    ny = TripSettings(time_zone="America/New_York")
+    rows = [
+        _trip("A", "2025-01-01 23:50:00", "2025-01-02 00:20:00", 7, 10.0, "f1", D1),
+        _trip("B", "2025-01-01 23:55:00", "2025-01-02 00:30:00", 7, 10.0, "f1", D1),
+    ]
+    late = [_trip("C", "2025-01-02 00:10:00", "2025-01-02 00:40:00", 7, 10.0, "f2", D2)]
+    for batch in (rows, late):
+        _land(spark, batch, landing)
+        ingest_landing_to_refined(spark, landing, log, lake.checkpoint("r"), schema, ny)
+        refresh_windows(spark, log, lake)
+    got = sorted((r.window_start, r.trip_count) for r in spark.read.parquet(lake.path("zone_windows")).collect())
+    assert got == [(dt.datetime(2025, 1, 2, 4, 45), 2), (dt.datetime(2025, 1, 2, 5, 0), 1)]
+    dates = {r.trip_date for r in spark.read.parquet(log).collect()}
+    assert dates == {dt.date(2025, 1, 1), dt.date(2025, 1, 2)}
