@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from farelake.functions import utc_date
 from farelake.operators import changes as ch
@@ -29,7 +28,7 @@ from farelake.plans.layers import (
     refine_silver,
 )
 from farelake.schema import SILVER_COLUMNS, STATE_COLUMNS, ZONE_COLUMNS
-from farelake.sources import Lake, write_table
+from farelake.sources import Lake, read_layer_if_present, write_table
 
 CUTOFF = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 ZONES_VALID_FROM = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -295,9 +294,8 @@ def _landed_in(day: dt.date):
 
 
 def _appended_days(spark: SparkSession, bronze_path: str) -> set[dt.date]:
-    try:
-        bronze = spark.read.parquet(bronze_path)
-    except AnalysisException:
+    bronze = read_layer_if_present(spark, bronze_path)
+    if bronze is None:
         return set()
     return {r[0] for r in bronze.select(utc_date("landed_at")).distinct().collect()}
 
@@ -314,10 +312,8 @@ def append_landing_day(spark: SparkSession, landing_path: str, bronze_path: str,
     The landed_at bounds reach the Parquet scans as pushed filters. Returns
     the rows appended.
     """
-    try:
-        done = spark.read.parquet(bronze_path).filter(_landed_in(day)).limit(1).count() > 0
-    except AnalysisException:
-        done = False
+    bronze = read_layer_if_present(spark, bronze_path)
+    done = bronze is not None and bronze.filter(_landed_in(day)).limit(1).count() > 0
     return 0 if done else _append_day(spark, landing_path, bronze_path, day)
 
 

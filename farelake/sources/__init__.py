@@ -4,6 +4,7 @@ from farelake.sources.storage import Lake, shared_storage_dir
 from farelake.sources.tables import (
     clear_partitions,
     read_layer,
+    read_layer_if_present,
     read_table,
     replace_partitions,
     write_table,
@@ -13,6 +14,7 @@ __all__ = [
     "Lake",
     "clear_partitions",
     "read_layer",
+    "read_layer_if_present",
     "read_table",
     "replace_partitions",
     "shared_storage_dir",

@@ -29,6 +29,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+# Errors that mean "no data written yet" rather than a broken table.
+_EMPTY_LAYER_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_layer(
     spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet"
 ) -> DataFrame:
@@ -37,12 +41,26 @@ def read_layer(
     An empty partitioned write leaves no file to infer a schema from; then the
     given schema yields an empty DataFrame instead of an error.
     """
+    layer = read_layer_if_present(spark, path, fmt)
+    if layer is not None:
+        return layer
+    if schema is None:
+        raise FileNotFoundError(f"no table written at {path}")
+    return spark.createDataFrame([], schema)
+
+
+def read_layer_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """A stored layer, or None when nothing has been written to `path` yet.
+
+    Any other read error is raised.
+    """
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    except AnalysisException as err:
+        condition = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
+        if condition in _EMPTY_LAYER_CONDITIONS:
+            return None
+        raise
 
 
 def _set_write_conf(spark: SparkSession) -> None:
@@ -118,7 +136,8 @@ def clear_partitions(
     empty = f"{table}_empty"
     data_fields = [f for f in schema.fields if f.name != partition_col]
     spark.createDataFrame([], StructType(data_fields)).createOrReplaceTempView(empty)
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     try:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")

@@ -13,14 +13,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
-from pyspark.sql.utils import AnalysisException
 
 from farelake.operators.changes import dedup_by_key
 from farelake.operators.kpis import kpis_by
 from farelake.schema import TRIP_COLUMNS
 from farelake.functions import utc_date
 from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, stage
-from farelake.sources import Lake, read_layer, write_table
+from farelake.sources import Lake, read_layer, read_layer_if_present, write_table
 
 _MARK_SCHEMA = StructType([StructField("mark", TimestampType())])
 
@@ -61,11 +60,12 @@ def merge_new_rows(spark: SparkSession, refined_dir: str, lake: Lake) -> list[dt
         log = spark.read.parquet(refined_dir)
         new = log if mark is None else log.filter(F.col("ingested_at") > F.lit(mark))
         new = new.filter(F.col("trip_date").isin(dates))
-        try:
-            current = spark.read.parquet(lake.silver).filter(F.col("trip_date").isin(dates))
-            rows = current.unionByName(new.select(*current.columns))
-        except AnalysisException:
+        stored = read_layer_if_present(spark, lake.silver)
+        if stored is None:
             rows = new
+        else:
+            current = stored.filter(F.col("trip_date").isin(dates))
+            rows = current.unionByName(new.select(*current.columns))
         replace_dates(spark, lake.silver, dedup_by_key(rows), dates, present=dates)
         refresh_gold(spark, lake.silver, lake.gold, dates, lake)
     _store_mark(spark, mark_path, latest)
@@ -152,10 +152,7 @@ def merge_first_reports(spark: SparkSession, bronze_dir: str, lake: Lake) -> lis
     )
     staged = stage(spark, batch, lake)
     latest = new.agg(F.max("ingested_at")).first()[0]
-    try:
-        stored = spark.read.parquet(report_path)
-    except AnalysisException:
-        stored = None
+    stored = read_layer_if_present(spark, report_path)
     if stored is None:
         write_table(staged, report_path, partition_by=[REPORT_PARTITION])
         dates = dates_in(staged, REPORT_PARTITION)
