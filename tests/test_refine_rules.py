@@ -140,3 +140,15 @@ def test_typed_trip_times(spark, trips):
     got = refine(as_ntz)
     cols = ["row_id", "pickup_ts", "dropoff_ts", "trip_date", "duration_s", "trip_key"]
     assert sorted(got.select(cols).collect()) == sorted(valid.select(cols).collect())
+
+
+def test_conformance_statuses(trips):
+    from farelake.operators.refine import conformance_rows
+
+    odd = trips.drop("tips").withColumn("PULocationID", F.col("PULocationID").cast("bigint"))
+    status = {name: (found, st) for name, _, found, st in conformance_rows(odd.schema)}
+    assert status["tips"] == (None, "missing")
+    assert status["PULocationID"] == ("bigint", "cast")
+    assert status["pickup_datetime"] == ("string", "ok")
+    with pytest.raises(ValueError, match="tips"):
+        refine(odd).count()
