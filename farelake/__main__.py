@@ -6,9 +6,15 @@
     python -m farelake gold LAKE
     python -m farelake rewrite-clustered LAKE
     python -m farelake backfill LAKE REDELIVERY_LANDING LO HI
+    python -m farelake upsert LAKE CHANGE_FEED
+    python -m farelake stream LANDING LAKE
 
 LANDING is a folder of raw Parquet trip files; LAKE is the root of the stored
-layers (bronze/, silver/, gold/, quarantine/). Run it with spark-submit, or
+layers (bronze/, silver/, gold/, quarantine/). CHANGE_FEED holds change rows
+(change_seq, op, changed_at and the trip columns); upsert applies its U and I
+rows, latest per trip key, to the stored silver dates they touch. stream takes
+the landing files not yet seen, appends their refined rows to a log, and
+merges them into deduplicated silver and gold, with 15-minute zone windows. Run it with spark-submit, or
 with a master set in the environment, so it uses the cluster's session.
 """
 
@@ -19,13 +25,16 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from farelake.operators.changes import keyed_changes, upsert_source
 from farelake.operators.ingest import with_audit_columns
 from farelake.operators.refine import refine
-from farelake.plans.incremental import backfill_range, refresh_gold
+from farelake.plans.incremental import backfill_range, merge_on_key, refresh_gold
 from farelake.plans.layers import compute_gold, ingest_bronze, refine_silver, run_raw_to_gold
 from farelake.plans.pipeline import rewrite_clustered
 from farelake.settings import TripSettings
 from farelake.sources import Lake
+from farelake.streaming.catchup import merge_new_rows, refresh_windows
+from farelake.streaming.ingest import ingest_landing_to_refined
 
 
 def _settings(args: argparse.Namespace) -> TripSettings:
@@ -53,6 +62,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("redelivery")
     p.add_argument("lo", type=dt.date.fromisoformat)
     p.add_argument("hi", type=dt.date.fromisoformat)
+    p = sub.add_parser("upsert")
+    p.add_argument("lake")
+    p.add_argument("changes")
+    p = sub.add_parser("stream")
+    p.add_argument("landing")
+    p.add_argument("lake")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"farelake-{args.job}").getOrCreate()
@@ -69,6 +84,18 @@ def main(argv: list[str] | None = None) -> None:
         compute_gold(spark, lake.silver, lake.gold, settings=settings)
     elif args.job == "rewrite-clustered":
         rewrite_clustered(spark, lake.silver)
+    elif args.job == "upsert":
+        source = upsert_source(keyed_changes(spark.read.parquet(args.changes), settings), settings)
+        dates = merge_on_key(spark, lake.silver, source, lake)
+        refresh_gold(spark, lake.silver, lake.gold, dates, lake, settings=settings)
+        print(f"dates rewritten: {len(dates)}")
+    elif args.job == "stream":
+        log = lake.path("refined_log")
+        schema = spark.read.parquet(args.landing).schema
+        ingest_landing_to_refined(spark, args.landing, log, lake.checkpoint("refined"), schema, settings)
+        dates = merge_new_rows(spark, log, lake)
+        refresh_windows(spark, log, lake)
+        print(f"dates merged: {len(dates)}")
     elif args.job == "backfill":
         source = refine(with_audit_columns(spark.read.parquet(args.redelivery)), settings)
         dates = backfill_range(spark, lake.silver, source, args.lo, args.hi, lake)

@@ -80,11 +80,23 @@ def merge_on_key(
     else:
         dates = dates_in(affected_dates(target, staged, key))
     in_dates = target.filter(F.col("trip_date").isin(dates))
-    merged = upsert(in_dates, staged.select(*in_dates.columns), [key])
+    merged = upsert(in_dates, _shaped_like(staged, target), [key])
     replace_dates(spark, table_path, merged, dates, present=dates)
     return dates
 
 
+def _shaped_like(df: DataFrame, target: DataFrame) -> DataFrame:
+    """`df` with the target's columns in its order; columns it lacks (such as
+    landing and audit columns for rows from a change feed) are typed nulls."""
+    have = set(df.columns)
+    return df.select(
+        *[
+            F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in target.schema.fields
+        ]
+    )
+
+
 def soft_delete_keys(
     spark: SparkSession, table_path: str, deletes: DataFrame, lake: Lake
 ) -> list[dt.date]:

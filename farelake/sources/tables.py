@@ -49,11 +49,20 @@ def read_layer(
     return spark.createDataFrame([], schema)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, asked of the Hadoop FileSystem that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def read_layer_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """A stored layer, or None when nothing has been written to `path` yet.
 
     Any other read error is raised.
     """
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException as err:
