@@ -93,7 +93,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("trip_ke
     Keys must be unique on both sides (deduplicate first).
     """
     keys = list(keys)
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    kept = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 

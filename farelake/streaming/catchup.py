@@ -165,15 +165,18 @@ def merge_first_reports(spark: SparkSession, bronze_dir: str, lake: Lake) -> lis
         incoming = staged.withColumn("_new", F.struct("first_landed_at", "first_landing_file"))
         matched = incoming.join(known, "content_hash")
         earlier = matched.filter(F.col("_new") < F.col("_old"))
-        changes = incoming.join(known, "content_hash", "left_anti").unionByName(
-            earlier.select(*incoming.columns)
-        ).drop("_new")
+        changes = (
+            incoming.join(known, "content_hash", "left_anti")
+            .select(*incoming.columns)
+            .unionByName(earlier.select(*incoming.columns))
+            .drop("_new")
+        )
         changes = stage(spark, changes, lake)
         moved = earlier.select(F.col("_old_date").alias(REPORT_PARTITION), "content_hash")
         dates = sorted(set(dates_in(changes, REPORT_PARTITION)) | set(dates_in(moved, REPORT_PARTITION)))
         in_dates = stored.filter(F.col(REPORT_PARTITION).isin(dates))
-        kept = in_dates.join(changes.select("content_hash"), "content_hash", "left_anti")
-        rows = kept.unionByName(changes.select(*kept.columns))
+        kept = in_dates.join(changes.select("content_hash"), "content_hash", "left_anti").select(*stored.columns)
+        rows = kept.unionByName(changes.select(*stored.columns))
         replace_dates(spark, report_path, rows, dates, partition_col=REPORT_PARTITION)
     _store_mark(spark, mark_path, latest)
     return dates

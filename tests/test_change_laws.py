@@ -105,3 +105,24 @@ def test_append_landing_day_is_idempotent(spark, sf0001):
     again = changes.append_landing_day(spark, path, lake.bronze, day)
     assert first > 0 and again == 0
     assert spark.read.parquet(lake.bronze).count() == first
+
+
+def test_change_feed_merges_into_full_silver(spark, sf0001):
+    from farelake.plans.incremental import merge_on_key
+
+    lake = Lake.new(spark)
+    ingest_bronze(spark, inputs.trips_path(sf0001), lake.bronze)
+    refine_silver(spark, lake.bronze, lake.silver)
+    before = spark.read.parquet(lake.silver)
+    columns = before.columns
+    target_keys = before.select("trip_key").distinct().count()
+    source = ch.upsert_source(ch.keyed_changes(inputs.corrections(spark, sf0001)))
+    dates = merge_on_key(spark, lake.silver, source, lake)
+    after = spark.read.parquet(lake.silver)
+    assert after.columns == columns and dates
+    merged_keys = after.join(source.select("trip_key"), "trip_key", "left_semi")
+    assert merged_keys.count() == source.count()
+    assert merged_keys.filter(F.col("landing_file").isNotNull()).count() == 0
+    assert after.select("trip_key").distinct().count() >= target_keys
+    untouched = before.filter(~F.col("trip_date").isin(dates))
+    assert untouched.exceptAll(after.filter(~F.col("trip_date").isin(dates))).count() == 0
