@@ -159,7 +159,7 @@ def snapshot_as_of(history: DataFrame, version: int, settings: TripSettings = DE
     rec = F.max(F.when(F.col("_version") <= version, _history_record(settings))).alias("_r")
     chosen = history.filter(F.col("_version") <= version).groupBy("trip_key").agg(rec)
     return chosen.filter(F.col("_r.op") != "D").select(
-        "trip_key", *_unpack_state("_r"), F.col("_r._version").alias("_version")
+        "trip_key", *_unpack_state("_r"), F.col("_r._version").cast("bigint").alias("_version")
     )
 
 
