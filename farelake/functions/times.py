@@ -57,8 +57,8 @@ def local_wallclock(ts: str | Column, time_zone: str = "UTC") -> Column:
     """
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession()
-    session_tz = spark.conf.get("spark.sql.session.timeZone") if spark else time_zone
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
     ntz = _col(ts).cast("timestamp_ntz")
     if session_tz == time_zone:
         return ntz
