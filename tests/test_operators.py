@@ -8,6 +8,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from farelake.operators import changes as ch
 from farelake.operators.quantiles import exact_percentiles
@@ -106,3 +108,33 @@ def test_zone_upsert_and_history(spark):
     )
     names = {r.trip_key: r.zone_name for r in ch.zone_as_of(trips, ch.zone_history(zones, updates, start)).collect()}
     assert names == {"k1": "Alpha", "k2": "alpha ", "k3": "Alpha Park", "k4": None, "k5": None}
+
+
+ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c", None]),
+        st.one_of(st.none(), st.integers(0, 3)),
+        st.integers(0, 2),
+        st.one_of(st.none(), st.text("xyz", max_size=2)),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+def _py_key(v):
+    return (0,) if v is None else (1, v)
+
+
+@settings(max_examples=15, deadline=None)
+@given(ROWS)
+def test_latest_per_key_is_a_deterministic_maximum(spark, rows):
+    df = spark.createDataFrame(rows, "k string, o int, o2 int, payload string")
+    got = {r.k: (r.o, r.o2, r.payload) for r in ch.latest_per_key(df, ["k"], ["o", "o2"]).collect()}
+    want = {}
+    for k, o, o2, p in rows:
+        cand = (o, o2, p)
+        best = want.get(k)
+        if best is None or tuple(map(_py_key, cand)) > tuple(map(_py_key, best)):
+            want[k] = cand
+    assert got == want
