@@ -1,9 +1,11 @@
 """Idempotent batch jobs that bring derived tables up to date after a stream run.
 
-Each job finds the trip dates of refined rows ingested after the mark it
-stored last time, recomputes its table for exactly those dates from the
-append-only refined log, and then stores the new mark. Recomputing from
-the log (rather than adding deltas) makes a re-run after a crash harmless.
+Each job takes the rows ingested after the mark it stored last time, finds
+the dates they touch, rewrites its table for exactly those dates, and then
+stores the new mark. Deduplicated silver and the first-report table fold the
+new rows in with a maximum or minimum per key; window counts are recomputed
+from the append-only log. Either way a re-run after a crash, which sees the
+same rows again, changes nothing.
 """
 
 from __future__ import annotations
@@ -14,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from farelake.functions import utc_date
 from farelake.operators.changes import dedup_by_key
 from farelake.operators.kpis import kpis_by
 from farelake.schema import TRIP_COLUMNS
-from farelake.functions import utc_date
 from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, stage
 from farelake.sources import Lake, read_layer, read_layer_if_present, write_table
 
@@ -29,14 +31,15 @@ def _read_mark(spark: SparkSession, path: str) -> dt.datetime | None:
     return row[0] if row else None
 
 
-def _new_dates(spark: SparkSession, refined_dir: str, mark_path: str) -> tuple[list[dt.date], dt.datetime | None]:
-    log = spark.read.parquet(refined_dir)
-    mark = _read_mark(spark, mark_path)
-    new = log if mark is None else log.filter(F.col("ingested_at") > F.lit(mark))
-    summary = new.groupBy("trip_date").agg(F.max("ingested_at").alias("m")).collect()
-    dates = sorted(r.trip_date for r in summary)
-    latest = max((r.m for r in summary), default=mark)
-    return dates, latest
+def _after_mark(rows: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    return rows if mark is None else rows.filter(F.col("ingested_at") > F.lit(mark))
+
+
+def _touched(new: DataFrame, date: Column, mark: dt.datetime | None) -> tuple[list[dt.date], dt.datetime | None]:
+    """Dates the new rows touch (bounded by the calendar) and the new mark."""
+    summary = new.groupBy(date.alias("d")).agg(F.max("ingested_at").alias("m")).collect()
+    dates = sorted(r.d for r in summary if r.d is not None)
+    return dates, max((r.m for r in summary), default=mark)
 
 
 def _store_mark(spark: SparkSession, mark_path: str, mark: dt.datetime | None) -> None:
@@ -55,10 +58,9 @@ def merge_new_rows(spark: SparkSession, refined_dir: str, lake: Lake) -> list[dt
     """
     mark_path = lake.path("_marks/silver")
     mark = _read_mark(spark, mark_path)
-    dates, latest = _new_dates(spark, refined_dir, mark_path)
+    new = _after_mark(spark.read.parquet(refined_dir), mark)
+    dates, latest = _touched(new, F.col("trip_date"), mark)
     if dates:
-        log = spark.read.parquet(refined_dir)
-        new = log if mark is None else log.filter(F.col("ingested_at") > F.lit(mark))
         new = new.filter(F.col("trip_date").isin(dates))
         stored = read_layer_if_present(spark, lake.silver)
         if stored is None:
@@ -99,10 +101,7 @@ def refresh_windows(spark: SparkSession, refined_dir: str, lake: Lake, minutes:
     mark_path = lake.path("_marks/windows")
     mark = _read_mark(spark, mark_path)
     log = spark.read.parquet(refined_dir)
-    new = log if mark is None else log.filter(F.col("ingested_at") > F.lit(mark))
-    summary = new.groupBy(utc_date("pickup_ts").alias("d")).agg(F.max("ingested_at").alias("m")).collect()
-    dates = sorted(r.d for r in summary)
-    latest = max((r.m for r in summary), default=mark)
+    dates, latest = _touched(_after_mark(log, mark), utc_date("pickup_ts"), mark)
     if dates:
         near = sorted({d + dt.timedelta(days=k) for d in dates for k in (-1, 0, 1)})
         rows = log.filter(F.col("trip_date").isin(near)).filter(utc_date("pickup_ts").isin(dates))
@@ -145,8 +144,7 @@ def merge_first_reports(spark: SparkSession, bronze_dir: str, lake: Lake) -> lis
     mark_path = lake.path("_marks/reports")
     report_path = lake.path("first_reports")
     mark = _read_mark(spark, mark_path)
-    bronze = spark.read.parquet(bronze_dir)
-    new = bronze if mark is None else bronze.filter(F.col("ingested_at") > F.lit(mark))
+    new = _after_mark(spark.read.parquet(bronze_dir), mark)
     batch = first_reports(new).withColumns(
         {"content_hash": content_hash(), REPORT_PARTITION: utc_date("first_landed_at")}
     )
