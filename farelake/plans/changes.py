@@ -35,6 +35,22 @@ ZONES_VALID_FROM = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 BACKFILL_LO, BACKFILL_HI = dt.date(2025, 1, 15), dt.date(2025, 1, 20)
 
 _STATE = ", ".join(STATE_COLUMNS)
+
+
+def _then_desc(columns) -> str:
+    """Tie-break on the remaining columns, greatest first, nulls last: the
+    order in which the Spark jobs compare rows that tie on the stated order."""
+    return "".join(f", {c} DESC NULLS LAST" for c in columns)
+
+
+_SILVER_TIES = _then_desc(
+    [
+        "hvfhs_license_num", "dispatching_base_num", "pickup_datetime", "dropoff_datetime",
+        "PULocationID", "DOLocationID", "trip_miles", "base_passenger_fare", "tolls", "tips",
+        "sales_tax", "congestion_surcharge", "airport_fee", "shared_request_flag", "landing_file",
+    ]
+)
+_STATE_TIES = _then_desc([c for c in STATE_COLUMNS if c != "trip_key"])
 _KPIS = "count(*) AS trip_count, sum(revenue) AS total_revenue, avg(duration_s) AS avg_duration_s"
 
 # DuckDB CTEs stating deduplicated silver, keyed change rows, the upsert
@@ -46,7 +62,9 @@ DEDUP_SQL = (
 dedup AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_key
-      ORDER BY landed_at DESC, duration_s DESC, revenue DESC, dropoff_ts DESC) AS rn
+      ORDER BY landed_at DESC, duration_s DESC, revenue DESC, dropoff_ts DESC"""
+    + _SILVER_TIES
+    + """) AS rn
     FROM silver) WHERE rn = 1
 )"""
 )
@@ -63,7 +81,9 @@ changes AS (
 source AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_key
-      ORDER BY change_seq DESC, changed_at DESC, duration_s DESC, revenue DESC) AS rn
+      ORDER BY change_seq DESC, changed_at DESC, duration_s DESC, revenue DESC, op DESC"""
+    + _STATE_TIES
+    + """) AS rn
     FROM changes WHERE op IN ('U', 'I')) WHERE rn = 1
 ),
 history AS (
@@ -82,7 +102,7 @@ def _snapshot_sql(n: int, name: str) -> str:
     return f"""{name} AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_key
-      ORDER BY v DESC, changed_at DESC NULLS LAST, duration_s DESC NULLS LAST, revenue DESC) AS rn
+      ORDER BY v DESC, changed_at DESC NULLS LAST, duration_s DESC NULLS LAST, revenue DESC{_STATE_TIES}, op DESC) AS rn
     FROM history WHERE v <= {n}) WHERE rn = 1 AND op <> 'D'
 )"""
 
@@ -422,7 +442,9 @@ rsilver AS (SELECT * FROM rtimed WHERE pickup_ts IS NOT NULL AND duration_s > 0)
 rdedup AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_key
-      ORDER BY landed_at DESC, duration_s DESC, revenue DESC, dropoff_ts DESC) AS rn
+      ORDER BY landed_at DESC, duration_s DESC, revenue DESC, dropoff_ts DESC"""
+    + _SILVER_TIES
+    + """) AS rn
     FROM rsilver) WHERE rn = 1),
 old AS (SELECT * FROM dedup WHERE trip_date BETWEEN DATE '2025-01-15' AND DATE '2025-01-20')
 """
