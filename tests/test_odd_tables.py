@@ -57,3 +57,26 @@ def test_snapshot_history_laws(spark, odd_dir):
     inserted = diff.filter(F.col("change_type") == "insert").count()
     deleted = diff.filter(F.col("change_type") == "delete").count()
     assert v8.count() == v0.count() + inserted - deleted
+
+
+def _sql_cases():
+    from farelake.plans import pipeline as pl
+
+    cases = []
+    for module in (analytics, changes, pl):
+        for attr in dir(module):
+            if attr.endswith("_SQL") and attr not in ("SILVER_ROWS_SQL", "DEDUP_SQL", "CHANGES_SQL"):
+                name = attr[: -len("_SQL")].lower()
+                if hasattr(module, name):
+                    cases.append((name, getattr(module, name), getattr(module, attr)))
+    return cases
+
+
+ODD_CASES = _sql_cases()
+
+
+@pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_queries_match_sql_on_odd_tables(spark, odd_dir, name, query, sql):
+    from tests.support import assert_same_rows
+
+    assert_same_rows(query(spark, odd_dir), odd_dir, sql)
