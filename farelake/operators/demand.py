@@ -73,7 +73,7 @@ def seasonal_forecast(
 def zone_flow_rank(
     silver: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_iter: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
@@ -85,8 +85,10 @@ def zone_flow_rank(
     solution x of x = 1 + damping * P^T x, scaled to sum to 1. The iteration
     x <- 1 + damping * P^T x is one join of the weighted edge list with x and
     one aggregation, with no global term; lineage is cut with checkpoint()
-    every `check_every` iterations, when the largest relative change is
-    measured.
+    every `check_every` iterations, when the largest relative change since
+    the previous check is measured. Over ten steps that change is about 80%
+    of the remaining error, so the default tolerance leaves ranks within
+    about 1e-8 of the solution.
     """
     spark = silver.sparkSession
     shared_storage_dir(spark)
