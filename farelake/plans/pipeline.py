@@ -381,9 +381,9 @@ def file_layout(silver: DataFrame) -> DataFrame:
     """Per trip_date of stored silver: files, rows, pickup span and overlap.
 
     overlap is the summed pickup-time span of the date's files over the
-    date's own span: 1.0 means the files cover disjoint time ranges, so a
-    time-range filter reads about one file in k for a range k times narrower;
-    n means a typical instant falls in n files.
+    date's own span: at most 1.0 when the files cover disjoint time ranges,
+    so a time-range filter reads about one file in k for a range k times
+    narrower; about n when a typical instant falls in n files.
     """
     per_file = silver.groupBy("trip_date", F.col("_metadata.file_path").alias("file")).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -138,3 +138,26 @@ def test_latest_per_key_is_a_deterministic_maximum(spark, rows):
         if best is None or tuple(map(_py_key, cand)) > tuple(map(_py_key, best)):
             want[k] = cand
     assert got == want
+
+
+def test_file_layout_overlap(spark):
+    import tempfile
+
+    from farelake.plans.pipeline import file_layout
+
+    day = dt.date(2025, 1, 5)
+
+    def rows(hours):
+        return [(day, dt.datetime(2025, 1, 5, h, m)) for h in hours for m in (0, 30)]
+
+    schema = "trip_date date, pickup_ts timestamp"
+    disjoint = tempfile.mkdtemp(prefix="layout-")
+    spark.createDataFrame(rows([1, 2]), schema).coalesce(1).write.mode("append").partitionBy("trip_date").parquet(disjoint)
+    spark.createDataFrame(rows([3, 4]), schema).coalesce(1).write.mode("append").partitionBy("trip_date").parquet(disjoint)
+    overlapping = tempfile.mkdtemp(prefix="layout-")
+    spark.createDataFrame(rows([1, 4]), schema).coalesce(1).write.mode("append").partitionBy("trip_date").parquet(overlapping)
+    spark.createDataFrame(rows([2, 3]), schema).coalesce(1).write.mode("append").partitionBy("trip_date").parquet(overlapping)
+    a = file_layout(spark.read.parquet(disjoint)).first()
+    b = file_layout(spark.read.parquet(overlapping)).first()
+    assert (a.files, a.rows, b.files, b.rows) == (2, 8, 2, 8)
+    assert a.overlap < 1.0 < b.overlap
