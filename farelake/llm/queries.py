@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.llm import bpe, fertility, language_id, licenses, packing, secret_scan, sharding, simhash, topk
+from farelake.llm import bpe, fertility, language_id, licenses, line_dedup, packing, secret_scan, sharding, simhash, topk
 from farelake.llm.texts import struct_array, struct_of, text_slices
 from farelake.sources.tables import read_table
 
@@ -125,3 +125,13 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 closest vectors to every twentieth vector."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return topk.top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document has and which of them repeat an earlier line."""
+    docs = read_table(spark, sf_dir, "documents")
+    lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1))
+    each = docs.select("doc_id", line_dedup.identity().alias("doc"), lines.alias("n_lines"))
+    found = each.join(line_dedup.removed_by_document(docs), "doc", "left")
+    removed = F.coalesce("removed", F.array().cast("array<struct<line:int,copy_of:bigint>>"))
+    return found.select("doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed"))
