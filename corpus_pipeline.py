@@ -16,6 +16,11 @@ from farelake.llm.texts import stored
 from farelake.sources.tables import read_table
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """`docs` with `n_chars` as their texts now have them."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones teach."""
     found = language_id.language(F.col("text"), language_id.learn(docs))
@@ -24,7 +29,7 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document already has."""
-    return line_dedup.without_repeated_lines(docs)
+    return measured(line_dedup.without_repeated_lines(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def with_secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the secrets in their texts masked."""
-    return secret_scan.redacted(docs)
+    return measured(secret_scan.redacted(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
