@@ -28,16 +28,19 @@ BUCKETS = 1 << 22
 # Counts below this are not handed on by a task. They only affect the order of
 # words, and any order finds the same matches.
 COUNTED = 4
-# Earlier lines that a line proposes at each of its words before they are verified.
+# Earlier lines that a line proposes at each of its leading words, at first.
 PROPOSED = 2
 
+# Up to this many rows of one or two numbers are sent whole to every task.
+BROADCAST_ROWS = 1_000_000
+
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.arange(1, 257, dtype=np.uint64) * _MIX ^ np.uint64(0xD6E8FEB86659FD93)
 _STEP = 0x5851F42D4C957F2D
 
-LINES = "doc long, doc_id long, line int, words_hash long, signature long, words array<long>"
-CANDIDATES = "later long, earlier long, more boolean"
+LINES = "doc long, doc_id long, line int, words_hash long, signature long, size long, words array<long>"
+CANDIDATES = "later long, earlier long, differ long, more boolean"
 
 
 @lru_cache(maxsize=1)
@@ -84,12 +87,21 @@ def count_words(docs: DataFrame) -> np.ndarray:
     return common
 
 
-def lines_of(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Every line of at least `MIN_WORDS` different words, its words from rare to common."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def leading(size: np.ndarray) -> np.ndarray:
+    """How many of a line's rarest words a matching line must share one of."""
+    return size - np.ceil(size * SIMILARITY - 1e-9).astype(np.int64) + 1
+
+
+def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """Every line of at least `MIN_WORDS` different words, with its leading words from the rarest on.
+
+    With `wanted`, which marks buckets of `words_hash`, only the lines of those
+    buckets, with all their words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((common, wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = shared.value
+        level, wanted = shared.value
         for batch in batches:
             at = 0
             for part in text_slices(batch.column("text")):
@@ -103,25 +115,26 @@ def lines_of(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 word, line, key = word[new], line[new], key[new]
                 start = np.flatnonzero(np.diff(line, prepend=-1))
                 size = np.diff(start, append=len(line))
-                if not (size >= MIN_WORDS).any():
-                    at += len(texts)
-                    continue
-                keep = size >= MIN_WORDS
-                total = np.add.reduceat(key * _MIX ^ (key >> np.uint64(7)), start)[keep]
-                signature = np.bitwise_xor.reduceat(np.uint64(1) << (key >> np.uint64(58)), start)[keep]
-                inside = np.repeat(keep, size)
-                first = np.cumsum([0, *(t.count("\n") + 1 for t in texts)])
-                number = line[start[keep]]
-                row = np.searchsorted(first, number, side="right") - 1
-                offsets = np.concatenate([[0], np.cumsum(size[keep])]).astype(np.int32)
-                origin = pa.array(at + row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(origin), batch.column("doc_id").take(origin),
-                     pa.array((number - first[row]).astype(np.int32)), pa.array(total.view(np.int64)),
-                     pa.array(signature.view(np.int64)),
-                     pa.ListArray.from_arrays(offsets, word[inside].view(np.int64))],
-                    names=["doc", "doc_id", "line", "words_hash", "signature", "words"],
-                )
+                if len(start):
+                    total = np.add.reduceat(key * _MIX ^ (key >> np.uint64(7)), start)
+                    signature = np.bitwise_xor.reduceat(np.uint64(1) << (key >> np.uint64(58)), start)
+                    keep = size >= MIN_WORDS
+                    if wanted is not None:
+                        keep &= wanted[total % np.uint64(BUCKETS)]
+                    taken = np.where(keep, leading(size) if wanted is None else size, 0)
+                    inside = np.arange(len(word)) - np.repeat(start, size) < np.repeat(taken, size)
+                    first = np.cumsum([0, *(t.count("\n") + 1 for t in texts)])
+                    number = line[start[keep]]
+                    row = np.searchsorted(first, number, side="right") - 1
+                    origin = pa.array(at + row)
+                    offsets = np.concatenate([[0], np.cumsum(taken[keep])]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc").take(origin), batch.column("doc_id").take(origin),
+                         pa.array((number - first[row]).astype(np.int32)), pa.array(total[keep].view(np.int64)),
+                         pa.array(signature[keep].view(np.int64)), pa.array(size[keep]),
+                         pa.ListArray.from_arrays(offsets, word[inside].view(np.int64))],
+                        names=["doc", "doc_id", "line", "words_hash", "signature", "size", "words"],
+                    )
                 at += len(texts)
 
     return docs.select(identity().alias("doc"), F.col("doc_id").cast("long"), "text").mapInArrow(run, LINES)
@@ -136,59 +149,89 @@ def _propose(postings: pa.Table, most: int | None) -> pa.RecordBatch:
     """Pairs of lines at the same word that may match, from postings in order of word and age.
 
     Each line looks back over the earlier ones until it has `most` to propose.
+    Lines that do not ask look for nothing.
     """
-    word, line, size, place, signature, asks = (postings[c].to_numpy() for c in postings.column_names)
+    word, line, signature, packed = (postings[c].to_numpy() for c in postings.column_names)
     signature = signature.view(np.uint64)
+    size, place, asks = packed >> 32, (packed >> 1) & 0x7FFFFFFF, packed & 1 == 1
     start = np.flatnonzero(np.diff(word, prepend=~word[:1]))
     before = np.arange(len(word)) - np.repeat(start, np.diff(start, append=len(word)))
     open_ = np.flatnonzero((before > 0) & asks)
     found = np.zeros(len(word), np.int64)
-    pairs, back = [], 1
+    none = np.zeros(0, np.int64)
+    pairs, back = [(none, none, none)], 1
     while len(open_):
         other = open_ - back
         both = size[open_] + size[other]
         # What two lines of these sizes share if they match.
         needed = np.ceil(both * SIMILARITY / (1 + SIMILARITY) - 1e-9)
-        left = np.minimum(size[open_] - place[open_], size[other] - place[other])
+        most_shared = np.minimum(place[open_], place[other]) + np.minimum(
+            size[open_] - place[open_], size[other] - place[other]
+        )
         differ = np.bitwise_count(signature[open_] ^ signature[other])
-        hit = (np.minimum(size[open_], size[other]) >= needed) & (left >= needed - np.minimum(place[open_], place[other]))
+        hit = (np.minimum(size[open_], size[other]) >= needed) & (most_shared >= needed)
         hit &= (differ <= both - 2 * needed) & (line[open_] != line[other])
-        pairs.append((open_[hit], other[hit]))
+        pairs.append((open_[hit], other[hit], differ[hit].astype(np.int64)))
         found[open_[hit]] += 1
         back += 1
         more = before[open_] >= back
         if most is not None:
             more &= found[open_] < most
         open_ = open_[more]
-    later, earlier = (np.concatenate([p[k] for p in pairs] or [[]]).astype(np.int64) for k in (0, 1))
-    full = found[later] >= most if most is not None else np.zeros(len(later), bool)
-    return pa.RecordBatch.from_arrays([pa.array(line[later]), pa.array(line[earlier]), pa.array(full)],
-                                      names=["later", "earlier", "more"])
+    later, earlier, differ = (np.concatenate(x) for x in zip(*pairs))
+    full = found[later] >= (np.inf if most is None else most)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(line[later]), pa.array(line[earlier]), pa.array(differ), pa.array(full)],
+        names=["later", "earlier", "differ", "more"],
+    )
 
 
-def candidates(postings: DataFrame, most: int | None = PROPOSED) -> DataFrame:
-    """Pairs of lines that meet at a word and pass all filters; see `_propose`."""
+def candidates(sets: DataFrame, asks: Column, most: int | None, words: DataFrame | None = None) -> DataFrame:
+    """Pairs of lines that meet at a leading word, one of `words` if given, and
+    pass all filters; see `_propose`. Lines go by their `age`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []  # rows of a word that may go on in the next batch
         for batch in batches:
             word = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(word, word[-1])) if len(word) else 0
-            if cut or (waiting and len(word) and waiting[-1].column(0)[-1].as_py() != word[0]):
+            if not len(word):
+                continue
+            cut = int(np.flatnonzero(np.diff(word, prepend=~word[:1]))[-1])
+            if cut or (waiting and waiting[-1].column(0)[-1].as_py() != word[0]):
                 yield _propose(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), most)
                 waiting = []
             waiting.append(batch.slice(cut))
         if waiting:
             yield _propose(pa.Table.from_batches(waiting), most)
 
-    dealt = postings.repartition("word").sortWithinPartitions("word", "doc_id", "line", "words_hash")
-    return dealt.select("word", "words_hash", "size", "place", "signature", "asks").mapInArrow(run, CANDIDATES)
+    places = F.posexplode("words").alias("place", "word")
+    postings = sets.select("age", "signature", "size", asks.cast("long").alias("asks"), places)
+    if words is not None:
+        postings = postings.join(words, "word", "left_semi")
+    # Size, place and question share a column: these rows are many.
+    packed = F.shiftleft("size", 32) + F.col("place").cast("long") * 2 + F.col("asks")
+    dealt = postings.select("word", "age", "signature", packed.alias("packed")).repartition("word")
+    return dealt.sortWithinPartitions("word", "age").mapInArrow(run, CANDIDATES)
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """`df` with a hint to send it whole to every task, if it has few enough rows for that."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose words are similar enough."""
-    words = sets.select("words_hash", "words")
-    both = pairs.join(words.toDF("later", "a"), "later").join(words.toDF("earlier", "b"), "earlier")
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """The pairs (later, earlier) whose words are similar enough."""
+    ages = sets.select("age", "words_hash")
+    pairs = stored(
+        pairs.join(ages.toDF("later", "x"), "later").join(ages.toDF("earlier", "y"), "earlier"), "line-pairs"
+    )
+    bucket = F.expr(f"cast(pmod(w, {BUCKETS}) as int)")
+    needed = pairs.select(F.explode(F.array("x", "y")).alias("w")).select(bucket.alias("b")).distinct()
+    # Of a fixed size; it only spares words that the joins would leave out anyway.
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[needed.toArrow()["b"].to_numpy()] = True
+    words = lines_of(docs, common, wanted).groupBy("words_hash").agg(F.first("words").alias("words"))
+    both = pairs.join(words.toDF("x", "a"), "x").join(words.toDF("y", "b"), "y")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("later", "earlier")
 
@@ -200,30 +243,33 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     documents without an id come first. `copy_of` is the doc_id that has the
     earlier line. Equal rows count as one document.
     """
-    every = lines_of(docs, count_words(docs))
-    first = F.min(F.struct("doc_id", "line", "doc")).alias("first")
-    sets = stored(
-        every.groupBy("words_hash").agg(first, F.first("signature").alias("signature"), F.first("words").alias("words")),
-        "line-sets",
+    common = count_words(docs)
+    every = stored(lines_of(docs, common), "lines")
+    distinct = every.groupBy("words_hash").agg(
+        F.min(F.struct("doc_id", "line", "doc")).alias("first"),
+        *(F.first(c).alias(c) for c in ("signature", "size", "words")),
+    )
+    sets = stored(distinct.orderBy("first").withColumn("age", F.monotonically_increasing_id()), "line-sets")
+    # The most alike of the proposed lines is verified first, the others if it fails.
+    proposed = stored(
+        candidates(sets, F.lit(True), PROPOSED).groupBy("later").agg(
+            F.min(F.struct("differ", "earlier"))["earlier"].alias("earlier"),
+            (F.max("more") | (F.min("earlier") != F.max("earlier"))).alias("more"),
+        ),
+        "line-pairs",
     )
-    size = F.size("words")
-    leading = size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1
-    postings = sets.select(
-        "words_hash", "signature", "first.doc_id", "first.line", size.cast("long").alias("size"),
-        F.posexplode(F.slice("words", F.lit(1), leading)).alias("place", "word"), F.lit(True).alias("asks"),
-    ).withColumn("place", F.col("place").cast("long"))
-    proposed = stored(candidates(postings).groupBy("later", "earlier").agg(F.max("more").alias("more")), "line-pairs")
-    matched = stored(_verified(proposed, sets), "line-matches")
-    # Lines that had more to propose than was verified, all of it in vain.
-    rest = stored(proposed.where("more").select("later").distinct().join(matched, "later", "left_anti"), "line-rest")
-    if rest.count():
-        asking = postings.drop("asks").join(rest.select(F.col("later").alias("words_hash"), F.lit(True).alias("asks")), "words_hash", "left")
-        there = asking.where("asks").select("word").distinct()
-        again = asking.join(there, "word", "left_semi").withColumn("asks", F.coalesce("asks", F.lit(False)))
-        matched = matched.union(_verified(candidates(again, None).select("later", "earlier").distinct(), sets))
-    places = sets.select("words_hash", "first")
-    origin = matched.join(places.toDF("earlier", "of"), "earlier").groupBy("later").agg(F.min("of").alias("of"))
-    known = places.join(origin, places["words_hash"] == origin["later"], "left").select("words_hash", "first", "of")
+    matched = stored(_verified(proposed.select("later", "earlier"), sets, docs, common), "line-matches")
+    rest = stored(proposed.where("more").select("later").join(matched, "later", "left_anti"), "line-rest")
+    if not rest.isEmpty():
+        asking = sets.join(_small(rest), sets["age"] == rest["later"], "left")
+        words = stored(asking.where("later is not null").select(F.explode("words").alias("word")).distinct(), "words")
+        pairs = candidates(asking, F.col("later").isNotNull(), None, _small(words))
+        matched = matched.union(_verified(pairs.select("later", "earlier").distinct(), sets, docs, common))
+    places = sets.select("age", "words_hash", "first")
+    origin = matched.join(places.select(F.col("age").alias("earlier"), F.col("first").alias("of")), "earlier")
+    known = places.join(
+        origin.groupBy("later").agg(F.min("of").alias("of")), places["age"] == F.col("later"), "left"
+    ).select("words_hash", "first", "of")
     occurring = every.select("doc", "doc_id", "line", "words_hash").join(known, "words_hash")
     repeated = F.struct("doc_id", "line", "doc") != F.col("first")
     return occurring.where(repeated | F.col("of").isNotNull()).select(

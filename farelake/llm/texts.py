@@ -92,5 +92,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = f"{shared_storage_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    schema = df.schema
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    # Spark deletes the shuffle files of finished steps when the driver collects
+    # its garbage, which it would seldom do by itself.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
