@@ -32,6 +32,8 @@ MAX_SEQUENCES = 4_000_000
 CALIBRATION_DOCS = 5_000
 # Distinct words that a task counts before it hands on their sequences.
 COUNTED_WORDS = 1 << 18
+# Words whose scores a worker remembers; there is one score for each language.
+SCORED_WORDS = 1 << 18
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -128,7 +130,7 @@ class LanguageModels:
     spread: np.ndarray
 
     def __post_init__(self) -> None:
-        self.memo = WordMemo(self._score_words)
+        self.memo = WordMemo(self._score_words, SCORED_WORDS)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "memo"}
@@ -150,15 +152,15 @@ class LanguageModels:
                 scores[:, k] = np.bincount(owner, model.log_probability(runs[first])[of], len(chunks))
             scores[:, -2] = np.bincount(owner, runs[:, -1] != ord(END), len(chunks))
             scores[:, -1] = np.bincount(owner, minlength=len(chunks))
-        return map(bytes, scores)
+        return map(bytes, scores.astype(np.float32))
 
     def predict(self, texts: list[str]) -> Iterator[tuple]:
         """The fields of `PREDICTION` for each text."""
         words = [t.split() for t in texts]
         self.memo.learn(w for text in words for w in text)
         for text in words:
-            rows = np.frombuffer(b"".join(map(self.memo.__getitem__, text))).reshape(-1, len(self.names) + 2)
-            *total, letters, scored = rows.sum(axis=0)
+            rows = np.frombuffer(b"".join(map(self.memo.__getitem__, text)), np.float32)
+            *total, letters, scored = rows.reshape(-1, len(self.names) + 2).sum(axis=0, dtype=float)
             if not letters or not self.names:
                 yield UNDETERMINED, 0.0, None, int(letters), True
                 continue
