@@ -133,7 +133,7 @@ def judged(docs: DataFrame, model: bytes, widths: float = BAND_WIDTHS) -> DataFr
     def room(m: str) -> Column:
         return widths * (F.col(f"{m}_q")[2] - F.col(f"{m}_q")[0])
 
-    stray = STRAY / F.sqrt("n_tokens")
+    stray = STRAY / F.sqrt(F.greatest("n_tokens", F.lit(1)))
     inside = (
         (F.col("n_words") > 0)
         & (F.abs(above("chars_per_token")) <= F.greatest(room("chars_per_token"), stray))
