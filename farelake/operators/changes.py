@@ -109,10 +109,12 @@ def deleted_keys(changes: DataFrame) -> DataFrame:
 
 
 def soft_delete(target: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Every target row plus _is_deleted, true when its key was deleted."""
+    """Every target row plus _is_deleted, true when its key is or was deleted."""
     flagged = deletes.select("trip_key", F.lit(True).alias("_deleted"))
+    before = F.col("_is_deleted") if "_is_deleted" in target.columns else F.lit(False)
     return target.join(flagged, "trip_key", "left").select(
-        *target.columns, F.coalesce(F.col("_deleted"), F.lit(False)).alias("_is_deleted")
+        *(c for c in target.columns if c != "_is_deleted"),
+        (F.coalesce("_deleted", F.lit(False)) | F.coalesce(before, F.lit(False))).alias("_is_deleted"),
     )
 
 

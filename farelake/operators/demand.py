@@ -139,6 +139,8 @@ def zone_flow_rank(
                 break
         else:
             x = new
+    else:
+        raise RuntimeError(f"zone ranks still change after {max_iter} steps")
     total = x.agg(F.sum("x")).scalar()
     return info.join(x, "zone_id").select(
         F.col("zone_id").cast("int").alias("zone_id"), (F.col("x") / total).alias("rank"), "out_trips"

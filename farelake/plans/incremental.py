@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.changes import affected_dates, soft_delete, upsert
 from farelake.operators.kpis import daily_kpis
-from farelake.plans.layers import GOLD_SCHEMA
+from farelake.plans.layers import GOLD_SCHEMA, clustered_by_pickup
 from farelake.sources import Lake, clear_partitions, replace_partitions, write_table
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
@@ -57,6 +57,17 @@ def stage(spark: SparkSession, df: DataFrame, lake: Lake) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replace_staged(
+    spark: SparkSession, table_path: str, merged: DataFrame, dates: list[dt.date], lake: Lake
+) -> None:
+    """Replace `dates`, all of which `merged` has rows for, with rows read from them.
+
+    The merged rows are staged first: if replacing the folders fails halfway,
+    the staging folder still holds every row. Each date is written in pickup order.
+    """
+    replace_dates(spark, table_path, clustered_by_pickup(stage(spark, merged, lake)), dates, present=dates)
+
+
 def merge_on_key(
     spark: SparkSession,
     table_path: str,
@@ -81,7 +92,7 @@ def merge_on_key(
         dates = dates_in(affected_dates(target, staged, key))
     in_dates = target.filter(F.col("trip_date").isin(dates))
     merged = upsert(in_dates, _shaped_like(staged, target), [key])
-    replace_dates(spark, table_path, merged, dates, present=dates)
+    replace_staged(spark, table_path, merged, dates, lake)
     return dates
 
 
@@ -105,8 +116,8 @@ def soft_delete_keys(
     target = spark.read.parquet(table_path)
     keys = stage(spark, deletes.select("trip_key").distinct(), lake)
     dates = dates_in(target.join(keys, "trip_key", "left_semi"))
-    in_dates = target.filter(F.col("trip_date").isin(dates)).drop("_is_deleted")
-    replace_dates(spark, table_path, soft_delete(in_dates, keys), dates, present=dates)
+    in_dates = target.filter(F.col("trip_date").isin(dates))
+    replace_staged(spark, table_path, soft_delete(in_dates, keys), dates, lake)
     return dates
 
 

@@ -16,6 +16,7 @@ from farelake.operators.kpis import daily_kpis
 from farelake.operators.refine import refine, rejects
 from farelake.schema import DERIVED_COLUMNS
 from farelake.sources import Lake, read_layer, write_table
+from farelake.sources.tables import read_layer_if_present
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
 GOLD_SCHEMA = StructType(
@@ -97,16 +98,17 @@ def compute_gold(
     silver_path: str,
     gold_path: str,
     *,
-    silver_schema: StructType | None = None,
     settings: TripSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Aggregate stored silver into the daily gold table, replacing it.
 
     Gold is stored partitioned by trip_date so that incremental jobs can
     rewrite the rows of the dates they touch and leave the others alone.
+    Silver without a trip gives an empty gold table.
     """
-    silver = read_layer(spark, silver_path, silver_schema)
-    write_table(daily_kpis(silver, settings), gold_path, partition_by=["trip_date"])
+    silver = read_layer_if_present(spark, silver_path)
+    kpis = spark.createDataFrame([], GOLD_SCHEMA) if silver is None else daily_kpis(silver, settings)
+    write_table(kpis, gold_path, partition_by=["trip_date"])
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -132,13 +134,6 @@ def run_raw_to_gold(
     return read_gold(spark, lake.gold)
 
 
-def silver_schema_of(bronze_schema: StructType, spark: SparkSession) -> StructType:
-    """The schema silver has for a given bronze schema (for empty reads)."""
-    empty = spark.createDataFrame([], bronze_schema)
-    return refine(empty).schema
-
-
-
 def read_silver(spark: SparkSession, silver_path: str, schema: StructType | None = None) -> DataFrame:
     """Stored silver with its columns in silver order.
 

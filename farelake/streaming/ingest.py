@@ -37,6 +37,8 @@ def landing_stream(
     raw = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # By default files over a week older than the newest one are never read.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
     return raw.select(
