@@ -34,6 +34,9 @@ PROPOSED = 2
 # Up to this many rows of one or two numbers are sent whole to every task.
 BROADCAST_ROWS = 1_000_000
 
+# Text hashed at once; each byte takes some forty while it is.
+HASHED_BYTES = 1 << 20
+
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.arange(1, 257, dtype=np.uint64) * _MIX ^ np.uint64(0xD6E8FEB86659FD93)
@@ -56,7 +59,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     running sums over the bytes, so no word is handled on its own.
     """
     data = np.frombuffer(("\n".join(texts) + "\n").encode().lower(), np.uint8)
-    power, inverse = (p[: len(data)] for p in _powers(1 << max(23, len(data).bit_length())))
+    power, inverse = (p[: len(data)] for p in _powers(1 << max(21, len(data).bit_length())))
     blank = _BLANK[data]
     edge = np.flatnonzero(np.diff(blank, prepend=True))
     start, end = edge[::2], edge[1::2]
@@ -74,7 +77,7 @@ def count_words(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), HASHED_BYTES):
                 keys, _ = word_hashes([t or "" for t in part.to_pylist()])
                 counts += np.bincount((keys % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         bucket = np.flatnonzero(counts >= COUNTED)
@@ -104,7 +107,7 @@ def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = No
         level, wanted = shared.value
         for batch in batches:
             at = 0
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), HASHED_BYTES):
                 texts = [t or "" for t in part.to_pylist()]
                 key, line = word_hashes(texts)
                 # The commonness leads, so the order of the numbers is that of rarity.

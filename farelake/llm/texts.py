@@ -17,7 +17,7 @@ from farelake.sources.storage import shared_storage_dir
 SLICE_BYTES = 4 << 20
 
 # Distinct words in a worker's memo before it starts afresh.
-MEMO_WORDS = 1 << 19
+MEMO_WORDS = 1 << 18
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
