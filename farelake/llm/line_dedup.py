@@ -10,7 +10,7 @@ their words are. Of matching lines the later ones are removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,14 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.arange(1, 257, dtype=np.uint64) * _MIX ^ np.uint64(0xD6E8FEB86659FD93)
 _STEP = 0x5851F42D4C957F2D
 
-LINES = "doc long, doc_id long, line int, words_hash long, signature long, size long, words array<long>"
+# A line's signature: in each of 256 bits, whether an odd number of its words fall there.
+SIGNATURE = ["bits0", "bits1", "bits2", "bits3"]
+
+LINES = (
+    "doc long, doc_id long, line int, words_hash long, "
+    + "".join(f"{c} long, " for c in SIGNATURE)
+    + "size long, words array<long>"
+)
 CANDIDATES = "later long, earlier long, differ long, more boolean"
 
 
@@ -79,7 +86,7 @@ def count_words(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for part in text_slices(batch.column("text"), HASHED_BYTES):
                 keys, _ = word_hashes([t or "" for t in part.to_pylist()])
-                counts += np.bincount((keys % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+                np.add.at(counts, (keys % np.uint64(BUCKETS)).astype(np.int64), 1)
         bucket = np.flatnonzero(counts >= COUNTED)
         yield pa.RecordBatch.from_pydict({"bucket": bucket, "n": counts[bucket]})
 
@@ -120,7 +127,8 @@ def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = No
                 size = np.diff(start, append=len(line))
                 if len(start):
                     total = np.add.reduceat(key * _MIX ^ (key >> np.uint64(7)), start)
-                    signature = np.bitwise_xor.reduceat(np.uint64(1) << (key >> np.uint64(58)), start)
+                    bit, part = np.uint64(1) << (key >> np.uint64(58)), (key >> np.uint64(56)) & np.uint64(3)
+                    signature = [np.bitwise_xor.reduceat(np.where(part == k, bit, 0), start) for k in range(4)]
                     keep = size >= MIN_WORDS
                     if wanted is not None:
                         keep &= wanted[total % np.uint64(BUCKETS)]
@@ -134,9 +142,9 @@ def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = No
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc").take(origin), batch.column("doc_id").take(origin),
                          pa.array((number - first[row]).astype(np.int32)), pa.array(total[keep].view(np.int64)),
-                         pa.array(signature[keep].view(np.int64)), pa.array(size[keep]),
+                         *(pa.array(s[keep].view(np.int64)) for s in signature), pa.array(size[keep]),
                          pa.ListArray.from_arrays(offsets, word[inside].view(np.int64))],
-                        names=["doc", "doc_id", "line", "words_hash", "signature", "size", "words"],
+                        names=["doc", "doc_id", "line", "words_hash", *SIGNATURE, "size", "words"],
                     )
                 at += len(texts)
 
@@ -208,7 +216,9 @@ def candidates(sets: DataFrame, asks: Column, most: int | None, words: DataFrame
             yield _propose(pa.Table.from_batches(waiting), most)
 
     places = F.posexplode("words").alias("place", "word")
-    postings = sets.select("age", "signature", "size", asks.cast("long").alias("asks"), places)
+    # Of the signature only 64 bits travel with each word.
+    folded = reduce(Column.bitwiseXOR, map(F.col, SIGNATURE)).alias("signature")
+    postings = sets.select("age", folded, "size", asks.cast("long").alias("asks"), places)
     if words is not None:
         postings = postings.join(words, "word", "left_semi")
     # Size, place and question share a column: these rows are many.
@@ -224,9 +234,14 @@ def _small(df: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFrame:
     """The pairs (later, earlier) whose words are similar enough."""
-    ages = sets.select("age", "words_hash")
+    ages = sets.select("age", F.struct("words_hash", "size", *SIGNATURE).alias("of"))
+    met = pairs.join(ages.toDF("later", "l"), "later").join(ages.toDF("earlier", "e"), "earlier")
+    # The whole signature spares the words of most pairs that do not match.
+    differ = sum(F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"e.{c}"))) for c in SIGNATURE)
+    both = F.col("l.size") + F.col("e.size")
+    close = met.where(differ <= both - 2 * F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - F.lit(1e-9)))
     pairs = stored(
-        pairs.join(ages.toDF("later", "x"), "later").join(ages.toDF("earlier", "y"), "earlier"), "line-pairs"
+        close.select("later", "earlier", F.col("l.words_hash").alias("x"), F.col("e.words_hash").alias("y")), "line-pairs"
     )
     bucket = F.expr(f"cast(pmod(w, {BUCKETS}) as int)")
     needed = pairs.select(F.explode(F.array("x", "y")).alias("w")).select(bucket.alias("b")).distinct()
@@ -250,7 +265,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     every = stored(lines_of(docs, common), "lines")
     distinct = every.groupBy("words_hash").agg(
         F.min(F.struct("doc_id", "line", "doc")).alias("first"),
-        *(F.first(c).alias(c) for c in ("signature", "size", "words")),
+        *(F.first(c).alias(c) for c in (*SIGNATURE, "size", "words")),
     )
     sets = stored(distinct.orderBy("first").withColumn("age", F.monotonically_increasing_id()), "line-sets")
     # The most alike of the proposed lines is verified first, the others if it fails.
