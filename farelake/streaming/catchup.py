@@ -1,8 +1,9 @@
 """Idempotent batch jobs that bring derived tables up to date after a stream run.
 
-Each job takes the rows ingested after the mark it stored last time, finds
+Each job takes the rows of the stream runs after the last one it took, finds
 the dates they touch, rewrites its table for exactly those dates, and then
-stores the new mark. Deduplicated silver and the first-report table fold the
+stores the number of the latest run. Start a job when the stream has stopped.
+Deduplicated silver and the first-report table fold the
 new rows in with a maximum or minimum per key; window counts are recomputed
 from the append-only log. Either way a re-run after a crash, which sees the
 same rows again, changes nothing.
@@ -14,35 +15,36 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from farelake.functions import utc_date
 from farelake.operators.changes import dedup_by_key
 from farelake.operators.kpis import kpis_by
 from farelake.schema import TRIP_COLUMNS
-from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, stage
+from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, replace_staged, stage
 from farelake.sources import Lake, read_layer, read_layer_if_present, write_table
+from farelake.streaming.ingest import RUN
 
-_MARK_SCHEMA = StructType([StructField("mark", TimestampType())])
+_MARK_SCHEMA = StructType([StructField("run", LongType())])
 
 
-def _read_mark(spark: SparkSession, path: str) -> dt.datetime | None:
-    row = read_layer(spark, path, _MARK_SCHEMA).agg(F.max("mark")).first()
+def _read_mark(spark: SparkSession, path: str) -> int | None:
+    row = read_layer(spark, path, _MARK_SCHEMA).agg(F.max("run")).first()
     return row[0] if row else None
 
 
-def _after_mark(rows: DataFrame, mark: dt.datetime | None) -> DataFrame:
-    return rows if mark is None else rows.filter(F.col("ingested_at") > F.lit(mark))
+def _after_mark(rows: DataFrame, mark: int | None) -> DataFrame:
+    return rows if mark is None else rows.filter(F.col(RUN) > F.lit(mark))
 
 
-def _touched(new: DataFrame, date: Column, mark: dt.datetime | None) -> tuple[list[dt.date], dt.datetime | None]:
+def _touched(new: DataFrame, date: Column, mark: int | None) -> tuple[list[dt.date], int | None]:
     """Dates the new rows touch (bounded by the calendar) and the new mark."""
-    summary = new.groupBy(date.alias("d")).agg(F.max("ingested_at").alias("m")).collect()
+    summary = new.groupBy(date.alias("d")).agg(F.max(RUN).alias("m")).collect()
     dates = sorted(r.d for r in summary if r.d is not None)
     return dates, max((r.m for r in summary), default=mark)
 
 
-def _store_mark(spark: SparkSession, mark_path: str, mark: dt.datetime | None) -> None:
+def _store_mark(spark: SparkSession, mark_path: str, mark: int | None) -> None:
     if mark is not None:
         write_table(spark.createDataFrame([(mark,)], _MARK_SCHEMA), mark_path)
 
@@ -61,14 +63,14 @@ def merge_new_rows(spark: SparkSession, refined_dir: str, lake: Lake) -> list[dt
     new = _after_mark(spark.read.parquet(refined_dir), mark)
     dates, latest = _touched(new, F.col("trip_date"), mark)
     if dates:
-        new = new.filter(F.col("trip_date").isin(dates))
+        new = new.filter(F.col("trip_date").isin(dates)).drop(RUN)
         stored = read_layer_if_present(spark, lake.silver)
         if stored is None:
             rows = new
         else:
             current = stored.filter(F.col("trip_date").isin(dates))
             rows = current.unionByName(new.select(*current.columns))
-        replace_dates(spark, lake.silver, dedup_by_key(rows), dates, present=dates)
+        replace_staged(spark, lake.silver, dedup_by_key(rows), dates, lake)
         refresh_gold(spark, lake.silver, lake.gold, dates, lake)
     _store_mark(spark, mark_path, latest)
     return dates
@@ -149,7 +151,7 @@ def merge_first_reports(spark: SparkSession, bronze_dir: str, lake: Lake) -> lis
         {"content_hash": content_hash(), REPORT_PARTITION: utc_date("first_landed_at")}
     )
     staged = stage(spark, batch, lake)
-    latest = new.agg(F.max("ingested_at")).first()[0]
+    latest = new.agg(F.max(RUN)).first()[0]
     stored = read_layer_if_present(spark, report_path)
     if stored is None:
         write_table(staged, report_path, partition_by=[REPORT_PARTITION])

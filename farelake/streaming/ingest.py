@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from farelake.operators.refine import refine
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
+from farelake.sources import read_layer_if_present
+
+# Partition column of every stream's output: the number of the run that wrote a row.
+RUN = "ingest_run"
 
 
 def micro_batch_id(run_id: str) -> Column:
@@ -49,17 +54,23 @@ def landing_stream(
     )
 
 
+def next_run(spark: SparkSession, out_dir: str) -> int:
+    """One more than the highest run stored in `out_dir`, taken from its folder names."""
+    stored = read_layer_if_present(spark, out_dir)
+    files = [] if stored is None else stored.inputFiles()
+    return 1 + max((int(m[1]) for f in files if (m := re.search(rf"/{RUN}=(\d+)/", f))), default=0)
+
+
 def _run_to_end(df: DataFrame, out_dir: str, checkpoint_dir: str, partition_by: list[str]) -> None:
+    numbered = df.withColumn(RUN, F.lit(next_run(df.sparkSession, out_dir)))
     writer = (
-        df.writeStream.format("parquet")
+        numbered.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .trigger(availableNow=True)
     )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    query = writer.start()
+    query = writer.partitionBy(RUN, *partition_by).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
