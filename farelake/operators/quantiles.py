@@ -2,17 +2,16 @@
 
 Spark's built-in `percentile` keeps every distinct value of a group in one
 aggregation buffer, so a group holding a third of all rows would sit in one
-task. Here the rows are range-partitioned by (group, value), which splits a
-hot group over many tasks by value; each task numbers its sorted rows, a
-small table of per-task counts turns those numbers into ranks within the
-group, and only the rows at the ranks a percentile needs are fetched.
+task. Here equal values are counted first; the counts are range-partitioned by
+(group, value), which splits a hot group over many tasks by value, and running
+sums of the counts give the ranks that each value covers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_null_safe
@@ -38,60 +37,40 @@ def exact_percentiles(
     """
     names = list(names or [_pct_name(p) for p in fractions])
     groups = list(group_cols)
-    values = df.select(*groups, F.col(value_col).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull()
-    )
+    values = df.select(*groups, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     shared_storage_dir(df.sparkSession)
-    numbered = (
-        values.repartitionByRange(*groups, "_v")
-        .sortWithinPartitions(*groups, "_v")
-        .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    counts = (
+        values.groupBy(*groups, "_v")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .repartitionByRange(*groups, "_v")
+        .withColumn("_pid", F.spark_partition_id())
         .checkpoint()
     )
-    per_task = numbered.groupBy(*groups, "_pid").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
-    )
     in_group = Window.partitionBy(*groups)
     before = in_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_task = counts.groupBy(*groups, "_pid").agg(F.sum("_rows").alias("_held"))
     offsets = per_task.select(
         *groups,
         "_pid",
-        "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(in_group).alias("n"),
+        F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_held").over(in_group).alias("n"),
     )
-    wanted = offsets.select(*groups, "n").distinct()
-    targets = []
+    in_task = Window.partitionBy(*groups, "_pid").orderBy("_v")
+    running = counts.withColumn("_up_to", F.sum("_rows").over(in_task))
+    ranked = join_null_safe(running, offsets, [*groups, "_pid"]).withColumn("_end", F.col("_offset") + F.col("_up_to"))
+
+    def at(rank: Column) -> Column:
+        covers = (rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_rows"))
+        return F.max(F.when(covers, F.col("_v")))
+
+    picked = []
     for i, p in enumerate(fractions):
+        low = F.floor(F.lit(float(p)) * (F.col("n") - 1))
+        picked += [at(low).alias(f"_low{i}"), at(F.least(low + 1, F.col("n") - 1)).alias(f"_high{i}")]
+    found = ranked.groupBy(*groups, "n").agg(*picked)
+    results = []
+    for i, (p, name) in enumerate(zip(fractions, names)):
         h = F.lit(float(p)) * (F.col("n") - 1)
-        lo = F.floor(h).cast("bigint")
-        targets.append(
-            wanted.select(
-                *groups,
-                "n",
-                F.lit(i).alias("_q"),
-                lo.alias("_lo"),
-                (h - lo).alias("_frac"),
-                F.explode(F.array_distinct(F.array(lo, F.least(lo + 1, F.col("n") - 1)))).alias(
-                    "_rank"
-                ),
-            )
-        )
-    target = targets[0]
-    for t in targets[1:]:
-        target = target.unionByName(t)
-    ranked = join_null_safe(numbered, offsets.drop("n"), [*groups, "_pid"]).select(
-        *groups, "_v", (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("_rank")
-    )
-    picked = join_null_safe(ranked, target, [*groups, "_rank"])
-    per_q = picked.groupBy(*groups, "n", "_q", "_frac").agg(
-        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_x0"),
-        F.max("_v").alias("_x1"),
-        F.first("_lo").alias("_lo"),
-    )
-    per_q = per_q.withColumn(
-        "_value", F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))
-    )
-    return per_q.groupBy(*groups, "n").agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(nm) for i, nm in enumerate(names)]
-    )
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        results.append((low + (h - F.floor(h)) * (high - low)).alias(name))
+    return found.select(*groups, "n", *results)
