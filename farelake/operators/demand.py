@@ -31,26 +31,36 @@ def seasonal_forecast(
     silver: DataFrame,
     first_date: dt.date,
     last_date: dt.date,
-    weeks: int = 6,
+    half_life: float = 3.0,
 ) -> DataFrame:
     """Daily pickups per zone for first_date..last_date from the weeks before.
 
-    A zone's forecast for a date is its mean daily count over the `weeks`
-    weeks before first_date (a missing day counts 0) times the weekday's
-    factor: that weekday's share of all trips in those weeks, times 7. The
+    All earlier days count, each week `half_life` weeks further back half as
+    much. A zone's forecast for a date is its weighted mean daily count (a
+    missing day counts 0) times the weekday's factor: that weekday's mean over
+    all zones against the mean of all days. The
     weekday pattern is pooled over all zones, which steadies small zones.
     Every zone with a training row gets a row per forecast date, made by
     exploding the date range per zone.
     """
     counts = daily_zone_counts(silver)
     train = counts.filter(F.col("trip_date") < F.lit(first_date))
-    window_start = first_date - dt.timedelta(days=7 * weeks)
-    recent = train.filter(F.col("trip_date") >= F.lit(window_start)).withColumn(
-        "dow", F.dayofweek("trip_date")
+    weeks_back = F.floor((F.datediff(F.lit(first_date), "trip_date") - 1) / 7)
+    weight = F.pow(F.lit(0.5), weeks_back / half_life)
+    weighted = train.select("PULocationID", F.dayofweek("trip_date").alias("dow"), (F.col("trips") * weight).alias("trips"))
+    # One row for each day since the first trip, so days without trips count too.
+    first_trip = train.agg(F.min("trip_date").alias("first"))
+    days = first_trip.select(
+        F.explode(F.sequence("first", F.date_sub(F.lit(first_date), 1))).alias("trip_date")
+    ).select(F.dayofweek("trip_date").alias("dow"), weight.alias("weight"))
+    all_days = days.agg(F.sum("weight")).scalar()
+    zone_mean = weighted.groupBy("PULocationID").agg((F.sum("trips") / all_days).alias("zone_mean"))
+    day_mean = weighted.agg(F.sum("trips")).scalar() / all_days
+    weekday = (
+        weighted.groupBy("dow").agg(F.sum("trips").alias("trips"))
+        .join(days.groupBy("dow").agg(F.sum("weight").alias("weight")), "dow")
+        .select("dow", (F.col("trips") / F.col("weight") / day_mean).alias("factor"))
     )
-    zone_mean = recent.groupBy("PULocationID").agg((F.sum("trips") / F.lit(7.0 * weeks)).alias("zone_mean"))
-    all_trips = recent.agg(F.sum("trips")).scalar()
-    weekday = recent.groupBy("dow").agg((F.sum("trips") * 7.0 / all_trips).alias("factor"))
     zones = train.select("PULocationID").distinct()
     dates = zones.select(
         "PULocationID",
