@@ -168,6 +168,7 @@ def _type_family(type_name: str) -> str:
 
 
 _CASTABLE = {
+    "time": set(),  # numbers and dates do not tell when a trip began
     "string": {"timestamp", "timestamp_ntz", "date", "int", "bigint", "double"},
     "int": {"bigint", "smallint", "tinyint", "string", "double", "decimal"},
     "double": {"float", "int", "bigint", "string", "decimal"},
@@ -185,7 +186,7 @@ def conformance_rows(schema: StructType) -> list[tuple[str, str, str | None, str
             status = "missing"
         elif _type_family(found_type) in accepted:
             status = "ok"
-        elif _type_family(found_type) in _CASTABLE.get(accepted[0], set()):
+        elif _type_family(found_type) in _CASTABLE["time" if "timestamp" in accepted else accepted[0]]:
             status = "cast"
         else:
             status = "unusable"
@@ -201,7 +202,8 @@ def conform_types(df: DataFrame) -> DataFrame:
     accepted type (try_cast, so a value that does not convert becomes null).
 
     Columns are matched ignoring case and renamed to the expected name; extra
-    columns pass through unchanged. Raises naming any missing column.
+    columns pass through unchanged. Raises naming any column
+    that is missing or of a type that does not convert.
     """
     require_trip_columns(df.schema)
     by_lower = {f.name.lower(): f.name for f in df.schema.fields}
@@ -211,13 +213,17 @@ def conform_types(df: DataFrame) -> DataFrame:
         actual = by_lower[name.lower()]
         if actual != name:
             out = out.withColumnRenamed(actual, name)
-        if status[name] in ("cast", "unusable"):
+        if status[name] == "cast":
             out = out.withColumn(name, F.col(name).try_cast(_TARGET_TYPES.get(accepted[0], accepted[0])))
     return out
 
 
 def require_trip_columns(schema: StructType) -> None:
-    """Raise naming every required trip column the schema lacks."""
-    missing = [name for name, _, _, status in conformance_rows(schema) if status == "missing"]
+    """Raise naming every required trip column that the schema lacks or has with an unusable type."""
+    rows = conformance_rows(schema)
+    missing = [name for name, _, _, status in rows if status == "missing"]
     if missing:
         raise ValueError(f"trip input lacks required column(s): {', '.join(missing)}")
+    unusable = [f"{name} ({found})" for name, _, found, status in rows if status == "unusable"]
+    if unusable:
+        raise ValueError(f"trip input has column(s) of unusable type: {', '.join(unusable)}")

@@ -162,5 +162,6 @@ def backfill_range(
         raise ValueError(f"backfill source has rows outside {lo}..{hi}; silver left unchanged")
     dates = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     target_cols = [c for c in spark.read.parquet(silver_path).columns if c != "trip_date"]
-    replace_dates(spark, silver_path, staged.select(*target_cols, "trip_date"), dates, present=source_dates)
+    rows = clustered_by_pickup(staged.select(*target_cols, "trip_date"))
+    replace_dates(spark, silver_path, rows, dates, present=source_dates)
     return dates

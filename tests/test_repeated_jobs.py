@@ -3,17 +3,22 @@
 All trip rows are made up for the test.
 """
 
+import datetime as dt
 import glob
 import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from farelake.operators.models import predicted_fares
+from farelake.operators.refine import refine
 from farelake.plans.incremental import soft_delete_keys
 from farelake.plans.layers import run_raw_to_gold
 from farelake.sources import Lake
-from farelake.streaming.ingest import ingest_landing_to_bronze
+from farelake.streaming.catchup import merge_new_rows
+from farelake.streaming.ingest import RUN, ingest_landing_to_bronze
 from tests.test_streaming_ingest import FILE1, FILE2, SCHEMA
 
 
@@ -50,3 +55,33 @@ def test_input_without_a_valid_trip_gives_empty_gold(spark):
     landing = tempfile.mkdtemp()
     spark.createDataFrame([FILE1[3]], SCHEMA).write.mode("append").parquet(landing)
     assert run_raw_to_gold(spark, landing, Lake.new(spark)).count() == 0
+
+
+def test_merge_takes_later_runs_whatever_their_clock_says(spark):
+    lake = Lake.new(spark)
+    log = lake.path("log")
+    for run, rows in ((1, FILE1), (2, FILE2)):
+        refined = refine(spark.createDataFrame(rows, SCHEMA)).withColumn("ingested_at", F.lit(dt.datetime(2025, 3, 3 - run)))
+        refined.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy(RUN, "trip_date").parquet(log)
+        assert merge_new_rows(spark, log, lake)
+    assert merge_new_rows(spark, log, lake) == []
+    assert spark.read.parquet(lake.silver).count() == 3
+
+
+@pytest.mark.parametrize("kind", ["bigint", "date"])
+def test_pickup_of_an_unusable_type_is_named(spark, kind):
+    trips = spark.createDataFrame(FILE1, SCHEMA).withColumn("pickup_datetime", F.lit(None).cast(kind))
+    with pytest.raises(ValueError, match="pickup_datetime"):
+        refine(trips)
+
+
+def test_trips_without_a_numeric_distance_are_scored(spark):
+    trips = spark.range(40).select(
+        F.col("id").cast("string").alias("trip_key"),
+        F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") % 20).cast("int")).alias("trip_date"),
+        F.timestamp_seconds(1735689600 + F.col("id") * 50000).alias("pickup_ts"),
+        F.when(F.col("id") == 39, float("nan")).otherwise(F.col("id") + 1.0).alias("trip_miles"),
+        (F.col("id") * 60).alias("duration_s"), F.lit(1).alias("PULocationID"), F.lit(2).alias("DOLocationID"),
+        (F.col("id") * 2.0).alias("base_passenger_fare"),
+    )
+    assert predicted_fares(trips, dt.date(2025, 1, 16)).count() == 10
