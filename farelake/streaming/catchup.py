@@ -177,6 +177,7 @@ def merge_first_reports(spark: SparkSession, bronze_dir: str, lake: Lake) -> lis
         in_dates = stored.filter(F.col(REPORT_PARTITION).isin(dates))
         kept = in_dates.join(changes.select("content_hash"), "content_hash", "left_anti").select(*stored.columns)
         rows = kept.unionByName(changes.select(*stored.columns))
-        replace_dates(spark, report_path, rows, dates, partition_col=REPORT_PARTITION)
+        # Staged first, as the rows come from the dates they replace.
+        replace_dates(spark, report_path, stage(spark, rows, lake), dates, partition_col=REPORT_PARTITION)
     _store_mark(spark, mark_path, latest)
     return dates
