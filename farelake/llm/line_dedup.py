@@ -10,7 +10,7 @@ their words are. Of matching lines the later ones are removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +53,8 @@ LINES = (
 CANDIDATES = "later long, earlier long, differ long, more boolean"
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_STEP, -1, 1 << 64)
-    return tuple(np.cumprod(np.full(size, p, np.uint64)) for p in (_STEP, inverse))
+def _powers(step: int, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, step, np.uint64))
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +64,12 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     running sums over the bytes, so no word is handled on its own.
     """
     data = np.frombuffer(("\n".join(texts) + "\n").encode().lower(), np.uint8)
-    power, inverse = (p[: len(data)] for p in _powers(1 << max(21, len(data).bit_length())))
     blank = _BLANK[data]
     edge = np.flatnonzero(np.diff(blank, prepend=True))
     start, end = edge[::2], edge[1::2]
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * power, out=total[1:])
-    key = (total[end] - total[start]) * inverse[start]
+    np.cumsum(_LETTER[data] * _powers(_STEP, len(data)), out=total[1:])
+    key = (total[end] - total[start]) * _powers(pow(_STEP, -1, 1 << 64), len(data))[start]
     key = (key ^ (key >> np.uint64(32))) * _MIX
     line = np.cumsum(data == 10, dtype=np.int32)[start]
     return key ^ (key >> np.uint64(29)), line

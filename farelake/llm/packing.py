@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.llm.texts import WordMemo, stored, text_slices
+from farelake.llm.texts import WordMemo, sliced, stored, text_slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
@@ -109,7 +109,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_TEXT) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, place = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in sliced(batches, "text"):
             ids = [x + end for x in encode_between_blanks(batch.column("text"), tokenizer_json)]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             starts = place + np.cumsum(sizes) - sizes
@@ -138,7 +138,7 @@ def pack(tokens: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     begins = np.cumsum(sizes) - sizes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, "ids"):
             task, within, n = (batch.column(c).to_numpy() for c in ("task", "task_start", "doc_tokens"))
             first = begins[np.searchsorted(task_ids, task)] + within
             windows = (first + n - 1) // length - first // length + 1

@@ -14,19 +14,32 @@ from pyspark.sql import types as T
 from farelake.sources.storage import shared_storage_dir
 
 # Text worked on at once in a Python worker, so that its word lists stay small.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # Distinct words in a worker's memo before it starts afresh.
 MEMO_WORDS = 1 << 18
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Runs of rows of about `max_bytes` of text; a longer text is a run of its own."""
+def _runs(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows of about `max_bytes`; a longer text is a run of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     run = np.cumsum(sizes, dtype=np.int64) // max_bytes
     bounds = np.flatnonzero(np.diff(run, prepend=-1))
     for start, stop in zip(bounds, [*bounds[1:], len(texts)]):
-        yield texts.slice(int(start), int(stop - start))
+        yield int(start), int(stop - start)
+
+
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """`texts` in runs of rows of about `max_bytes`."""
+    for start, length in _runs(texts, max_bytes):
+        yield texts.slice(start, length)
+
+
+def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """All rows of `batches`, in batches of about `SLICE_BYTES` of `column`."""
+    for batch in batches:
+        for start, length in _runs(batch.column(column), SLICE_BYTES):
+            yield batch.slice(start, length)
 
 
 class WordMemo(dict):
