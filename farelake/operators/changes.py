@@ -75,7 +75,11 @@ def keyed_changes(corrections: DataFrame, settings: TripSettings = DEFAULT_SETTI
 
 def upsert_source(changes: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> DataFrame:
     """U and I changes reduced to one per key: highest change_seq, then latest
-    changed_at, longest duration and highest revenue. Null keys raise."""
+    changed_at, longest duration and highest revenue. Null keys raise.
+
+    `landed_at` is the time of the change, so a report that landed before it
+    does not replace the change when it is merged again.
+    """
     ups = changes.filter(F.col("op").isin("U", "I")).withColumn(
         "trip_key", F.coalesce(F.col("trip_key"), F.raise_error(F.lit("change with a null trip key")))
     )
@@ -84,7 +88,7 @@ def upsert_source(changes: DataFrame, settings: TripSettings = DEFAULT_SETTINGS)
         ["trip_key"],
         ["change_seq", "changed_at", "duration_s", revenue(settings.money_columns)],
     )
-    return trip_state(chosen)
+    return chosen.select(*STATE_COLUMNS, F.col("changed_at").alias("landed_at"))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("trip_key",)) -> DataFrame:

@@ -12,9 +12,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.operators.changes import upsert_source
 from farelake.operators.models import predicted_fares
 from farelake.operators.refine import refine
-from farelake.plans.incremental import soft_delete_keys
+from farelake.plans.incremental import merge_on_key, soft_delete_keys
 from farelake.plans.layers import run_raw_to_gold
 from farelake.sources import Lake
 from farelake.streaming.catchup import merge_new_rows
@@ -68,6 +69,25 @@ def test_merge_takes_later_runs_whatever_their_clock_says(spark):
     assert spark.read.parquet(lake.silver).count() == 3
 
 
+def test_a_report_sent_again_does_not_revert_a_correction(spark):
+    lake = Lake.new(spark)
+    log = lake.path("log")
+
+    def land(run):
+        refined = refine(spark.createDataFrame(FILE1, SCHEMA)).withColumn(RUN, F.lit(run))
+        refined.write.mode("append").partitionBy(RUN, "trip_date").parquet(log)
+        merge_new_rows(spark, log, lake)
+
+    land(1)
+    corrected = spark.read.parquet(lake.silver).withColumns(
+        {"base_passenger_fare": F.lit(99.0), "op": F.lit("U"), "change_seq": F.lit(1),
+         "changed_at": F.lit("2025-04-02 00:00:00").cast("timestamp")}
+    )
+    merge_on_key(spark, lake.silver, upsert_source(corrected), lake)
+    land(2)
+    assert {r.base_passenger_fare for r in spark.read.parquet(lake.silver).collect()} == {99.0}
+
+
 @pytest.mark.parametrize("kind", ["bigint", "date"])
 def test_pickup_of_an_unusable_type_is_named(spark, kind):
     trips = spark.createDataFrame(FILE1, SCHEMA).withColumn("pickup_datetime", F.lit(None).cast(kind))
