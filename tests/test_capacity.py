@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -75,3 +75,21 @@ def test_drift_equals_the_distributions_compared_directly(spark, sf0001):
             assert r.distribution_gap == pytest.approx(gap)
         else:
             assert r.distribution_gap is None
+
+
+def test_released_trips_do_not_stand_alone(spark, trips, sf0001):
+    rows = capacity.public_trip_release(spark, sf0001).collect()
+    groups = Counter(tuple(r)[:7] for r in rows)
+    assert min(groups.values()) >= 5
+    zones = {r.zone_id: r.borough for r in inputs.zones(spark, sf0001).collect()}
+    left = [
+        (r.trip_date, r.pickup_ts.replace(minute=0, second=0, microsecond=0), r.PULocationID, r.DOLocationID,
+         zones.get(r.PULocationID), zones.get(r.DOLocationID))
+        for r in trips.collect()
+    ]
+    want = Counter()
+    for level, agree in enumerate([(1, 2, 3), (1, 4, 5), (0, 4, 5), (0,)], 1):
+        sizes = Counter(tuple(x[i] for i in agree) for x in left)
+        kept = [x for x in left if sizes[tuple(x[i] for i in agree)] < 5]
+        want[level], left = len(left) - len(kept), kept
+    assert Counter(r.level for r in rows) == +want
