@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.changes import affected_dates, soft_delete, upsert
 from farelake.operators.kpis import daily_kpis
+from farelake.operators.statements import DELETED
 from farelake.plans.layers import GOLD_SCHEMA, clustered_by_pickup
 from farelake.sources import Lake, clear_partitions, replace_partitions, write_table
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
@@ -37,8 +38,9 @@ def replace_dates(
     """Make the given dates of a stored, date-partitioned table hold exactly
     `new_rows`.
 
-    `new_rows` may read the table it replaces: Spark's dynamic partition
-    overwrite stages the new files and swaps the date folders in at commit.
+    Rows that come from the table itself must be staged first (see
+    `replace_staged`): a run that fails while the folders are swapped leaves
+    some dates replaced and others not.
     `present` lists the dates `new_rows` has rows for, when the caller knows;
     the other dates in `dates` are cleared.
     """
@@ -91,15 +93,23 @@ def merge_on_key(
     else:
         dates = dates_in(affected_dates(target, staged, key))
     in_dates = target.filter(F.col("trip_date").isin(dates))
-    merged = upsert(in_dates, _shaped_like(staged, target), [key])
+    merged = upsert(in_dates, shaped_like(staged, in_dates, key), [key])
     replace_staged(spark, table_path, merged, dates, lake)
     return dates
 
 
-def _shaped_like(df: DataFrame, target: DataFrame) -> DataFrame:
-    """`df` with the target's columns in its order; columns it lacks (such as
-    landing and audit columns for rows from a change feed) are typed nulls."""
+def shaped_like(df: DataFrame, target: DataFrame, key: str = "trip_key") -> DataFrame:
+    """`df` with the target's columns in its order.
+
+    Columns it lacks (such as landing and audit columns for rows from a change
+    feed) are typed nulls. A missing delete flag is that of the target's row
+    with the same key, and false for a new trip: a revised trip stays deleted.
+    """
     have = set(df.columns)
+    if DELETED in target.columns and DELETED not in have:
+        flagged = target.filter(DELETED).select(key, F.lit(True).alias(DELETED)).distinct()
+        df = df.join(flagged, key, "left").withColumn(DELETED, F.coalesce(DELETED, F.lit(False)))
+        have.add(DELETED)
     return df.select(
         *[
             F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
@@ -128,16 +138,16 @@ def refresh_gold(
     dates: list[dt.date],
     lake: Lake,
     *,
-    live_only: bool = False,
     settings: TripSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Recompute gold rows of `dates` from stored silver; a date left without
-    silver rows loses its gold row. Other gold rows are untouched."""
+    silver rows loses its gold row. Trips flagged as deleted do not count.
+    Other gold rows are untouched."""
     if not dates:
         return
     silver = spark.read.parquet(silver_path).filter(F.col("trip_date").isin(dates))
-    if live_only:
-        silver = silver.filter(~F.col("_is_deleted"))
+    if DELETED in silver.columns:
+        silver = silver.filter(~F.col(DELETED))
     fresh = stage(spark, daily_kpis(silver, settings).select(*GOLD_SCHEMA.fieldNames()), lake)
     replace_dates(spark, gold_path, fresh, dates)
 
@@ -152,8 +162,8 @@ def backfill_range(
 ) -> list[dt.date]:
     """Replace trip dates lo..hi of stored silver with `source`.
 
-    Every source row must have a trip_date in the range (a null date is
-    outside); otherwise nothing is written and ValueError is raised. Dates in
+    Trips that silver has flagged as deleted stay flagged. Every source row must
+    have a trip_date in the range (a null date is outside); otherwise nothing is written and ValueError is raised. Dates in
     the range without source rows end up empty. Returns the range's dates.
     """
     staged = stage(spark, source, lake)
@@ -161,7 +171,9 @@ def backfill_range(
     if any(d is None or d < lo or d > hi for d in source_dates):
         raise ValueError(f"backfill source has rows outside {lo}..{hi}; silver left unchanged")
     dates = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    target_cols = [c for c in spark.read.parquet(silver_path).columns if c != "trip_date"]
-    rows = clustered_by_pickup(staged.select(*target_cols, "trip_date"))
-    replace_dates(spark, silver_path, rows, dates, present=source_dates)
+    in_range = spark.read.parquet(silver_path).filter(F.col("trip_date").between(F.lit(lo), F.lit(hi)))
+    rows = shaped_like(staged, in_range)
+    if DELETED in rows.columns:  # the flags come from the dates that are replaced
+        rows = stage(spark, rows, lake)
+    replace_dates(spark, silver_path, clustered_by_pickup(rows), dates, present=source_dates)
     return dates

@@ -21,7 +21,7 @@ from farelake.functions import utc_date
 from farelake.operators.changes import dedup_by_key
 from farelake.operators.kpis import kpis_by
 from farelake.schema import TRIP_COLUMNS
-from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, replace_staged, stage
+from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, replace_staged, shaped_like, stage
 from farelake.sources import Lake, read_layer, read_layer_if_present, write_table
 from farelake.streaming.ingest import RUN
 
@@ -69,7 +69,7 @@ def merge_new_rows(spark: SparkSession, refined_dir: str, lake: Lake) -> list[dt
             rows = new
         else:
             current = stored.filter(F.col("trip_date").isin(dates))
-            rows = current.unionByName(new.select(*current.columns))
+            rows = current.unionByName(shaped_like(new, current))
         replace_staged(spark, lake.silver, dedup_by_key(rows), dates, lake)
         refresh_gold(spark, lake.silver, lake.gold, dates, lake)
     _store_mark(spark, mark_path, latest)
