@@ -106,7 +106,8 @@ def classify(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> Da
     return _with_key(with_trip_times(bronze, settings)).withColumn(REJECT_REASON, reject_reason(settings))
 
 
-def _silver_order(df: DataFrame) -> list[str]:
+def silver_order(df: DataFrame) -> list[str]:
+    """The stored columns of refined rows: those that came from raw, then the derived ones."""
     derived = set(DERIVED_COLUMNS) | {_LOCAL_PICKUP, REJECT_REASON}
     return [c for c in df.columns if c not in derived] + list(DERIVED_COLUMNS)
 
@@ -120,13 +121,13 @@ def refine(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> Data
     """
     timed = with_trip_times(bronze, settings)
     valid = _with_key(timed.filter(is_valid(settings)))
-    return valid.select(*_silver_order(valid))
+    return valid.select(*silver_order(valid))
 
 
 def rejects(bronze: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Bronze rows that fail a silver rule, with reject_reason and reject_date."""
     classified = classify(bronze, settings)
-    cols = _silver_order(classified)
+    cols = silver_order(classified)
     return classified.filter(F.col(REJECT_REASON).isNotNull()).select(
         *cols,
         F.col(REJECT_REASON),

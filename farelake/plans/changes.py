@@ -11,9 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions import utc_date
 from farelake.operators import changes as ch
-from farelake.operators.ingest import with_audit_columns
 from farelake.operators.kpis import daily_kpis, with_revenue
 from farelake.operators.refine import refine
 from farelake.plans import inputs
@@ -286,64 +284,6 @@ def trips_with_zone_as_of_pickup(spark: SparkSession, tables_dir: str) -> DataFr
     return ch.zone_as_of(_refined(spark, tables_dir), history)
 
 
-def bronze_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each UTC landing day to bronze as its own batch, in date order.
-
-    A day already in bronze is skipped, so re-running a day adds nothing.
-    The list of landing days is bounded by the calendar.
-    """
-    lake = Lake.new(spark)
-    path = inputs.trips_path(tables_dir)
-    raw = spark.read.parquet(path)
-    days = sorted(
-        r[0] for r in raw.select(utc_date("landed_at").alias("d")).distinct().collect() if r[0] is not None
-    )
-    append_landing_days(spark, path, lake.bronze, days)
-    append_landing_days(spark, path, lake.bronze, days[-1:])
-    return spark.read.parquet(lake.bronze)
-
-
-def _day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    return start, start + dt.timedelta(days=1)
-
-
-def _landed_in(day: dt.date):
-    start, end = _day_bounds(day)
-    return (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end))
-
-
-def _appended_days(spark: SparkSession, bronze_path: str) -> set[dt.date]:
-    bronze = read_layer_if_present(spark, bronze_path)
-    if bronze is None:
-        return set()
-    return {r[0] for r in bronze.select(utc_date("landed_at")).distinct().collect()}
-
-
-def _append_day(spark: SparkSession, landing_path: str, bronze_path: str, day: dt.date) -> int:
-    raw = spark.read.parquet(landing_path).filter(_landed_in(day))
-    rows = write_table(with_audit_columns(raw), bronze_path, mode="append", count_rows=True)
-    return int(rows or 0)
-
-
-def append_landing_day(spark: SparkSession, landing_path: str, bronze_path: str, day: dt.date) -> int:
-    """Append the rows that landed on `day` (UTC) to bronze, unless already there.
-
-    The landed_at bounds reach the Parquet scans as pushed filters. Returns
-    the rows appended.
-    """
-    bronze = read_layer_if_present(spark, bronze_path)
-    done = bronze is not None and bronze.filter(_landed_in(day)).limit(1).count() > 0
-    return 0 if done else _append_day(spark, landing_path, bronze_path, day)
-
-
-def append_landing_days(spark: SparkSession, landing_path: str, bronze_path: str, days: list[dt.date]) -> int:
-    """Append several landing days in order, each as its own batch, skipping
-    days bronze already holds (looked up once). Returns the rows appended."""
-    done = _appended_days(spark, bronze_path)
-    return sum(_append_day(spark, landing_path, bronze_path, d) for d in sorted(days) if d not in done)
-
-
 def _soft_deleted_lake(spark: SparkSession, tables_dir: str) -> Lake:
     lake = Lake.new(spark)
     target = ch.dedup_by_key(_silver(spark, tables_dir)).withColumn("_is_deleted", F.lit(False))

@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.changes import affected_dates, soft_delete, upsert
+from farelake.operators.changes import affected_dates, dedup_by_key, soft_delete, upsert
 from farelake.operators.kpis import daily_kpis
 from farelake.operators.statements import DELETED
 from farelake.plans.layers import GOLD_SCHEMA, clustered_by_pickup
-from farelake.sources import Lake, clear_partitions, replace_partitions, write_table
+from farelake.sources import Lake, clear_partitions, read_layer_if_present, replace_partitions, write_table
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
 
@@ -118,14 +118,44 @@ def shaped_like(df: DataFrame, target: DataFrame, key: str = "trip_key") -> Data
     )
 
 
+def merge_latest(
+    spark: SparkSession,
+    lake: Lake,
+    new: DataFrame,
+    dates: list[dt.date],
+    settings: TripSettings = DEFAULT_SETTINGS,
+) -> None:
+    """Fold refined rows of `dates` into silver, one row for each trip key, and refresh gold.
+
+    The latest report of a trip is a maximum over its rows (see `dedup_by_key`),
+    so merging the same rows again changes nothing.
+    """
+    if not dates:
+        return
+    new = new.filter(F.col("trip_date").isin(dates))
+    stored = read_layer_if_present(spark, lake.silver)
+    if stored is None:
+        rows = new
+    else:
+        current = stored.filter(F.col("trip_date").isin(dates))
+        rows = current.unionByName(shaped_like(new, current))
+    replace_staged(spark, lake.silver, dedup_by_key(rows, settings), dates, lake)
+    refresh_gold(spark, lake.silver, lake.gold, dates, lake, settings=settings)
+
+
 def soft_delete_keys(
     spark: SparkSession, table_path: str, deletes: DataFrame, lake: Lake
 ) -> list[dt.date]:
-    """Set _is_deleted on stored rows whose key is in `deletes`; rewrite only
-    the dates holding such rows. Returns those dates."""
+    """Set _is_deleted on stored rows whose key is in `deletes`.
+
+    Only the dates holding such rows are rewritten, except the first time, when
+    the column is added to every date: all files must have it to be read as one
+    table. Returns the rewritten dates.
+    """
     target = spark.read.parquet(table_path)
     keys = stage(spark, deletes.select("trip_key").distinct(), lake)
-    dates = dates_in(target.join(keys, "trip_key", "left_semi"))
+    new_column = DELETED not in target.columns
+    dates = dates_in(target if new_column else target.join(keys, "trip_key", "left_semi"))
     in_dates = target.filter(F.col("trip_date").isin(dates))
     replace_staged(spark, table_path, soft_delete(in_dates, keys), dates, lake)
     return dates

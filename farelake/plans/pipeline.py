@@ -18,7 +18,6 @@ from farelake.functions import hash_bucket
 from farelake.operators.kpis import daily_kpis, with_revenue
 from farelake.operators.refine import (
     REJECT_REASON,
-    classify,
     conformance_rows,
     malformed_times,
     min_distance,
@@ -26,6 +25,7 @@ from farelake.operators.refine import (
     reject_counts,
 )
 from farelake.plans import inputs
+from farelake.plans.incremental import dates_in, replace_dates, stage
 from farelake.plans.layers import (
     range_clustered,
     compute_gold,
@@ -35,7 +35,7 @@ from farelake.plans.layers import (
     refine_silver,
     run_raw_to_gold,
 )
-from farelake.sources import Lake, read_layer, replace_partitions, write_table
+from farelake.sources import Lake, read_layer, write_table
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
 
@@ -83,15 +83,43 @@ def layer_preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
     return spark.read.parquet(lake.bronze).limit(n)
 
 
-def rewrite_clustered(spark: SparkSession, silver_path: str) -> None:
-    """Compact stored silver and sort each date's files by pickup_ts, in place.
+# Parquet keeps the smallest and greatest value of pages of at most so many rows.
+PAGE_ROWS = 20_000
 
-    Rows are unchanged. Every date is replaced through Spark's dynamic
-    partition overwrite, which stages the new files and swaps them in at
-    commit, so a failed run leaves the old files.
+
+def pickup_overlap(silver: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """Per trip date of stored silver, in how many pages a pickup time falls on average.
+
+    It is 1 at most when the pages cover disjoint times, so that a filter on the
+    pickup time reads few of them, and their number when each covers the whole day.
     """
-    silver = spark.read.parquet(silver_path)
-    replace_partitions(range_clustered(silver), silver_path, "trip_date")
+    page = F.floor(F.col("_metadata.row_index") / page_rows)
+    low, high = F.unix_micros(F.min("pickup_ts")), F.unix_micros(F.max("pickup_ts"))
+    pages = silver.groupBy("trip_date", F.col("_metadata.file_path").alias("file"), page.alias("page")).agg(
+        low.alias("low"), high.alias("high")
+    )
+    span = F.greatest(F.max("high") - F.min("low"), F.lit(1))
+    return pages.groupBy("trip_date").agg((F.sum(F.col("high") - F.col("low")) / span).alias("overlap"))
+
+
+def rewrite_clustered(
+    spark: SparkSession, lake: Lake, max_overlap: float = 1.5, page_rows: int = PAGE_ROWS
+) -> list[dt.date]:
+    """Compact and sort by pickup time the dates of stored silver that need it.
+
+    Only dates whose pages overlap by more than `max_overlap` are rewritten (see
+    `pickup_overlap`), so a second run finds nothing to do; 0 rewrites every date.
+    Rows are unchanged and staged before their date is replaced. Returns the dates.
+    """
+    silver = spark.read.parquet(lake.silver)
+    if max_overlap > 0:
+        dates = dates_in(pickup_overlap(silver, page_rows).where(F.col("overlap") > max_overlap))
+    else:
+        dates = dates_in(silver)
+    if dates:
+        rows = stage(spark, silver.filter(F.col("trip_date").isin(dates)), lake)
+        replace_dates(spark, lake.silver, range_clustered(rows), dates, present=dates)
+    return dates
 
 
 def silver_clustered_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +128,7 @@ def silver_clustered_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_bronze(spark, inputs.trips_path(tables_dir), lake.bronze)
     unsorted = refine(spark.read.parquet(lake.bronze))
     write_table(unsorted, lake.silver, partition_by=["trip_date"])
-    rewrite_clustered(spark, lake.silver)
+    rewrite_clustered(spark, lake, max_overlap=0)
     return read_silver(spark, lake.silver)
 
 
@@ -133,36 +161,38 @@ def reject_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reject_counts(spark.read.parquet(lake.quarantine))
 
 
-def provenance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landing file: rows ingested, rows valid, rows rejected, trip-date span.
+def provenance(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per landing file: rows in stored bronze, rows of it in stored silver, and their trip dates.
 
-    One pass over the classified landing rows (bronze holds exactly these rows;
-    the audit columns are not needed); a row is valid when it has no reject
-    reason.
+    A null landing file is a group of its own. Rows are counted before the join,
+    so only one row for each file takes part in it.
     """
-    classified = classify(inputs.raw_trips(spark, tables_dir))
-    valid = F.col(REJECT_REASON).isNull()
-    return (
-        classified.groupBy("landing_file")
-        .agg(
-            F.min("landed_at").alias("landed_at"),
-            F.count(F.lit(1)).alias("rows_ingested"),
-            F.count_if(valid).alias("rows_valid"),
-            F.min(F.when(valid, F.col("trip_date"))).alias("first_trip_date"),
-            F.max(F.when(valid, F.col("trip_date"))).alias("last_trip_date"),
-        )
-        .select(
-            "landing_file",
-            "landed_at",
-            "rows_ingested",
-            "rows_valid",
-            (F.col("rows_ingested") - F.col("rows_valid")).alias("rows_rejected"),
-            "first_trip_date",
-            "last_trip_date",
-        )
+    ingested = bronze.groupBy("landing_file").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows_ingested")
+    )
+    refined = silver.groupBy(F.col("landing_file").alias("_file")).agg(
+        F.count(F.lit(1)).alias("rows_valid"),
+        F.min("trip_date").alias("first_trip_date"),
+        F.max("trip_date").alias("last_trip_date"),
+    )
+    valid = F.coalesce("rows_valid", F.lit(0))
+    return ingested.join(refined, F.col("landing_file").eqNullSafe(F.col("_file")), "left").select(
+        "landing_file",
+        "landed_at",
+        "rows_ingested",
+        valid.alias("rows_valid"),
+        (F.col("rows_ingested") - valid).alias("rows_rejected"),
+        "first_trip_date",
+        "last_trip_date",
     )
 
 
+def provenance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store bronze and silver, then trace each landing file through both."""
+    lake = _stored_silver(spark, tables_dir, DEFAULT_SETTINGS)
+    return provenance(spark.read.parquet(lake.bronze), read_silver(spark, lake.silver))
+
+
 def qa_sample(silver: DataFrame, fraction: float = 0.01) -> DataFrame:
     """Silver rows whose trip_key hash bucket lies below `fraction`."""
     return silver.filter(hash_bucket(F.col("trip_key")) < F.lit(fraction))
@@ -408,5 +438,5 @@ def silver_file_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.new(spark)
     ingest_bronze(spark, inputs.trips_path(tables_dir), lake.bronze)
     refine_silver(spark, lake.bronze, lake.silver)
-    rewrite_clustered(spark, lake.silver)
+    rewrite_clustered(spark, lake, max_overlap=0)
     return file_layout(spark.read.parquet(lake.silver))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampType
+
 # The 14 columns that describe one reported trip, as delivered.
 TRIP_COLUMNS: tuple[str, ...] = (
     "hvfhs_license_num",
@@ -20,8 +22,19 @@ TRIP_COLUMNS: tuple[str, ...] = (
     "shared_request_flag",
 )
 
+# Types of the raw columns; those not named are doubles.
+_TYPES = {
+    StringType(): ("hvfhs_license_num", "dispatching_base_num", "pickup_datetime", "dropoff_datetime",
+                   "shared_request_flag", "landing_file"),
+    IntegerType(): ("PULocationID", "DOLocationID"),
+    TimestampType(): ("landed_at",),
+}
+
 LANDING_COLUMNS: tuple[str, ...] = ("landing_file", "landed_at")
 RAW_COLUMNS: tuple[str, ...] = TRIP_COLUMNS + LANDING_COLUMNS
+RAW_TYPES: dict[str, DataType] = {
+    name: next((kind for kind, names in _TYPES.items() if name in names), DoubleType()) for name in RAW_COLUMNS
+}
 AUDIT_COLUMNS: tuple[str, ...] = ("ingested_at", "source_file", "batch_id")
 BRONZE_COLUMNS: tuple[str, ...] = RAW_COLUMNS + AUDIT_COLUMNS
 DERIVED_COLUMNS: tuple[str, ...] = ("pickup_ts", "dropoff_ts", "trip_date", "duration_s", "trip_key")

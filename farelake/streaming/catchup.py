@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from farelake.functions import utc_date
-from farelake.operators.changes import dedup_by_key
 from farelake.operators.kpis import kpis_by
 from farelake.schema import TRIP_COLUMNS
-from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, replace_staged, shaped_like, stage
-from farelake.sources import Lake, read_layer, read_layer_if_present, write_table
-from farelake.streaming.ingest import RUN
+from farelake.plans.incremental import dates_in, merge_latest, replace_dates, stage
+from farelake.sources import Lake, read_layer, read_layer_if_present, replace_partitions, write_table
+from farelake.streaming.ingest import RUN, quarantined_rows, valid_rows
 
 _MARK_SCHEMA = StructType([StructField("run", LongType())])
 
@@ -60,22 +59,32 @@ def merge_new_rows(spark: SparkSession, refined_dir: str, lake: Lake) -> list[dt
     """
     mark_path = lake.path("_marks/silver")
     mark = _read_mark(spark, mark_path)
-    new = _after_mark(spark.read.parquet(refined_dir), mark)
+    new = _after_mark(valid_rows(spark, refined_dir), mark)
     dates, latest = _touched(new, F.col("trip_date"), mark)
-    if dates:
-        new = new.filter(F.col("trip_date").isin(dates)).drop(RUN)
-        stored = read_layer_if_present(spark, lake.silver)
-        if stored is None:
-            rows = new
-        else:
-            current = stored.filter(F.col("trip_date").isin(dates))
-            rows = current.unionByName(shaped_like(new, current))
-        replace_staged(spark, lake.silver, dedup_by_key(rows), dates, lake)
-        refresh_gold(spark, lake.silver, lake.gold, dates, lake)
+    merge_latest(spark, lake, new.drop(RUN), dates)
     _store_mark(spark, mark_path, latest)
     return dates
 
 
+def count_new_rejects(spark: SparkSession, log_dir: str, lake: Lake) -> None:
+    """Count the newly rejected rows by landing file and reason.
+
+    Counts are stored by run: a run counted again after a crash replaces its own.
+    """
+    mark_path = lake.path("_marks/rejects")
+    mark = _read_mark(spark, mark_path)
+    new = _after_mark(quarantined_rows(spark, log_dir), mark)
+    counts = stage(spark, new.groupBy(RUN, "landing_file", "reason").agg(F.count("*").alias("rows")), lake)
+    replace_partitions(counts, lake.path("reject_counts"), RUN)
+    _store_mark(spark, mark_path, counts.agg(F.max(RUN)).first()[0] or mark)
+
+
+def reject_counts_by_file(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rejected rows by landing file and reason, over all runs counted so far."""
+    counts = spark.read.parquet(lake.path("reject_counts"))
+    return counts.groupBy("landing_file", "reason").agg(F.sum("rows").alias("rows"))
+
+
 def window_counts(refined: DataFrame, minutes: int = 15) -> DataFrame:
     """Trips and revenue per pickup zone and UTC-aligned pickup-time window,
     with window_date, the UTC date of the window start."""
@@ -102,7 +111,7 @@ def refresh_windows(spark: SparkSession, refined_dir: str, lake: Lake, minutes:
     """
     mark_path = lake.path("_marks/windows")
     mark = _read_mark(spark, mark_path)
-    log = spark.read.parquet(refined_dir)
+    log = valid_rows(spark, refined_dir)
     dates, latest = _touched(_after_mark(log, mark), utc_date("pickup_ts"), mark)
     if dates:
         near = sorted({d + dt.timedelta(days=k) for d in dates for k in (-1, 0, 1)})

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.refine import refine
+from farelake.operators.refine import REJECT_REASON, classify, refine, silver_order
+from farelake.schema import DERIVED_COLUMNS
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
-from farelake.sources import read_layer_if_present
+from farelake.sources.tables import folder_names
 
 # Partition column of every stream's output: the number of the run that wrote a row.
 RUN = "ingest_run"
@@ -55,10 +56,9 @@ def landing_stream(
 
 
 def next_run(spark: SparkSession, out_dir: str) -> int:
-    """One more than the highest run stored in `out_dir`, taken from its folder names."""
-    stored = read_layer_if_present(spark, out_dir)
-    files = [] if stored is None else stored.inputFiles()
-    return 1 + max((int(m[1]) for f in files if (m := re.search(rf"/{RUN}=(\d+)/", f))), default=0)
+    """One more than the highest run stored in `out_dir`, taken from the names of its folders."""
+    runs = (re.fullmatch(rf"{RUN}=(\d+)", name) for name in folder_names(spark, out_dir))
+    return 1 + max((int(m[1]) for m in runs if m), default=0)
 
 
 def _run_to_end(df: DataFrame, out_dir: str, checkpoint_dir: str, partition_by: list[str]) -> None:
@@ -103,3 +103,39 @@ def ingest_landing_to_refined(
     partitioned by trip_date, to an append-only log, then stop."""
     refined = refine(landing_stream(spark, landing_dir, schema), settings)
     _run_to_end(refined, refined_dir, checkpoint_dir, ["trip_date"])
+
+
+# Partition column of a log that holds both valid and rejected rows.
+OUTCOME = "outcome"
+VALID, REJECTED = "valid", "rejected"
+
+
+def ingest_landing_by_outcome(
+    spark: SparkSession,
+    landing_dir: str,
+    log_dir: str,
+    checkpoint_dir: str,
+    schema: StructType,
+    settings: TripSettings = DEFAULT_SETTINGS,
+) -> None:
+    """Append every row of new landing files to one log, valid and rejected rows apart, then stop.
+
+    Both parts are written by one stream with one checkpoint and appear with the
+    same commit, so no row can be in both, in neither, or there twice.
+    """
+    rows = classify(landing_stream(spark, landing_dir, schema), settings)
+    outcome = F.when(F.col(REJECT_REASON).isNull(), VALID).otherwise(REJECTED)
+    rows = rows.select(*silver_order(rows), REJECT_REASON, outcome.alias(OUTCOME))
+    _run_to_end(rows, log_dir, checkpoint_dir, [OUTCOME, "trip_date"])
+
+
+def valid_rows(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The refined rows of a log, which may hold rejected ones too."""
+    log = spark.read.parquet(log_dir)
+    return log.where(F.col(OUTCOME) == VALID).drop(OUTCOME, REJECT_REASON) if OUTCOME in log.columns else log
+
+
+def quarantined_rows(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The rejected rows of a log as delivered, with audit columns, run and the reason."""
+    rejected = spark.read.parquet(log_dir).where(F.col(OUTCOME) == REJECTED)
+    return rejected.drop(OUTCOME, *DERIVED_COLUMNS).withColumnRenamed(REJECT_REASON, "reason")

@@ -97,16 +97,6 @@ def test_snapshot_zero_is_deduplicated_silver(spark, sf001):
     assert _multiset_equal(snap.drop("_version"), dedup)
 
 
-def test_append_landing_day_is_idempotent(spark, sf0001):
-    lake = Lake.new(spark)
-    path = inputs.trips_path(sf0001)
-    day = spark.read.parquet(path).select(F.to_date("landed_at")).first()[0]
-    first = changes.append_landing_day(spark, path, lake.bronze, day)
-    again = changes.append_landing_day(spark, path, lake.bronze, day)
-    assert first > 0 and again == 0
-    assert spark.read.parquet(lake.bronze).count() == first
-
-
 def test_change_feed_merges_into_full_silver(spark, sf0001):
     from farelake.plans.incremental import merge_on_key
 

@@ -42,3 +42,17 @@ def test_cli_jobs(spark, sf0001):
     assert streamed.agg(F.sum("trip_count")).first()[0] == spark.read.parquet(
         os.path.join(root, "stream", "silver")
     ).count()
+
+
+def test_cli_keeps_batches_and_feeds(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="cli-")
+    trips, changes = (os.path.join(sf0001, f"trip_{n}.parquet") for n in ("records", "corrections"))
+    lake = os.path.join(root, "lake")
+    for job in ("append", "append", "repair"):
+        main([job, trips, lake])
+    assert spark.read.parquet(f"{lake}/bronze").count() == spark.read.parquet(trips).count()
+    main(["delete", lake, changes])
+    deleted = spark.read.parquet(f"{lake}/silver").where("_is_deleted").count()
+    assert deleted > 0
+    main(["merge-feeds", f"{root}/feeds", "--reports", trips, "--changes", changes])
+    assert 0 < spark.read.parquet(f"{root}/feeds/silver").where("_is_deleted").count() <= deleted

@@ -4,8 +4,11 @@ All trip rows are made up for the test.
 """
 
 import datetime as dt
+import os
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators.changes import dedup_by_key
@@ -13,8 +16,10 @@ from farelake.operators.kpis import daily_kpis
 from farelake.operators.refine import refine
 from farelake.plans.layers import read_gold
 from farelake.sources import Lake
-from farelake.streaming.catchup import merge_new_rows, refresh_windows
-from farelake.streaming.ingest import ingest_landing_to_bronze, ingest_landing_to_refined
+from farelake.streaming.catchup import count_new_rejects, merge_new_rows, refresh_windows, reject_counts_by_file
+from farelake.streaming.ingest import (
+    ingest_landing_by_outcome, ingest_landing_to_bronze, ingest_landing_to_refined, quarantined_rows, valid_rows,
+)
 
 SCHEMA = (
     "hvfhs_license_num string, dispatching_base_num string, pickup_datetime string, "
@@ -125,3 +130,32 @@ def test_windows_are_utc_aligned_for_a_local_time_zone(spark):
     assert got == [(dt.datetime(2025, 1, 2, 4, 45), 2), (dt.datetime(2025, 1, 2, 5, 0), 1)]
     dates = {r.trip_date for r in spark.read.parquet(log).collect()}
     assert dates == {dt.date(2025, 1, 1), dt.date(2025, 1, 2)}
+
+
+@pytest.mark.parametrize("lost", [["checkpoint/commits/0"], ["checkpoint/commits/0", "log/_spark_metadata/0"]])
+def test_silver_and_quarantine_hold_each_row_once_after_a_crash(spark, lost):
+    """A run is cut short after its files were written, with or without their commit."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    lake, log = Lake(root), f"{root}/log"
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def run():
+        ingest_landing_by_outcome(spark, f"{root}/landing", log, f"{root}/checkpoint", schema)
+
+    _land(spark, FILE1, f"{root}/landing")
+    run()
+    for name in lost:
+        folder, entry = os.path.split(f"{root}/{name}")
+        for file in (entry, f".{entry}.crc"):
+            os.remove(f"{folder}/{file}")
+    _land(spark, FILE2 + [_trip("D", "2025-01-02 10:00:00", "2025-01-02 10:00:00", 1, 1.0, "f2", D2)], f"{root}/landing")
+    for _ in range(2):
+        run()
+        count_new_rejects(spark, log, lake)
+        merge_new_rows(spark, log, lake)
+    per_file = Counter(r.landing_file for r in [*valid_rows(spark, log).collect(), *quarantined_rows(spark, log).collect()])
+    assert per_file == {"f1": 4, "f2": 3}
+    rejected = {(r.landing_file, r.reason): r.rows for r in reject_counts_by_file(spark, lake).collect()}
+    assert rejected == {("f1", "no_pickup"): 1, ("f2", "non_positive_duration"): 1}
+    assert quarantined_rows(spark, log).where("pickup_datetime = 'junk'").count() == 1
+    assert spark.read.parquet(lake.silver).count() == 3
