@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.operators import changes as ch
 from farelake.operators.ingest import with_audit_columns
 from farelake.operators.refine import refine
-from farelake.plans import changes, inputs
+from farelake.plans import batches, changes, inputs
 from farelake.plans.incremental import backfill_range
 from farelake.plans.layers import ingest_bronze, refine_silver
 from farelake.schema import STATE_COLUMNS
@@ -72,7 +72,7 @@ def test_late_merge_equals_dedup_of_everything(spark, sf001):
 
 
 def test_append_batches_keep_every_row_once(spark, sf001):
-    bronze = changes.bronze_append_batches(spark, sf001)
+    bronze = batches.bronze_append_batches(spark, sf001)
     raw = spark.read.parquet(f"{sf001}/trip_records.parquet")
     assert _multiset_equal(bronze.drop("ingested_at", "source_file", "batch_id"), raw)
     per_batch = bronze.groupBy("batch_id").agg(F.count_distinct(F.to_date("landed_at")).alias("days"))
