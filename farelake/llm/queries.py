@@ -13,12 +13,26 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.llm import bpe, fertility, language_id, licenses, line_dedup, packing, secret_scan, sharding, simhash, topk
-from farelake.llm.texts import struct_array, struct_of, text_slices
+from farelake.llm import (
+    bpe,
+    conversation_tree,
+    decontamination,
+    fertility,
+    language_id,
+    licenses,
+    line_dedup,
+    packing,
+    secret_scan,
+    sharding,
+    simhash,
+    topk,
+    vector_codes,
+)
+from farelake.llm.texts import stored, struct_array, struct_of, text_slices
 from farelake.sources.tables import read_table
 
 SHARDS = 16
@@ -135,3 +149,52 @@ def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = each.join(line_dedup.removed_by_document(docs), "doc", "left")
     removed = F.coalesce("removed", F.array().cast("array<struct<line:int,copy_of:bigint>>"))
     return found.select("doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed"))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and of which."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.shared_passages(docs, benchmark)
+    return found.select(
+        "doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's code and error, and the error of all vectors with its label."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    found, codebooks = vector_codes.compressed(vectors.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label"))
+    found = stored(found.select("id", "label", "code", "error"), "vector-codes")
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def branched_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations as branches of one another: rows for `conversation_tree.prefix_tree`.
+
+    The first turns of each conversation, none to five of them by a checksum of its
+    id, are those of the conversation whose id is the next lower multiple of 100.
+    Turns go by number, missing ones first; equal numbers by what they say.
+    """
+    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
+    said = turns.select(
+        "conv_id", "turn", conversation_tree.turn_digest(role, text).alias("said"), F.length(text).cast("long").alias("chars")
+    )
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "said")
+    said = said.withColumn("place", F.row_number().over(order))
+    taken = F.crc32(F.col("conv_id").cast("string")) % 6
+    starts = turns.select("conv_id").distinct()
+    first = said.where("conv_id % 100 = 0 and place <= 5").select(F.col("conv_id").alias("base"), "place", "said", "chars")
+    shared = starts.withColumn("base", F.expr("conv_id - conv_id % 100")).join(first, "base").where(F.col("place") <= taken)
+    own = said.where(F.col("place") > taken).withColumn("place", F.col("place") + 5)
+    columns = "conv_id", "place", F.col("said").alias("turn"), "chars"
+    begin = starts.select("conv_id", F.lit(0).alias("place"), F.lit(None).cast("binary").alias("turn"), F.lit(0).cast("long").alias("chars"))
+    return begin.unionByName(shared.select(*columns)).unionByName(own.select(*columns))
+
+
+def conversation_beginnings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tree of beginnings that branched conversations share."""
+    return conversation_tree.prefix_tree(branched_conversations(read_table(spark, sf_dir, "conversations")))
