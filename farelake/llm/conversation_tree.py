@@ -77,7 +77,9 @@ def blocks_of(turns: DataFrame) -> DataFrame:
             close(True)
             yield batch_of()
 
-    dealt = turns.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    # By a hash, not by the id itself: where the rows come from a union of parts that are
+    # already dealt by id, Spark would leave this step out, but join these parts unevenly.
+    dealt = turns.repartition(F.xxhash64("conv_id")).sortWithinPartitions("conv_id", "place")
     return dealt.select("conv_id", "turn", "chars").mapInArrow(run, BLOCKS)
 
 
