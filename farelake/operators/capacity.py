@@ -7,6 +7,10 @@ for each distinct instant, however many trips a busy route or licensee has.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,3 +83,68 @@ def poolable_pairs(trips: DataFrame, wait_minutes: int = 5) -> DataFrame:
         F.sum("shared").alias("shared_requests"),
         F.sum(F.floor(F.col("trips") / 2)).alias("pooled_pairs"),
     ).withColumn("pooled_share", 2 * F.col("pooled_pairs") / F.col("trips"))
+
+
+def _served_in_turn(wait: int):
+    """Counts, from dropoffs and pickups of a zone in order of time, how many vehicles go on to a next trip.
+
+    The vehicle that has waited longest takes the next pickup, so none that could
+    still be used later is taken early. Only waiting vehicles are held.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, waiting, served = None, deque(), 0
+        for batch in batches:
+            done = []
+            for *group, at, pickup in zip(*(c.to_pylist() for c in batch.columns)):
+                if group != own:
+                    if served:
+                        done.append((*own[:2], served))
+                    own, served = group, 0
+                    waiting.clear()
+                if not pickup:
+                    waiting.append(at)
+                    continue
+                while waiting and waiting[0] < at - wait:
+                    waiting.popleft()
+                if waiting:
+                    waiting.popleft()
+                    served += 1
+            if done:
+                yield _rows(done)
+        if served:
+            yield _rows([(*own[:2], served)])
+
+    def _rows(done: list[tuple]) -> pa.RecordBatch:
+        date, license_, n = zip(*done)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(date, pa.date32()), pa.array(license_, pa.string()), pa.array(n, pa.int64())],
+            names=["trip_date", "hvfhs_license_num", "served"],
+        )
+
+    return run
+
+
+def fewest_vehicles(trips: DataFrame, wait_minutes: int = 15) -> DataFrame:
+    """The fewest vehicles that could have served each licensee's trips of each day.
+
+    A vehicle can take a trip that starts in the zone of its last dropoff, at most
+    `wait_minutes` after it. Every trip that is a next one saves a vehicle. Zones
+    are counted apart, so a day of a large licensee is spread over many tasks; a
+    missing zone is no zone, and a missing licence is a licensee of its own.
+    """
+    group = ["trip_date", "hvfhs_license_num"]
+    ends = F.array(
+        F.struct(F.col("DOLocationID").alias("zone"), F.unix_micros("dropoff_ts").alias("at"), F.lit(False).alias("pickup")),
+        F.struct(F.col("PULocationID").alias("zone"), F.unix_micros("pickup_ts").alias("at"), F.lit(True).alias("pickup")),
+    )
+    events = trips.select(*group, F.inline(ends)).where("zone is not null")
+    key = [*group, "zone"]
+    dealt = events.select(*key, "at", "pickup").repartition(*key).sortWithinPartitions(*key, "at", "pickup")
+    served = dealt.mapInArrow(
+        _served_in_turn(wait_minutes * 60_000_000), "trip_date date, hvfhs_license_num string, served bigint"
+    )
+    counts = trips.select(*group, F.lit(1).alias("trips"), F.lit(0).cast("bigint").alias("served")).unionByName(
+        served.withColumn("trips", F.lit(0))
+    )
+    return counts.groupBy(*group).agg(F.sum("trips").alias("trips"), (F.sum("trips") - F.sum("served")).alias("vehicles"))

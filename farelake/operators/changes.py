@@ -101,6 +101,31 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("trip_ke
     return kept.unionByName(source.select(*target.columns))
 
 
+# Columns that tell a trip whose key is not the same in two deliveries.
+SAME_TRIP = ("pickup_ts", "dropoff_ts", "DOLocationID", "trip_miles")
+SAME_IF_KNOWN = ("hvfhs_license_num", "PULocationID")
+
+
+def rekeyed(target: DataFrame, source: DataFrame) -> DataFrame:
+    """`trip_key` and `previous_key` of source trips that the target has under another key.
+
+    Among trips whose key only one side has, two are partners if they agree in time,
+    dropoff zone and distance, and in each part of the key that both have. A trip
+    with several partners keeps its own key, as it could be any of them.
+    """
+    ours = target.join(source, "trip_key", "left_anti").select(
+        F.col("trip_key").alias("previous_key"), *SAME_TRIP, *(F.col(c).alias(f"_{c}") for c in SAME_IF_KNOWN)
+    )
+    theirs = source.join(target, "trip_key", "left_anti").select("trip_key", *SAME_TRIP, *SAME_IF_KNOWN)
+    agree = F.lit(True)
+    for c in SAME_IF_KNOWN:
+        agree &= F.coalesce(F.col(c) == F.col(f"_{c}"), F.lit(True))
+    partners = theirs.join(ours, list(SAME_TRIP)).where(agree).select("trip_key", "previous_key")
+    single = partners.groupBy("trip_key").agg(F.count("*").alias("n"), F.min("previous_key").alias("previous_key"))
+    back = partners.groupBy("previous_key").agg(F.count("*").alias("m"))
+    return single.where("n = 1").join(back.where("m = 1"), "previous_key").select("trip_key", "previous_key")
+
+
 def affected_dates(target: DataFrame, source: DataFrame, key: str = "trip_key") -> DataFrame:
     """Trip dates of the source rows and of the target rows they replace."""
     replaced = target.join(source.select(key), key, "left_semi").select("trip_date")

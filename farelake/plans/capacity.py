@@ -30,6 +30,11 @@ def trips_under_way_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capacity.under_way_peak(single_trips(spark, tables_dir))
 
 
+def fleet_size_by_trip_chaining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest vehicles for each licensee's trips of a day, each waiting where it dropped off."""
+    return capacity.fewest_vehicles(single_trips(spark, tables_dir))
+
+
 def pooling_potential_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips on each route that could have shared a vehicle with another one."""
     return capacity.poolable_pairs(single_trips(spark, tables_dir))

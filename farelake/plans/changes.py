@@ -15,7 +15,16 @@ from farelake.operators import changes as ch
 from farelake.operators.kpis import daily_kpis, with_revenue
 from farelake.operators.refine import refine
 from farelake.plans import inputs
-from farelake.plans.incremental import backfill_range, merge_on_key, refresh_gold, soft_delete_keys
+from farelake.plans.incremental import (
+    backfill_range,
+    dates_in,
+    merge_on_key,
+    refresh_gold,
+    replace_staged,
+    shaped_like,
+    soft_delete_keys,
+    stage,
+)
 from farelake.plans.inputs import SILVER_ROWS_SQL, timed_rows_sql
 from farelake.plans.layers import (
     clustered_by_pickup,
@@ -26,7 +35,7 @@ from farelake.plans.layers import (
     refine_silver,
 )
 from farelake.schema import SILVER_COLUMNS, STATE_COLUMNS, ZONE_COLUMNS
-from farelake.sources import Lake, read_layer_if_present, write_table
+from farelake.sources import Lake, write_table
 
 CUTOFF = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 ZONES_VALID_FROM = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -202,6 +211,68 @@ def silver_backfill_range(
     return read_silver(spark, lake.silver)
 
 
+def merge_rekeyed(spark: SparkSession, lake: Lake, source: DataFrame) -> list[dt.date]:
+    """Merge re-delivered trips into silver, each in place of its old row even if its key changed.
+
+    `previous_key` is the old key of such a trip. Partners agree in their pickup
+    time, so only the trip dates of the source are read and rewritten. Returns them.
+    """
+    target = spark.read.parquet(lake.silver)
+    staged = stage(spark, source, lake)
+    dates = dates_in(staged)
+    if not dates:
+        return dates
+    in_dates = target.filter(F.col("trip_date").isin(dates))
+    renamed = stage(spark, ch.rekeyed(in_dates, staged), lake)
+    new = staged.join(renamed, "trip_key", "left")
+    replaced = renamed.select(F.col("previous_key").alias("trip_key"))
+    kept = in_dates.join(staged.select("trip_key").union(replaced), "trip_key", "left_anti")
+    replace_staged(spark, lake.silver, kept.select(*target.columns).unionByName(shaped_like(new, in_dates)), dates, lake)
+    refresh_gold(spark, lake.silver, lake.gold, dates, lake)
+    return dates
+
+
+def silver_merge_rekeyed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the re-delivered days into deduplicated silver without counting a trip twice."""
+    lake = Lake.new(spark)
+    _store_by_date(_dedup_state(spark, tables_dir).withColumn("previous_key", F.lit(None).cast("string")), lake.silver)
+    compute_gold(spark, lake.silver, lake.gold)
+    redelivered = ch.dedup_by_key(inputs.refined_trips(spark, tables_dir, inputs.REEXPORT))
+    merge_rekeyed(spark, lake, ch.trip_state(redelivered))
+    return _read_state(spark, lake.silver, ("previous_key",))
+
+
+SILVER_MERGE_REKEYED_TRIPS_SQL = (
+    DEDUP_SQL
+    + ","
+    + timed_rows_sql("trip_reexport", "rtimed")
+    + """,
+rdedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_key
+      ORDER BY landed_at DESC, duration_s DESC, revenue DESC, dropoff_ts DESC"""
+    + _SILVER_TIES
+    + """) AS rn
+    FROM rtimed WHERE pickup_ts IS NOT NULL AND duration_s > 0) WHERE rn = 1),
+p AS (
+  SELECT s.trip_key, t.trip_key AS previous_key,
+         count(*) OVER (PARTITION BY s.trip_key) AS n, count(*) OVER (PARTITION BY t.trip_key) AS m
+  FROM rdedup s JOIN dedup t ON s.pickup_ts = t.pickup_ts AND s.dropoff_ts = t.dropoff_ts
+    AND s.DOLocationID = t.DOLocationID AND s.trip_miles = t.trip_miles
+    AND coalesce(s.hvfhs_license_num = t.hvfhs_license_num, true) AND coalesce(s.PULocationID = t.PULocationID, true)
+  WHERE s.trip_key NOT IN (SELECT trip_key FROM dedup) AND t.trip_key NOT IN (SELECT trip_key FROM rdedup)),
+one AS (SELECT trip_key, previous_key FROM p WHERE n = 1 AND m = 1)
+SELECT """
+    + _STATE
+    + """, previous_key FROM rdedup LEFT JOIN one USING (trip_key)
+UNION ALL
+SELECT """
+    + _STATE
+    + """, NULL FROM dedup
+WHERE trip_key NOT IN (SELECT trip_key FROM rdedup) AND trip_key NOT IN (SELECT previous_key FROM one)"""
+)
+
+
 def late_arrival_flags(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Silver rows with their processing time and a late flag for the cutoff."""
     return ch.late_flags(_silver(spark, tables_dir), cutoff)

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from farelake.operators.changes import keyed_changes
 from farelake.operators.statements import (
-    DELETED, PROCESSED, change_statements, current_trips, reduced, report_statements,
+    DELETED,
+    PROCESSED,
+    change_statements,
+    current_trips,
+    daily_adjustments,
+    reduced,
+    report_statements,
+    state_spans,
 )
 from farelake.plans import inputs
 from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, stage
@@ -55,6 +62,35 @@ def merge_statements(
     return dates
 
 
+def refresh_history(
+    spark: SparkSession, lake: Lake, dates: list[dt.date], settings: TripSettings = DEFAULT_SETTINGS
+) -> None:
+    """Rewrite what was known when of the trips of `dates`, and the ledger of their daily figures.
+
+    The ledger books each change to a date's figures on the day it became known.
+    Gold of live trips is then the sum of the ledger: a few rows for each date are
+    read for it, not its trips.
+    """
+    if not dates:
+        return
+    said = spark.read.parquet(lake.path("statements")).where(F.col("trip_date").isin(dates))
+    replace_dates(spark, lake.path("history"), clustered_by_pickup(state_spans(said, settings)), dates)
+    spans = spark.read.parquet(lake.path("history")).where(F.col("trip_date").isin(dates))
+    replace_dates(spark, lake.path("ledger"), stage(spark, daily_adjustments(spans, settings), lake), dates)
+    booked = spark.read.parquet(lake.path("ledger")).where(F.col("trip_date").isin(dates))
+    replace_dates(spark, lake.path("live_gold"), stage(spark, gold_of_ledger(booked), lake), dates)
+
+
+def gold_of_ledger(ledger: DataFrame) -> DataFrame:
+    """Daily KPIs of the live trips, as the sums of what was booked; dates without a trip have no row."""
+    count = F.sum(F.col("trips_added") - F.col("trips_removed"))
+    return ledger.groupBy("trip_date").agg(
+        count.alias("trip_count"),
+        F.round(F.sum("revenue_change"), 2).alias("total_revenue"),
+        (F.sum("duration_change_s") / F.nullif(count, F.lit(0))).alias("avg_duration_s"),
+    ).where("trip_count > 0")
+
+
 SILVER_MERGE_ALL_FEEDS_SQL = (
     "WITH "
     + SILVER_ROWS_SQL
@@ -76,10 +112,31 @@ FROM told JOIN latest USING (trip_key) WHERE rn = 1"""
 )
 
 
+def _merged_feeds(spark: SparkSession, tables_dir: str) -> tuple[Lake, list[dt.date]]:
+    lake = Lake.new(spark)
+    reports = report_statements(inputs.refined_trips(spark, tables_dir))
+    changes = change_statements(keyed_changes(inputs.corrections(spark, tables_dir)))
+    dates = [d for feed in (reports, changes) for d in merge_statements(spark, lake, feed)]
+    return lake, sorted(set(dates))
+
+
 def silver_merge_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landed reports, then the change feed, into one current trip table."""
-    lake = Lake.new(spark)
-    merge_statements(spark, lake, report_statements(inputs.refined_trips(spark, tables_dir)))
-    changes = keyed_changes(inputs.corrections(spark, tables_dir))
-    merge_statements(spark, lake, change_statements(changes))
+    lake, _ = _merged_feeds(spark, tables_dir)
     return spark.read.parquet(lake.silver).select(*STATE_COLUMNS, PROCESSED, DELETED)
+
+
+def trip_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each trip with the time span in which it held."""
+    lake, dates = _merged_feeds(spark, tables_dir)
+    refresh_history(spark, lake, dates)
+    return spark.read.parquet(lake.path("history")).select(*STATE_COLUMNS, DELETED, "valid_from", "valid_to")
+
+
+def gold_adjustment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change to a day's KPIs, booked on the date it became known."""
+    lake, dates = _merged_feeds(spark, tables_dir)
+    refresh_history(spark, lake, dates)
+    return spark.read.parquet(lake.path("ledger")).select(
+        "booked_date", "trip_date", "trips_added", "trips_removed", "trips_revised", "revenue_change", "duration_change_s"
+    )

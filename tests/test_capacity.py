@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from bisect import bisect_right
 from collections import Counter, defaultdict
 
 import pytest
 
-from farelake.operators.capacity import poolable_pairs, under_way_peak
+from farelake.operators.capacity import fewest_vehicles, poolable_pairs, under_way_peak
 from farelake.plans import capacity, inputs
 
 UTC_DAY = dt.timedelta(days=1)
@@ -93,3 +94,33 @@ def test_released_trips_do_not_stand_alone(spark, trips, sf0001):
         kept = [x for x in left if sizes[tuple(x[i] for i in agree)] < 5]
         want[level], left = len(left) - len(kept), kept
     assert Counter(r.level for r in rows) == +want
+
+
+def test_fewest_vehicles_equal_a_full_matching(spark):
+    rnd = random.Random(8)
+    start = dt.datetime(2025, 1, 1)
+    trips = []
+    for _ in range(120):
+        at = start + dt.timedelta(minutes=rnd.randrange(0, 240))
+        end = at + dt.timedelta(minutes=rnd.choice([5, 10, 20]), microseconds=rnd.choice([0, 0, 1]))
+        trips.append((start.date(), rnd.choice(["A", "A", None]), rnd.choice([1, 2, None]), rnd.choice([1, 2, None]), at, end))
+    columns = "trip_date date, hvfhs_license_num string, PULocationID int, DOLocationID int, pickup_ts timestamp, dropoff_ts timestamp"
+    found = {r.hvfhs_license_num: (r.trips, r.vehicles) for r in fewest_vehicles(spark.createDataFrame(trips, columns)).collect()}
+    for license_ in ("A", None):
+        own = [t for t in trips if t[1] == license_]
+        follows = [
+            [j for j, b in enumerate(own) if a[3] is not None and a[3] == b[2] and dt.timedelta(0) <= b[4] - a[5] <= dt.timedelta(minutes=15)]
+            for a in own
+        ]
+        taken = {}
+
+        def place(i, seen):
+            for j in follows[i]:
+                if j not in seen:
+                    seen.add(j)
+                    if j not in taken or place(taken[j], seen):
+                        taken[j] = i
+                        return True
+            return False
+
+        assert found[license_] == (len(own), len(own) - sum(place(i, set()) for i in range(len(own))))
