@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import revenue
 from farelake.operators.refine import REJECT_REASON, classify
-from farelake.schema import STATE_COLUMNS, ZONE_COLUMNS
+from farelake.schema import STATE_COLUMNS, TIE_COLUMNS, ZONE_COLUMNS
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 
 CHANGE_COLUMNS = ("change_seq", "op", "changed_at")
@@ -45,11 +45,11 @@ def latest_per_key(
 
 def dedup_by_key(silver: DataFrame, settings: TripSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One silver row per trip_key: latest landed_at, then longest duration,
-    highest revenue and latest dropoff. Trips sharing a key collapse to one."""
+    highest revenue and the greatest `TIE_COLUMNS`. Trips sharing a key collapse to one."""
     return latest_per_key(
         silver,
         ["trip_key"],
-        ["landed_at", "duration_s", revenue(settings.money_columns), "dropoff_ts"],
+        ["landed_at", "duration_s", revenue(settings.money_columns), *(c for c in TIE_COLUMNS if c in silver.columns)],
     )
 
 
@@ -174,8 +174,10 @@ def change_history(base_state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _history_record(settings: TripSettings) -> Column:
-    fields = [F.col("_version"), F.col("changed_at"), F.col("duration_s"), revenue(settings.money_columns)]
-    names = ["_version", "_changed_at", "_duration", "_revenue"]
+    # A delete counts as the last of several changes made at one time.
+    fields = [F.col("_version"), F.col("changed_at"), F.col("op") == "D", F.col("duration_s"),
+              revenue(settings.money_columns), *map(F.col, TIE_COLUMNS)]
+    names = ["_version", "_changed_at", "_deleted", "_duration", "_revenue", *(f"_{c}" for c in TIE_COLUMNS)]
     body = [F.col(c) for c in STATE_COLUMNS if c != "trip_key"] + [F.col("op")]
     return F.struct(*[f.alias(n) for f, n in zip(fields, names)], *body)
 

@@ -34,7 +34,7 @@ from farelake.plans.layers import (
     read_silver,
     refine_silver,
 )
-from farelake.schema import SILVER_COLUMNS, STATE_COLUMNS, ZONE_COLUMNS
+from farelake.schema import SILVER_COLUMNS, STATE_COLUMNS, TIE_COLUMNS, ZONE_COLUMNS
 from farelake.sources import Lake, write_table
 
 CUTOFF = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
@@ -52,12 +52,14 @@ def _then_desc(columns) -> str:
 
 _SILVER_TIES = _then_desc(
     [
+        *TIE_COLUMNS[1:],
         "hvfhs_license_num", "dispatching_base_num", "pickup_datetime", "dropoff_datetime",
         "PULocationID", "DOLocationID", "trip_miles", "base_passenger_fare", "tolls", "tips",
         "sales_tax", "congestion_surcharge", "airport_fee", "shared_request_flag", "landing_file",
     ]
 )
 _STATE_TIES = _then_desc([c for c in STATE_COLUMNS if c != "trip_key"])
+_HISTORY_TIES = _then_desc(TIE_COLUMNS) + _STATE_TIES
 _KPIS = "count(*) AS trip_count, sum(revenue) AS total_revenue, avg(duration_s) AS avg_duration_s"
 
 # DuckDB CTEs stating deduplicated silver, keyed change rows, the upsert
@@ -109,7 +111,7 @@ def _snapshot_sql(n: int, name: str) -> str:
     return f"""{name} AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_key
-      ORDER BY v DESC, changed_at DESC NULLS LAST, duration_s DESC NULLS LAST, revenue DESC{_STATE_TIES}, op DESC) AS rn
+      ORDER BY v DESC, changed_at DESC NULLS LAST, op = 'D' DESC, duration_s DESC NULLS LAST, revenue DESC{_HISTORY_TIES}, op DESC) AS rn
     FROM history WHERE v <= {n}) WHERE rn = 1 AND op <> 'D'
 )"""
 

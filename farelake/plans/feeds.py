@@ -29,7 +29,7 @@ from farelake.plans import inputs
 from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, stage
 from farelake.plans.inputs import SILVER_ROWS_SQL, timed_rows_sql
 from farelake.plans.layers import clustered_by_pickup
-from farelake.schema import STATE_COLUMNS
+from farelake.schema import STATE_COLUMNS, TIE_COLUMNS
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 from farelake.sources import Lake, read_layer_if_present
 
@@ -105,7 +105,7 @@ said AS (
 latest AS (SELECT trip_key, max(said_at) AS last_at, max(said_at) FILTER (WHERE op = 'D') AS gone_at FROM said GROUP BY trip_key),
 told AS (
   SELECT *, row_number() OVER (PARTITION BY trip_key ORDER BY said_at DESC, duration_s DESC, revenue DESC, dropoff_ts DESC"""
-    + "".join(f", {c} DESC NULLS LAST" for c in STATE_COLUMNS)
+    + "".join(f", {c} DESC NULLS LAST" for c in (*TIE_COLUMNS[1:], *STATE_COLUMNS))
     + f""") AS rn FROM said WHERE op <> 'D')
 SELECT {_STATE}, last_at AS _processing_time, coalesce(gone_at = last_at, false) AS _is_deleted
 FROM told JOIN latest USING (trip_key) WHERE rn = 1"""

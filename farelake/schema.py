@@ -63,6 +63,10 @@ STATE_COLUMNS: tuple[str, ...] = (
     "shared_request_flag",
 )
 
+# Of reports that landed together, tell the same length and earn the same, the one with
+# the greatest values here counts.
+TIE_COLUMNS: tuple[str, ...] = ("dropoff_ts", "DOLocationID", "shared_request_flag", "base_passenger_fare")
+
 ZONE_COLUMNS: tuple[str, ...] = ("zone_id", "borough", "zone_name", "service_zone")
 
 # Required raw columns and the Spark type names each one accepts.
