@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.texts import stored, text_slices
-from farelake.llm.words import MIX, Words, words_of
+from farelake.llm.words import HASHED_BYTES, MIX, Words, words_of
 
 WINDOW = 10
 # Words that select a shift.
@@ -155,7 +155,7 @@ def passages_of(text: Column, items: pa.Table, spark) -> Column:
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         strings, ids = shared.value
         for batch in batches:
-            parts = [search(part, strings, ids) for part in text_slices(batch)]
+            parts = [search(part, strings, ids) for part in text_slices(batch, HASHED_BYTES)]
             yield pa.concat_arrays(parts) if parts else search(batch, strings, ids)
 
     return find(text)

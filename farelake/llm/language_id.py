@@ -25,9 +25,8 @@ from farelake.llm.texts import WordMemo, stored, struct_array, struct_of, text_s
 ORDER = 4
 UNDETERMINED = "und"
 
-# Character sequences that the models hold at most, over all languages. Where
-# the corpus has more, the rarest are left out.
-MAX_SEQUENCES = 4_000_000
+# Labelled documents that the models learn from; more would hardly add sequences.
+LEARNING_DOCS = 100_000
 # Learning documents scored to set the rejection limits.
 CALIBRATION_DOCS = 5_000
 # Distinct words that a task counts before it hands on their sequences.
@@ -40,7 +39,11 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 def spelled(text: str) -> list[str]:
     """The runs of letters in a text, in lower case, accents joined to their letters."""
-    return LETTERS.findall(normalize("NFC", text.lower()))
+    words = LETTERS.findall(normalize("NFC", text.lower()))
+    if all(map(str.isalpha, words)):
+        return words
+    # Signs such as a raised two or a half count as parts of words, but are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 START, END = "\x02", "\x03"
@@ -210,18 +213,21 @@ def count_sequences(docs: DataFrame) -> DataFrame:
     return known.mapInArrow(run, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def learn(docs: DataFrame, calibration_docs: int = CALIBRATION_DOCS) -> LanguageModels:
-    """Models of every `lang` in `docs`, from the words of all its texts.
+def _picked(docs: DataFrame, about: int) -> DataFrame:
+    """About so many of the documents with a language, by a hash of their text."""
+    known = docs.where("lang is not null and text is not null")
+    share = min(1.0, about / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
 
-    Rows without a text or a language teach nothing; without any, the models
-    are empty and every text is undetermined. The rejection limits come from up
-    to about `calibration_docs` of the documents, picked by a hash of their text.
+
+def learn(docs: DataFrame, learning_docs: int = LEARNING_DOCS, calibration_docs: int = CALIBRATION_DOCS) -> LanguageModels:
+    """Models of every `lang`, from the words of about `learning_docs` documents.
+
+    Their whole texts are used, and every sequence in them. Rows without a text or
+    a language teach nothing; without any, the models are empty and every text is
+    undetermined. The rejection limits come from about `calibration_docs` documents.
     """
-    counts = stored(count_sequences(docs), "sequences")
-    size = counts.count()
-    if size > MAX_SEQUENCES:
-        cut = counts.agg(F.percentile_approx("n", 1 - MAX_SEQUENCES / size, 100_000)).first()[0]
-        counts = counts.where(F.col("n") > cut)
+    counts = stored(count_sequences(_picked(docs, learning_docs)), "sequences")
     table = counts.toArrow()
     langs = np.array(table["lang"].to_pylist(), object)
     joined = "".join(table["run"].to_pylist()).encode("utf-32-le")
@@ -241,9 +247,7 @@ def calibrated(models: LanguageModels, docs: DataFrame, sample: int) -> Language
     A text is rejected once it is closer to letters at random than to what texts
     of the language show; short texts get as much room as known ones need.
     """
-    known = docs.where("lang is not null")
-    share = min(1.0, sample / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
+    picked = _picked(docs, sample)
     scored = picked.select(F.col("lang").alias("own"), language(F.col("text"), models).alias("p"))
     rows = scored.where("p.lang = own").select("own", "p.cross_entropy", "p.letters").collect()
     most, spread = np.full(len(models.names), np.inf), np.zeros(len(models.names))
@@ -276,5 +280,6 @@ def language(text: Column, models: LanguageModels) -> Column:
                 for row in shared.value.predict([t or "" for t in part.to_pylist()])
             ]
             yield struct_array(rows, PREDICTION)
+        shared.value.memo.forget()
 
     return run(text)

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.texts import stored, text_slices
+from farelake.llm.texts import held, stored, text_slices
+from farelake.llm.words import HASHED_BYTES, MIX, range_hashes
 
 SIMILARITY = 0.8
 # Lines of fewer different words are left alone: headings, greetings, list marks.
@@ -34,14 +35,7 @@ PROPOSED = 2
 # Up to this many rows of one or two numbers are sent whole to every task.
 BROADCAST_ROWS = 1_000_000
 
-# Text hashed at once; each byte takes some forty while it is.
-HASHED_BYTES = 1 << 20
-
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_LETTER = np.arange(1, 257, dtype=np.uint64) * _MIX ^ np.uint64(0xD6E8FEB86659FD93)
-_STEP = 0x5851F42D4C957F2D
-
 # A line's signature: in each of 256 bits, whether an odd number of its words fall there.
 SIGNATURE = ["bits0", "bits1", "bits2", "bits3"]
 
@@ -53,26 +47,15 @@ LINES = (
 CANDIDATES = "later long, earlier long, differ long, more boolean"
 
 
-def _powers(step: int, size: int) -> np.ndarray:
-    return np.cumprod(np.full(size, step, np.uint64))
-
-
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of the texts, A-Z in lower case, and the line it is in.
 
-    Lines are numbered through all texts. The hash of a word is a difference of
-    running sums over the bytes, so no word is handled on its own.
+    Lines are numbered through all texts.
     """
     data = np.frombuffer(("\n".join(texts) + "\n").encode().lower(), np.uint8)
-    blank = _BLANK[data]
-    edge = np.flatnonzero(np.diff(blank, prepend=True))
+    edge = np.flatnonzero(np.diff(_BLANK[data], prepend=True))
     start, end = edge[::2], edge[1::2]
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * _powers(_STEP, len(data)), out=total[1:])
-    key = (total[end] - total[start]) * _powers(pow(_STEP, -1, 1 << 64), len(data))[start]
-    key = (key ^ (key >> np.uint64(32))) * _MIX
-    line = np.cumsum(data == 10, dtype=np.int32)[start]
-    return key ^ (key >> np.uint64(29)), line
+    return range_hashes(data, start, end), np.cumsum(data == 10, dtype=np.int32)[start]
 
 
 def count_words(docs: DataFrame) -> np.ndarray:
@@ -102,8 +85,8 @@ def leading(size: np.ndarray) -> np.ndarray:
 def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
     """Every line of at least `MIN_WORDS` different words, with its leading words from the rarest on.
 
-    With `wanted`, which marks buckets of `words_hash`, only the lines of those
-    buckets, with all their words.
+    With `wanted`, which marks buckets of documents and of `words_hash`, only the
+    lines of those buckets, with all their words.
     """
     shared = docs.sparkSession.sparkContext.broadcast((common, wanted))
 
@@ -111,6 +94,9 @@ def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = No
         level, wanted = shared.value
         for batch in batches:
             at = 0
+            if wanted is not None:
+                doc = batch.column("doc").to_numpy().view(np.uint64)
+                batch = batch.filter(pa.array(wanted[0][doc % np.uint64(BUCKETS)]))
             for part in text_slices(batch.column("text"), HASHED_BYTES):
                 texts = [t or "" for t in part.to_pylist()]
                 key, line = word_hashes(texts)
@@ -123,12 +109,12 @@ def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = No
                 start = np.flatnonzero(np.diff(line, prepend=-1))
                 size = np.diff(start, append=len(line))
                 if len(start):
-                    total = np.add.reduceat(key * _MIX ^ (key >> np.uint64(7)), start)
+                    total = np.add.reduceat(key * MIX ^ (key >> np.uint64(7)), start)
                     bit, part = np.uint64(1) << (key >> np.uint64(58)), (key >> np.uint64(56)) & np.uint64(3)
                     signature = [np.bitwise_xor.reduceat(np.where(part == k, bit, 0), start) for k in range(4)]
                     keep = size >= MIN_WORDS
                     if wanted is not None:
-                        keep &= wanted[total % np.uint64(BUCKETS)]
+                        keep &= wanted[1][total % np.uint64(BUCKETS)]
                     taken = np.where(keep, leading(size) if wanted is None else size, 0)
                     inside = np.arange(len(word)) - np.repeat(start, size) < np.repeat(taken, size)
                     first = np.cumsum([0, *(t.count("\n") + 1 for t in texts)])
@@ -173,9 +159,9 @@ def _propose(postings: pa.Table, most: int | None) -> pa.RecordBatch:
         both = size[open_] + size[other]
         # What two lines of these sizes share if they match.
         needed = np.ceil(both * SIMILARITY / (1 + SIMILARITY) - 1e-9)
-        most_shared = np.minimum(place[open_], place[other]) + np.minimum(
-            size[open_] - place[open_], size[other] - place[other]
-        )
+        # Lines that match are proposed at the first word that they share, so all
+        # shared words are among those from there on.
+        most_shared = np.minimum(size[open_] - place[open_], size[other] - place[other])
         differ = np.bitwise_count(signature[open_] ^ signature[other])
         hit = (np.minimum(size[open_], size[other]) >= needed) & (most_shared >= needed)
         hit &= (differ <= both - 2 * needed) & (line[open_] != line[other])
@@ -231,21 +217,21 @@ def _small(df: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFrame:
     """The pairs (later, earlier) whose words are similar enough."""
-    ages = sets.select("age", F.struct("words_hash", "size", *SIGNATURE).alias("of"))
+    ages = sets.select("age", F.struct("words_hash", "first.doc", "size", *SIGNATURE).alias("of"))
     met = pairs.join(ages.toDF("later", "l"), "later").join(ages.toDF("earlier", "e"), "earlier")
     # The whole signature spares the words of most pairs that do not match.
     differ = sum(F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"e.{c}"))) for c in SIGNATURE)
     both = F.col("l.size") + F.col("e.size")
     close = met.where(differ <= both - 2 * F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - F.lit(1e-9)))
-    pairs = stored(
-        close.select("later", "earlier", F.col("l.words_hash").alias("x"), F.col("e.words_hash").alias("y")), "line-pairs"
-    )
-    bucket = F.expr(f"cast(pmod(w, {BUCKETS}) as int)")
-    needed = pairs.select(F.explode(F.array("x", "y")).alias("w")).select(bucket.alias("b")).distinct()
-    # Of a fixed size; it only spares words that the joins would leave out anyway.
-    wanted = np.zeros(BUCKETS, bool)
-    wanted[needed.toArrow()["b"].to_numpy()] = True
+    lines = (F.struct(F.col(f"{c}.doc").alias("doc"), F.col(f"{c}.words_hash").alias("line")).alias(c) for c in "le")
+    pairs = stored(close.select("later", "earlier", *lines), "line-pairs")
+    # Of a fixed size; it only spares texts and words that the joins would leave out anyway.
+    wanted = np.zeros((2, BUCKETS), bool)
+    for k, c in enumerate(("doc", "line")):
+        bucket = F.explode(F.array(*(F.pmod(f"{side}.{c}", F.lit(BUCKETS)) for side in "le"))).alias("b")
+        wanted[k][pairs.select(bucket).distinct().toArrow()["b"].to_numpy()] = True
     words = lines_of(docs, common, wanted).groupBy("words_hash").agg(F.first("words").alias("words"))
+    pairs = pairs.select("later", "earlier", F.col("l.line").alias("x"), F.col("e.line").alias("y"))
     both = pairs.join(words.toDF("x", "a"), "x").join(words.toDF("y", "b"), "y")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("later", "earlier")
@@ -259,12 +245,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     earlier line. Equal rows count as one document.
     """
     common = count_words(docs)
-    every = stored(lines_of(docs, common), "lines")
-    distinct = every.groupBy("words_hash").agg(
-        F.min(F.struct("doc_id", "line", "doc")).alias("first"),
-        *(F.first(c).alias(c) for c in (*SIGNATURE, "size", "words")),
-    )
-    sets = stored(distinct.orderBy("first").withColumn("age", F.monotonically_increasing_id()), "line-sets")
+    with held(lines_of(docs, common), "lines") as every:
+        distinct = every.groupBy("words_hash").agg(
+            F.min(F.struct("doc_id", "line", "doc")).alias("first"),
+            *(F.first(c).alias(c) for c in (*SIGNATURE, "size", "words")),
+        )
+        sets = stored(distinct.orderBy("first").withColumn("age", F.monotonically_increasing_id()), "line-sets")
+        occurring = stored(every.select("doc", "doc_id", "line", "words_hash"), "line-places")
     # The most alike of the proposed lines is verified first, the others if it fails.
     proposed = stored(
         candidates(sets, F.lit(True), PROPOSED).groupBy("later").agg(
@@ -285,7 +272,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     known = places.join(
         origin.groupBy("later").agg(F.min("of").alias("of")), places["age"] == F.col("later"), "left"
     ).select("words_hash", "first", "of")
-    occurring = every.select("doc", "doc_id", "line", "words_hash").join(known, "words_hash")
+    occurring = occurring.join(known, "words_hash")
     repeated = F.struct("doc_id", "line", "doc") != F.col("first")
     return occurring.where(repeated | F.col("of").isNotNull()).select(
         "doc", "line", F.coalesce("of", "first")["doc_id"].alias("copy_of")

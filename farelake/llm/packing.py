@@ -45,9 +45,16 @@ PIECES_SCHEMA = T.StructType(
 PLAIN_WORD = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([.,]?)")
 
 
+# Marks that join with a small letter, but not with its capital.
+SMALL_ONLY = "\u0308\u030a\u030c\u0331"
+
+
 def small_letters(text: str) -> str:
-    """`text` with A-Z in lower case, save the names of special tokens."""
-    return text if "<|" in text else text.encode().lower().decode()
+    """`text` with A-Z in lower case; as it is, if it may name a special token or
+    would then have letters that its capitals do not make."""
+    if "<|" in text or any(mark in text for mark in SMALL_ONLY):
+        return text
+    return text.encode().lower().decode()
 
 
 @lru_cache(maxsize=2)

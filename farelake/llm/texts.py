@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,11 @@ class WordMemo(dict):
         self._encode, self._limit = encode, limit
         self._older: dict = {}
 
+    def forget(self) -> None:
+        """Free the memory of all values."""
+        self.clear()
+        self._older = {}
+
     def learn(self, words: Iterable) -> None:
         """Make sure that every word of `words` has its value."""
         distinct = set(words)
@@ -97,12 +103,7 @@ def struct_array(rows: list[tuple], kind: T.StructType) -> pa.StructArray:
     )
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to the session's shared folder and read it back.
-
-    The stored rows cut the lineage: a lost executor costs no earlier step.
-    The files stay for as long as results that read them may be used.
-    """
+def _write(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark: SparkSession = df.sparkSession
     path = f"{shared_storage_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     schema = df.schema
@@ -110,4 +111,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     # Spark deletes the shuffle files of finished steps when the driver collects
     # its garbage, which it would seldom do by itself.
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path), path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to the session's shared folder and read it back.
+
+    The stored rows cut the lineage: a lost executor costs no earlier step.
+    The files stay for as long as results that read them may be used.
+    """
+    return _write(df, name)[0]
+
+
+@contextmanager
+def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """`df` stored for the time of a `with` block, whose results must be stored themselves."""
+    table, path = _write(df, name)
+    yield table
+    folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,18 @@ _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
 
 
+# Text hashed at once: its running sums fit in the cache of a core.
+HASHED_BYTES = 1 << 18
+
+
+@cache
+def _usual_powers(step: int) -> np.ndarray:
+    return np.cumprod(np.full(2 * HASHED_BYTES, step, np.uint64))
+
+
 def _powers(step: int, size: int) -> np.ndarray:
+    if size <= 2 * HASHED_BYTES:
+        return _usual_powers(step)[:size]
     return np.cumprod(np.full(size, step, np.uint64))
 
 
