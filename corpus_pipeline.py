@@ -22,9 +22,13 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones teach."""
-    found = language_id.language(F.col("text"), language_id.learn(docs))
-    return docs.where(~found["rejected"])
+    """Documents in one of the languages that the labelled ones teach; all, if none has a label.
+
+    Null texts and those without a letter are in no language and go. Repeated rows
+    are judged alike.
+    """
+    models = language_id.learn(docs)
+    return docs.where(~language_id.language(F.col("text"), models)["rejected"]) if models.names else docs
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
