@@ -46,7 +46,7 @@ PLAIN_WORD = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([.,]?)")
 
 
 # Marks that join with a small letter, but not with its capital.
-SMALL_ONLY = "\u0308\u030a\u030c\u0331"
+SMALL_ONLY = "\u0308\u030a\u030c\u0331\u0344"
 
 
 def small_letters(text: str) -> str:
