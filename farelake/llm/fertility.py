@@ -31,6 +31,9 @@ BAND_WIDTHS = 2.5
 # Three standard errors of a mean over tokens whose lengths spread by about one
 # character: short documents may stray further, by this over the root of their tokens.
 STRAY = 3.0
+# Tokens over which variety is judged at once. Long texts repeat more of their
+# words than short ones, so variety over a whole text would fall with its length.
+STRETCH = 256
 # Emoji or a foreign name may take single bytes in any language.
 BYTE_SHARE = 0.05
 
@@ -78,15 +81,24 @@ def repeated_lines(text: str) -> int:
 
 
 def token_measures(ids: np.ndarray, is_byte: np.ndarray, chars: int) -> tuple[float, float, float]:
-    """Characters per token, share of byte tokens, and token entropy over the
-    most that so many tokens could have."""
+    """Characters per token, share of byte tokens, and token variety.
+
+    Variety is the entropy of the tokens over the most that so many tokens could
+    have, averaged over equal stretches of at most `STRETCH` tokens.
+    """
     n = len(ids)
     if n == 0:
         return 0.0, 0.0, 0.0
-    ordered = np.sort(ids)
-    counts = np.diff(np.flatnonzero(np.diff(ordered)) + 1, prepend=0, append=n)
-    entropy = np.log2(n) - float((counts * np.log2(counts)).sum()) / n
-    return chars / n, float(is_byte[ids].mean()), entropy / np.log2(n) if n > 1 else 1.0
+    if n == 1:
+        return float(chars), float(is_byte[ids[0]]), 1.0
+    stretch = np.arange(n) * -(-n // STRETCH) // n
+    ordered = np.sort(stretch << 32 | ids)
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    counts = np.diff(first, append=n)
+    size = np.bincount(stretch)
+    lost = np.bincount(ordered[first] >> 32, counts * np.log2(counts)) / size
+    variety = np.average(1 - lost / np.log2(size), weights=size)
+    return chars / n, float(is_byte[ids].mean()), float(variety)
 
 
 def measures(text: Column, model: bytes) -> Column:

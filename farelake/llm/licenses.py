@@ -48,7 +48,21 @@ TAG = "spdx license identifier"
 TAG_LINE = re.compile(r"spdx-license-identifier:[ \t]*([^\n]*)", re.I)
 
 # Licences whose terms leave use and redistribution open.
-OPEN = frozenset({"mit", "apache", "bsd", "isc", "zlib", "bsl", "cc0", "cc-by", "unlicense"})
+OPEN = frozenset({"mit", "apache", "bsd", "isc", "zlib", "bsl", "cc0", "cc-by", "unlicense", "0bsd"})
+
+# Families of licences that identifiers name, without their versions.
+FAMILIES = frozenset(
+    """
+    0bsd aal afl agpl apache apsl artistic beerware blueoak bsd bsl busl cc-by cc-by-nc cc-by-nc-nd
+    cc-by-nc-sa cc-by-nd cc-by-sa cc-pddc cc0 cddl cecill cecill-b cecill-c cpal cpl curl ecl efl elastic epl
+    etalab eudatagrid eupl fsfap fsful ftl gfdl gpl hpnd icu ijg imagemagick intel ipa ipl isc json lgpl libpng
+    libtiff lpl lppl mit mit-cmu motosoto mpl ms-pl ms-rl mulanpsl naumen ncsa ngpl nokia npl ntp odbl odc-by
+    ofl ogl-uk oldap openssl osl pddl php postgresql psf python qpl rpl rpsl ruby sgi-b sissl sleepycat spl
+    sspl tcl unicode unicode-dfs unlicense upl vim vsl w3c watcom wtfpl x11 xnet zend zlib zpl
+    """.split()
+)
+# Licences that a project defines itself are named with this in front.
+OWN = "licenseref-"
 
 LONG, STRING = T.LongType(), T.StringType()
 FOUND = struct_of(
@@ -72,7 +86,8 @@ def evaluate(expression: str, is_open: Callable[[str], bool] = OPEN.__contains__
     """The licences that an expression names, and whether its terms are open.
 
     Reads as much of the text as forms an expression. An exception after
-    `with` leaves its licence as it is. Text that is no expression is not open.
+    `with` leaves its licence as it is. A word that is no known identifier ends
+    the expression. Text that is no expression is not open.
     """
     values: list[bool] = []
     waiting: list[str] = []
@@ -90,6 +105,8 @@ def evaluate(expression: str, is_open: Callable[[str], bool] = OPEN.__contains__
         elif operand and word not in PRECEDENCE and word != ")":
             exception = bool(waiting) and waiting[-1] == "with"
             label = label_of(word)
+            if not exception and label not in FAMILIES and not label.startswith(OWN):
+                break
             if not exception:
                 labels.add(label)
             values.append(is_open(label))
@@ -152,10 +169,11 @@ def scan(text: str) -> tuple:
         more.add(label)
     is_open = bool(base | more) and (base | more) <= OPEN
     if tagged:
-        for expression in TAG_LINE.findall(text):
-            labels, is_open = evaluate(expression)
-            more |= labels
-            doubt *= 1 - TAG_WEIGHT * bool(labels)
+        # Tags that name no licence say nothing; the others hold together.
+        named = [(labels, terms) for labels, terms in map(evaluate, TAG_LINE.findall(text)) if labels]
+        more = more.union(*(labels for labels, _ in named))
+        is_open = all(terms for _, terms in named) if named else is_open
+        doubt *= (1 - TAG_WEIGHT) ** len(named)
     return (
         len(words), len(places), min(places, default=None), max(places, default=None),
         ",".join(sorted(base)), ",".join(sorted(base | more)), is_open, 1 - doubt,

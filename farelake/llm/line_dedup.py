@@ -21,8 +21,6 @@ from farelake.llm.texts import held, stored, text_slices
 from farelake.llm.words import HASHED_BYTES, MIX, range_hashes
 
 SIMILARITY = 0.8
-# Lines of fewer different words are left alone: headings, greetings, list marks.
-MIN_WORDS = 5
 
 # Words are counted in so many buckets, whose table every task receives.
 BUCKETS = 1 << 22
@@ -83,7 +81,7 @@ def leading(size: np.ndarray) -> np.ndarray:
 
 
 def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
-    """Every line of at least `MIN_WORDS` different words, with its leading words from the rarest on.
+    """Every line that has a word, with its leading words from the rarest on.
 
     With `wanted`, which marks buckets of documents and of `words_hash`, only the
     lines of those buckets, with all their words.
@@ -112,9 +110,7 @@ def lines_of(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = No
                     total = np.add.reduceat(key * MIX ^ (key >> np.uint64(7)), start)
                     bit, part = np.uint64(1) << (key >> np.uint64(58)), (key >> np.uint64(56)) & np.uint64(3)
                     signature = [np.bitwise_xor.reduceat(np.where(part == k, bit, 0), start) for k in range(4)]
-                    keep = size >= MIN_WORDS
-                    if wanted is not None:
-                        keep &= wanted[1][total % np.uint64(BUCKETS)]
+                    keep = np.ones(len(size), bool) if wanted is None else wanted[1][total % np.uint64(BUCKETS)]
                     taken = np.where(keep, leading(size) if wanted is None else size, 0)
                     inside = np.arange(len(word)) - np.repeat(start, size) < np.repeat(taken, size)
                     first = np.cumsum([0, *(t.count("\n") + 1 for t in texts)])
@@ -241,7 +237,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line to remove: `doc` (see `identity`), `line` from 0, and `copy_of`.
 
     A line is removed if an earlier one matches it, in order of doc_id and line;
-    documents without an id come first. `copy_of` is the doc_id that has the
+    documents without an id come first. Blank lines stay. `copy_of` is the doc_id that has the
     earlier line. Equal rows count as one document.
     """
     common = count_words(docs)

@@ -133,6 +133,16 @@ def test_noise_is_out_of_its_languages_band(spark):
     assert fertility.repeated_words("a b c d a b c".encode().split()) == 6
 
 
+def test_long_texts_are_as_varied_as_their_parts():
+    rnd = np.random.default_rng(4)
+    none = np.zeros(5000, bool)
+    parts = [(rnd.zipf(1.3, 500) % 5000).astype(np.uint32) for _ in range(300)]
+    short, long = (fertility.token_measures(np.concatenate(parts[:n]), none, 1)[2] for n in (3, 300))
+    assert abs(short - long) < 0.02
+    assert fertility.token_measures(np.full(9000, 7, np.uint32), none, 1)[2] == 0
+    assert fertility.token_measures(np.arange(2, dtype=np.uint32), none, 3) == (1.5, 0.0, 1.0)
+
+
 def test_top_k_equals_all_scores(spark):
     rnd = np.random.default_rng(1)
     x = rnd.integers(-3, 4, (300, 5)) / 64
@@ -157,6 +167,15 @@ def test_licence_expressions_follow_precedence():
     assert (words, base, first, last, labels[0]) == (8, 3, 1, 6, "gpl,mit")
 
 
+def test_licence_tags_name_known_licences_only():
+    tag = "SPDX-License-Identifier: "
+    labels, is_open = licenses.scan(tag + "see the LICENSE file")[5:7]
+    assert (labels, is_open) == ("", False)
+    assert licenses.scan(f"{tag}GPL-2.0-only\n{tag}MIT")[5:7] == ("gpl,mit", False)
+    assert licenses.scan(f"{tag}MIT\n{tag}as stated\n{tag}BSD-3-Clause")[5:7] == ("bsd,mit", True)
+    assert licenses.scan(f"{tag}LicenseRef-Acme OR ISC")[5:7] == ("isc,licenseref-acme", True)
+
+
 def test_languages_are_told_apart_on_new_texts(spark):
     other = "der die und von zu mit sich auf für nicht".split()
     texts = [prose(k, 60) for k in range(30)] + [prose(k, 60, other) for k in range(30)]
@@ -178,13 +197,14 @@ def test_repeated_lines_equal_brute_force(spark):
             for _ in range(rnd.randint(0, 1 + len(line) // 6)):
                 line[rnd.randrange(len(line))] = f"n{rnd.randint(0, 10**6)}"
             lines.append(" ".join(line))
+        lines.append(" ".join(rnd.choices("see also the notes below".split(), k=rnd.randint(0, 6))))
         texts.append("\n".join(lines))
     docs = table(spark, texts)
     seen, want = [], set()
     for k, t in enumerate(texts):
         for number, line in enumerate((t or "").split("\n")):
             words = set(line.encode().lower().split())
-            if len(words) < line_dedup.MIN_WORDS:
+            if not words:
                 continue
             if any(len(words & s) >= 0.8 * len(words | s) for s in seen):
                 want.add((k, number))
