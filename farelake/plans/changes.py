@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelake.operators import changes as ch
 from farelake.operators.kpis import daily_kpis, with_revenue
 from farelake.operators.refine import refine
-from farelake.plans import inputs
+from farelake.plans import inputs, versions
 from farelake.plans.incremental import (
     backfill_range,
     dates_in,
@@ -391,17 +391,13 @@ def _stored_history(spark: SparkSession, tables_dir: str) -> Lake:
     change batches appended after it; stored by _version so a snapshot reads
     only the versions it needs."""
     lake = Lake.new(spark, "history")
-    path = lake.path("history")
+    path = lake.path(versions.HISTORY)
     write_table(ch.history_base(_dedup_state(spark, tables_dir)), path, partition_by=["_version"])
     changes = ch.history_changes(_keyed_changes(spark, tables_dir))
     write_table(changes, path, mode="append", partition_by=["_version"])
     return lake
 
 
-def _history(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(lake.path("history"))
-
-
 def silver_snapshot_as_of_sql(n: int) -> str:
     return CHANGES_SQL + "," + _snapshot_sql(n, "snap") + f" SELECT {_STATE}, CAST(v AS BIGINT) AS _version FROM snap"
 
@@ -410,9 +406,13 @@ SILVER_SNAPSHOT_AS_OF_SQL = silver_snapshot_as_of_sql(8)
 
 
 def silver_snapshot_as_of(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
-    """The trip table as it stood at change version n, from the stored history."""
+    """The trip table as it stood at change version n, from the stored history.
+
+    The state halfway is stored first; version n needs it and only the later changes.
+    """
     lake = _stored_history(spark, tables_dir)
-    return ch.snapshot_as_of(_history(spark, lake), n)
+    versions.store_state(spark, lake, n // 2)
+    return versions.snapshot(spark, lake, n)
 
 
 GOLD_AS_OF_VERSION_SQL = (
@@ -423,7 +423,7 @@ GOLD_AS_OF_VERSION_SQL = (
 def gold_as_of_version(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
     """Daily KPIs as they stood at change version n."""
     lake = _stored_history(spark, tables_dir)
-    return daily_kpis(ch.snapshot_as_of(_history(spark, lake), n))
+    return daily_kpis(versions.snapshot(spark, lake, n))
 
 
 def _diff_sql(old: str, new: str) -> str:
@@ -443,7 +443,7 @@ CHANGE_CAPTURE_BETWEEN_VERSIONS_SQL = (
 def change_capture_between_versions(spark: SparkSession, tables_dir: str, a: int = 0, b: int = 8) -> DataFrame:
     """Trips inserted, updated or deleted between versions a and b."""
     lake = _stored_history(spark, tables_dir)
-    return ch.changes_between(_history(spark, lake), a, b)
+    return versions.changes_between(spark, lake, a, b)
 
 
 EXTRACT_DIFF_REEXPORT_SQL = (
@@ -468,11 +468,17 @@ old AS (SELECT * FROM dedup WHERE trip_date BETWEEN DATE '2025-01-15' AND DATE '
 def extract_diff_reexport(
     spark: SparkSession, tables_dir: str, lo: dt.date = BACKFILL_LO, hi: dt.date = BACKFILL_HI
 ) -> DataFrame:
-    """Trips the re-delivery added, dropped or revised against the first one."""
+    """Trips the re-delivery added, dropped or revised against the first one.
+
+    Both are stored as extracts; only dates whose digests differ are compared.
+    """
     old = _dedup_state(spark, tables_dir).filter(F.col("trip_date").between(F.lit(lo), F.lit(hi)))
     reexport = inputs.refined_trips(spark, tables_dir, inputs.REEXPORT)
     new = ch.trip_state(ch.dedup_by_key(reexport))
-    return ch.diff_states(old, new)
+    lake = Lake.new(spark, "extracts")
+    versions.store_extract(old, lake.path("old"))
+    versions.store_extract(new, lake.path("new"))
+    return versions.extract_changes(spark, lake.path("old"), lake.path("new"))
 
 
 GOLD_RESTATEMENT_BY_LATE_ROWS_SQL = (
