@@ -135,6 +135,21 @@ def identity() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _partnered(word: np.ndarray, size: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which lines meet one at the same word whose size lets the two match.
+
+    The words from `place` on must suffice for what both share, so a line that
+    first meets others at a late word needs smaller ones. Lines made from one
+    template are of one size and meet late: none of them is compared.
+    """
+    group = np.cumsum(np.diff(word, prepend=~word[:1]) != 0) << 32
+    least = np.ceil(size * SIMILARITY - 1e-6).astype(np.int64)
+    most = np.floor((size - place) * (1 + SIMILARITY) / SIMILARITY - size + 1e-6).astype(np.int64)
+    sizes = np.sort(group + size)
+    fit = np.searchsorted(sizes, group + most, side="right") - np.searchsorted(sizes, group + least)
+    return fit > (most >= size)  # the line itself fits as well
+
+
 def _propose(postings: pa.Table, most: int | None) -> pa.RecordBatch:
     """Pairs of lines at the same word that may match, from postings in order of word and age.
 
@@ -144,6 +159,8 @@ def _propose(postings: pa.Table, most: int | None) -> pa.RecordBatch:
     word, line, signature, packed = (postings[c].to_numpy() for c in postings.column_names)
     signature = signature.view(np.uint64)
     size, place, asks = packed >> 32, (packed >> 1) & 0x7FFFFFFF, packed & 1 == 1
+    fit = _partnered(word, size, place)
+    word, line, signature, size, place, asks = (x[fit] for x in (word, line, signature, size, place, asks))
     start = np.flatnonzero(np.diff(word, prepend=~word[:1]))
     before = np.arange(len(word)) - np.repeat(start, np.diff(start, append=len(word)))
     open_ = np.flatnonzero((before > 0) & asks)

@@ -214,3 +214,9 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(r.doc_id, r.line) for r in found.collect()} == want and want
     left = line_dedup.without_repeated_lines(docs)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} >= set(range(len(ODD)))
+
+
+def test_lines_of_one_template_are_not_compared(spark):
+    # Ten words, the eight commonest of them equal: no two lines match.
+    texts = [f"a{k} b{k} dear guest your order is on its way" for k in range(30_000)]
+    assert line_dedup.repeated_lines(table(spark, texts)).count() == 0
