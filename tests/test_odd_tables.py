@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators import changes as ch
-from farelake.plans import analytics, changes, inputs, pipeline
+from farelake.plans import analytics, changes, inputs, pipeline, versions
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +48,12 @@ def test_duplicate_report_matches_collisions(spark, odd_dir):
 
 
 def test_snapshot_history_laws(spark, odd_dir):
-    history = changes._history(spark, changes._stored_history(spark, odd_dir))
-    v0 = ch.snapshot_as_of(history, 0).drop("_version")
+    lake = changes._stored_history(spark, odd_dir)
+    v0 = versions.snapshot(spark, lake, 0).drop("_version")
     dedup = ch.trip_state(ch.dedup_by_key(inputs.refined_trips(spark, odd_dir)))
     assert v0.exceptAll(dedup).count() == 0 and dedup.exceptAll(v0).count() == 0
-    diff = ch.changes_between(history, 0, 8)
-    v8 = ch.snapshot_as_of(history, 8)
+    diff = versions.changes_between(spark, lake, 0, 8)
+    v8 = versions.snapshot(spark, lake, 8)
     inserted = diff.filter(F.col("change_type") == "insert").count()
     deleted = diff.filter(F.col("change_type") == "delete").count()
     assert v8.count() == v0.count() + inserted - deleted
