@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.changes import keyed_changes
 from farelake.operators.statements import (
+    DELETE,
     DELETED,
     PROCESSED,
     change_statements,
@@ -28,7 +29,7 @@ from farelake.operators.statements import (
 from farelake.plans import inputs
 from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, stage
 from farelake.plans.inputs import SILVER_ROWS_SQL, timed_rows_sql
-from farelake.plans.layers import clustered_by_pickup
+from farelake.plans.layers import in_pickup_order
 from farelake.schema import STATE_COLUMNS, TIE_COLUMNS
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
 from farelake.sources import Lake, read_layer_if_present
@@ -45,23 +46,27 @@ def merge_statements(
     replaced before silver, so a run that fails in between is completed by
     merging the same batch again. Returns the dates.
     """
-    new = stage(spark, reduced(batch), lake)
-    dates = dates_in(new)
+    dates = dates_in(batch)
     if not dates:
         return dates
     path = lake.path("statements")
+    told = batch.where(F.col("trip_date").isNotNull())
     stored = read_layer_if_present(spark, path)
     if stored is not None:
-        known = stored.where(F.col("trip_date").isin(dates)).select(*new.columns)
-        new = stage(spark, reduced(known.unionByName(new)), lake)
-    replace_dates(spark, path, new.hint("rebalance", "trip_date"), dates, present=dates)
-    trips = stage(spark, current_trips(new, settings), lake)
-    # A date of which only deletes are known has no trip.
-    replace_dates(spark, lake.silver, clustered_by_pickup(trips), dates)
+        told = stored.where(F.col("trip_date").isin(dates)).select(*batch.columns).unionByName(told)
+    replace_dates(spark, path, in_pickup_order(reduced(told)), dates, present=dates)
+    said = spark.read.parquet(path).where(F.col("trip_date").isin(dates))
+    trips = in_pickup_order(current_trips(said, settings))
+    replace_dates(spark, lake.silver, trips, dates, present=dates_with_trips(said))
     refresh_gold(spark, lake.silver, lake.gold, dates, lake, settings=settings)
     return dates
 
 
+def dates_with_trips(statements: DataFrame) -> list[dt.date]:
+    """The dates of which a trip is described; of others only deletes are known."""
+    return dates_in(statements.where(F.col("kind") != DELETE))
+
+
 def refresh_history(
     spark: SparkSession, lake: Lake, dates: list[dt.date], settings: TripSettings = DEFAULT_SETTINGS
 ) -> None:
@@ -74,7 +79,8 @@ def refresh_history(
     if not dates:
         return
     said = spark.read.parquet(lake.path("statements")).where(F.col("trip_date").isin(dates))
-    replace_dates(spark, lake.path("history"), clustered_by_pickup(state_spans(said, settings)), dates)
+    spans = in_pickup_order(state_spans(said, settings))
+    replace_dates(spark, lake.path("history"), spans, dates, present=dates_with_trips(said))
     spans = spark.read.parquet(lake.path("history")).where(F.col("trip_date").isin(dates))
     replace_dates(spark, lake.path("ledger"), stage(spark, daily_adjustments(spans, settings), lake), dates)
     booked = spark.read.parquet(lake.path("ledger")).where(F.col("trip_date").isin(dates))
