@@ -1,10 +1,10 @@
 """One current trip table kept from several feeds: landed reports and change messages.
 
-The lakehouse stores the reduced statements beside silver, both by trip date. A
-trip key contains the pickup time, so all statements about a trip share its date
-and a batch only touches the dates that it speaks of. Because the stored
-statements do not depend on the order of batches, neither does silver: feeds can
-be merged as they arrive, again after a failure, or late.
+The lakehouse keeps a log of all statements beside silver, to which each batch is
+appended. A trip key contains the pickup time, so all statements about a trip share its
+date and a batch only touches the dates that it speaks of. What the statements tell
+depends neither on their order nor on repeats, so feeds can be merged as they arrive,
+again after a failure, or late.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.changes import keyed_changes
+from farelake.operators.meeting import packed
 from farelake.operators.statements import (
     DELETE,
     DELETED,
@@ -22,7 +23,6 @@ from farelake.operators.statements import (
     change_statements,
     current_trips,
     daily_adjustments,
-    reduced,
     report_statements,
     state_spans,
 )
@@ -32,7 +32,7 @@ from farelake.plans.inputs import SILVER_ROWS_SQL, timed_rows_sql
 from farelake.plans.layers import in_pickup_order
 from farelake.schema import STATE_COLUMNS, TIE_COLUMNS
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
-from farelake.sources import Lake, read_layer_if_present
+from farelake.sources import Lake, write_table
 
 _STATE = ", ".join(STATE_COLUMNS)
 
@@ -42,26 +42,26 @@ def merge_statements(
 ) -> list[dt.date]:
     """Merge a batch of statements into silver and refresh gold over live trips.
 
-    Only the trip dates of the batch are read and rewritten. The statements are
-    replaced before silver, so a run that fails in between is completed by
+    Only the trip dates of the batch are rewritten. The statements are stored
+    before silver, so a run that fails in between is completed by
     merging the same batch again. Returns the dates.
     """
     dates = dates_in(batch)
     if not dates:
         return dates
-    path = lake.path("statements")
-    told = batch.where(F.col("trip_date").isNotNull())
-    stored = read_layer_if_present(spark, path)
-    if stored is not None:
-        told = stored.where(F.col("trip_date").isin(dates)).select(*batch.columns).unionByName(told)
-    replace_dates(spark, path, in_pickup_order(reduced(told)), dates, present=dates)
-    said = spark.read.parquet(path).where(F.col("trip_date").isin(dates))
-    trips = in_pickup_order(current_trips(said, settings))
+    write_table(packed(batch.where(F.col("trip_date").isNotNull())), lake.path("statements"), mode="append")
+    said = statements_of(spark, lake, dates)
+    trips = in_pickup_order(current_trips(said, settings).select(*STATE_COLUMNS, PROCESSED, DELETED))
     replace_dates(spark, lake.silver, trips, dates, present=dates_with_trips(said))
     refresh_gold(spark, lake.silver, lake.gold, dates, lake, settings=settings)
     return dates
 
 
+def statements_of(spark: SparkSession, lake: Lake, dates: list[dt.date]) -> DataFrame:
+    """The stored statements about trips of `dates`, as they were sent, with packed keys."""
+    return spark.read.parquet(lake.path("statements")).where(F.col("trip_date").isin(dates))
+
+
 def dates_with_trips(statements: DataFrame) -> list[dt.date]:
     """The dates of which a trip is described; of others only deletes are known."""
     return dates_in(statements.where(F.col("kind") != DELETE))
@@ -78,7 +78,7 @@ def refresh_history(
     """
     if not dates:
         return
-    said = spark.read.parquet(lake.path("statements")).where(F.col("trip_date").isin(dates))
+    said = statements_of(spark, lake, dates)
     spans = in_pickup_order(state_spans(said, settings))
     replace_dates(spark, lake.path("history"), spans, dates, present=dates_with_trips(said))
     spans = spark.read.parquet(lake.path("history")).where(F.col("trip_date").isin(dates))

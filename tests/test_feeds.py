@@ -72,6 +72,15 @@ def test_feeds_give_the_same_table_in_any_order(spark):
     assert seen[1] == seen[0]
 
 
+def test_a_merge_stores_only_what_is_new(spark):
+    lake = Lake.new(spark)
+    feeds.merge_statements(spark, lake, report_statements(reports(spark, (trip(0), 2), (trip(1), 2))))
+    before = set(spark.read.parquet(lake.path("statements")).inputFiles())
+    feeds.merge_statements(spark, lake, change_statements(changes(spark, ("D", trip(1), 6))))
+    log = spark.read.parquet(lake.path("statements"))
+    assert before < set(log.inputFiles()) and log.count() == 3
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_all_feeds_equal_their_statement_in_sql(spark, data_dir, folder):
     tables = f"{data_dir}/{folder}"

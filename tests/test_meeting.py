@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators import changes as ch
-from farelake.operators.meeting import TOGETHER, met
-from farelake.operators.statements import current_trips, reduced, report_statements, state_spans
+from farelake.operators.meeting import TOGETHER, met, packed, unpacked
+from farelake.operators.statements import current_trips, daily_adjustments, reduced, report_statements, state_spans
 from farelake.plans.layers import in_pickup_order
 from tests.test_feeds import reports, trip
 
@@ -41,3 +41,15 @@ JOBS = {
 def test_trips_are_shuffled_once(silver, job):
     plan = in_pickup_order(JOBS[job](silver))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1, plan
+
+
+def test_keys_that_a_trip_tells_itself_are_left_out(silver):
+    short = packed(silver)
+    assert short.where("trip_key is not null or octet_length(_digits) > 0").count() == 0
+    assert unpacked(short).select(*silver.columns).exceptAll(silver).count() == 0
+
+
+def test_adjustments_shuffle_sums_only(spark, silver, tmp_path):
+    state_spans(report_statements(silver)).write.parquet(f"{tmp_path}/spans")
+    plan = daily_adjustments(spark.read.parquet(f"{tmp_path}/spans"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Window" not in plan and "partial_sum" in plan, plan
