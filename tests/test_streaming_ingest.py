@@ -65,6 +65,7 @@ def test_bronze_stream_takes_each_file_once_across_restarts(spark):
     per_batch = bronze.groupBy("batch_id").agg(F.count_distinct("ingested_at").alias("n"), F.count_distinct("landing_file").alias("f"))
     assert [tuple(r)[1:] for r in per_batch.collect()] == [(1, 1), (1, 1)]
     assert bronze.filter(~F.col("source_file").contains("landing")).count() == 0
+    assert all(f.endswith(".zstd.parquet") for f in bronze.inputFiles())
 
 
 def test_incremental_gold_equals_deduplicated_refresh(spark):
