@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from farelake.plans.incremental import replace_partitions
+from farelake.plans.layers import clustered_by_pickup, range_clustered
 from farelake.plans.pipeline import pickup_overlap, rewrite_clustered
 from farelake.sources import Lake
+from tests.test_feeds import reports, trip
 
 
 def test_only_overlapping_dates_are_rewritten(spark):
@@ -30,3 +32,11 @@ def test_only_overlapping_dates_are_rewritten(spark):
     assert rows() == before and files(1) == untouched
     assert all(r.overlap <= 1 for r in pickup_overlap(spark.read.parquet(lake.silver), 100).collect())
     assert rewrite_clustered(spark, lake, page_rows=100) == []
+
+
+def test_clustering_sends_no_keys_that_trips_tell_themselves(spark, tmp_path):
+    reports(spark, (trip(0), 2), (trip(1), 2)).write.parquet(f"{tmp_path}/silver")
+    silver = spark.read.parquet(f"{tmp_path}/silver")
+    for clustered in (clustered_by_pickup(silver), range_clustered(silver)):
+        assert "_digits" in clustered._jdf.queryExecution().executedPlan().toString()
+        assert clustered.exceptAll(silver).count() == 0 and clustered.columns == silver.columns
