@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators import changes as ch
+from farelake.operators import meeting
 from farelake.operators.meeting import TOGETHER, met, packed, unpacked
 from farelake.operators.statements import current_trips, daily_adjustments, reduced, report_statements, state_spans
-from farelake.plans.layers import in_pickup_order
+from farelake.plans.layers import in_pickup_order, range_clustered
 from tests.test_feeds import reports, trip
 
 
@@ -53,3 +54,13 @@ def test_adjustments_shuffle_sums_only(spark, silver, tmp_path):
     state_spans(report_statements(silver)).write.parquet(f"{tmp_path}/spans")
     plan = daily_adjustments(spark.read.parquet(f"{tmp_path}/spans"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Window" not in plan and "partial_sum" in plan, plan
+
+
+@pytest.mark.parametrize("deal", [met, range_clustered])
+def test_larger_tables_are_dealt_over_more_tasks(spark, silver, monkeypatch, deal):
+    monkeypatch.setattr(meeting, "TASK_BYTES", 100)
+    rows = deal(silver)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert f", {meeting.more_tasks(silver)[0]})" in plan, plan
+    assert meeting.more_tasks(silver)[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.select(*silver.columns).exceptAll(silver).count() == 0 and rows.count() == silver.count()
