@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from farelake.functions import utc_date
 from farelake.operators.kpis import kpis_by
+from farelake.operators.meeting import more_tasks
 from farelake.schema import TRIP_COLUMNS
 from farelake.plans.incremental import dates_in, merge_latest, replace_dates, stage
 from farelake.sources import Lake, read_layer, read_layer_if_present, replace_partitions, write_table
@@ -132,7 +133,9 @@ def first_reports(rows: DataFrame) -> DataFrame:
     """One row per distinct report content (the 14 trip columns, null equal
     to null) with the least landed_at and the least landing_file landed then."""
     first = F.min(F.struct("landed_at", "landing_file")).alias("_first")
-    return rows.groupBy(*TRIP_COLUMNS).agg(first).select(
+    # Dealt first, so that rows are sorted once, and by tasks whose number follows the size of the table.
+    together = rows.repartition(*more_tasks(rows), "pickup_datetime", "dropoff_datetime", "PULocationID")
+    return together.groupBy(*TRIP_COLUMNS).agg(first).select(
         *TRIP_COLUMNS,
         F.col("_first.landed_at").alias("first_landed_at"),
         F.col("_first.landing_file").alias("first_landing_file"),
@@ -166,27 +169,19 @@ def merge_first_reports(spark: SparkSession, bronze_dir: str, lake: Lake) -> lis
         write_table(staged, report_path, partition_by=[REPORT_PARTITION])
         dates = dates_in(staged, REPORT_PARTITION)
     else:
-        known = stored.select(
-            "content_hash",
-            F.struct("first_landed_at", "first_landing_file").alias("_old"),
-            F.col(REPORT_PARTITION).alias("_old_date"),
+        first = F.struct("first_landed_at", "first_landing_file")
+        tasks = more_tasks(stored)
+        known = stored.select("content_hash", first.alias("_old"), F.col(REPORT_PARTITION).alias("_old_date"))
+        both = staged.repartition(*tasks, "content_hash").join(
+            known.repartition(*tasks, "content_hash"), "content_hash", "left"
         )
-        incoming = staged.withColumn("_new", F.struct("first_landed_at", "first_landing_file"))
-        matched = incoming.join(known, "content_hash")
-        earlier = matched.filter(F.col("_new") < F.col("_old"))
-        changes = (
-            incoming.join(known, "content_hash", "left_anti")
-            .select(*incoming.columns)
-            .unionByName(earlier.select(*incoming.columns))
-            .drop("_new")
-        )
-        changes = stage(spark, changes, lake)
-        moved = earlier.select(F.col("_old_date").alias(REPORT_PARTITION), "content_hash")
-        dates = sorted(set(dates_in(changes, REPORT_PARTITION)) | set(dates_in(moved, REPORT_PARTITION)))
+        changes = stage(spark, both.where(F.col("_old").isNull() | (first < F.col("_old"))).drop("_old"), lake)
+        moved = changes.where("_old_date is not null").select("content_hash", "_old_date")
+        dates = sorted(set(dates_in(changes, REPORT_PARTITION)) | set(dates_in(moved, "_old_date")))
         in_dates = stored.filter(F.col(REPORT_PARTITION).isin(dates))
-        kept = in_dates.join(changes.select("content_hash"), "content_hash", "left_anti").select(*stored.columns)
-        rows = kept.unionByName(changes.select(*stored.columns))
-        # Staged first, as the rows come from the dates they replace.
-        replace_dates(spark, report_path, stage(spark, rows, lake), dates, partition_col=REPORT_PARTITION)
+        kept = in_dates.join(moved, "content_hash", "left_anti").select(*stored.columns)
+        replace_dates(
+            spark, report_path, kept.unionByName(changes.select(*stored.columns)), dates, partition_col=REPORT_PARTITION
+        )
     _store_mark(spark, mark_path, latest)
     return dates

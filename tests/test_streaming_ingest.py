@@ -11,12 +11,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.operators import meeting
 from farelake.operators.changes import dedup_by_key
 from farelake.operators.kpis import daily_kpis
 from farelake.operators.refine import refine
 from farelake.plans.layers import read_gold
 from farelake.sources import Lake
-from farelake.streaming.catchup import count_new_rejects, merge_new_rows, refresh_windows, reject_counts_by_file
+from farelake.streaming.catchup import (
+    count_new_rejects, first_reports, merge_first_reports, merge_new_rows, refresh_windows, reject_counts_by_file,
+)
 from farelake.streaming.ingest import (
     ingest_landing_by_outcome, ingest_landing_to_bronze, ingest_landing_to_refined, quarantined_rows, valid_rows,
 )
@@ -92,8 +95,6 @@ def test_incremental_gold_equals_deduplicated_refresh(spark):
 
 
 def test_first_reports_handle_out_of_order_files(spark):
-    from farelake.streaming.catchup import first_reports, merge_first_reports
-
     lake = Lake(tempfile.mkdtemp(prefix="stream-"))
     landing = lake.path("landing")
     schema = spark.createDataFrame([], SCHEMA).schema
@@ -160,3 +161,11 @@ def test_silver_and_quarantine_hold_each_row_once_after_a_crash(spark, lost):
     assert rejected == {("f1", "no_pickup"): 1, ("f2", "non_positive_duration"): 1}
     assert quarantined_rows(spark, log).where("pickup_datetime = 'junk'").count() == 1
     assert spark.read.parquet(lake.silver).count() == 3
+
+
+def test_first_reports_of_larger_tables_are_sorted_by_more_tasks(spark, sf0001, monkeypatch):
+    rows = spark.read.parquet(f"{sf0001}/trip_records.parquet")
+    monkeypatch.setattr(meeting, "TASK_BYTES", 1000)
+    plan = first_reports(rows)._jdf.queryExecution().executedPlan().toString()
+    tasks = meeting.more_tasks(rows)[0]
+    assert tasks > 8 and plan.count("Exchange") == 1 and f", {tasks})" in plan, plan
