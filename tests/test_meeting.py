@@ -50,6 +50,18 @@ def test_keys_that_a_trip_tells_itself_are_left_out(silver):
     assert unpacked(short).select(*silver.columns).exceptAll(silver).count() == 0
 
 
+def test_times_that_other_columns_tell_are_left_out(spark, silver):
+    """Times written in another way, or with a fraction, arrive as they were."""
+    times = ["pickup_datetime", "dropoff_datetime", "dropoff_ts"]
+    assert packed(silver).where(F.coalesce(*(F.col(c).cast("string") for c in times)).isNotNull()).count() == 0
+    odd = [("2025-01-01T08:00:00", "2025-01-01 08:10:00"), ("2025-01-01 08:00:00.250", "2025-01-01 08:10:00.5"),
+           ("2025-01-01 08:00:00.0", "2025-01-01T08:10:00")]
+    rows = reports(spark, *((trip(0)[:2] + text + trip(0)[4:], 2) for text in odd))
+    rows = rows.unionByName(silver).unionByName(silver.limit(1).withColumns({c: F.lit(None).cast(silver.schema[c].dataType) for c in times}))
+    back = unpacked(packed(rows))
+    assert back.columns == rows.columns and back.exceptAll(rows).count() == 0 and back.count() == rows.count()
+
+
 def test_adjustments_shuffle_sums_only(spark, silver, tmp_path):
     state_spans(report_statements(silver)).write.parquet(f"{tmp_path}/spans")
     plan = daily_adjustments(spark.read.parquet(f"{tmp_path}/spans"))._jdf.queryExecution().executedPlan().toString()
