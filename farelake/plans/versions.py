@@ -77,12 +77,12 @@ def changes_between(
 ) -> DataFrame:
     """Trips inserted, updated or deleted between versions a < b of the stored history.
 
-    Only trips that a change after version a names are looked up in the state at a.
+    The state at a and the changes since meet in one shuffle, each trip once.
     """
     version = F.col("_version")
     later = spark.read.parquet(lake.path(HISTORY)).where((version > a) & (version <= b))
-    before = records_for(spark, lake, a).join(later.select("trip_key").distinct(), "trip_key", "left_semi")
-    return ch.changes_between(before.unionByName(later), a, b, settings)
+    before = records_for(spark, lake, a)
+    return ch.changes_between(before.unionByName(later, allowMissingColumns=True), a, b, settings)
 
 
 def _digests(rows: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def test_stored_states_spare_the_history_before_them(spark, history):
     assert read.count() == 0  # changes up to version 5 come from its state
 
 
+def test_versions_are_compared_in_one_shuffle(spark, history):
+    plan = versions.changes_between(spark, history, 0, 8)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
+
+
 def test_half_written_states_do_not_count(spark, history):
     before = versions.stored_states(spark, history)
     spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
