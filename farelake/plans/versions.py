@@ -2,7 +2,7 @@
 
 A change history keeps every change for good. Full states of some of its versions
 are stored beside it, so a later version needs the nearest state before it and only
-the changes since. Extracts are stored with a digest of each trip date, so two of
+the changes since. Both are kept packed (see `operators.meeting`). Extracts are stored with a digest of each trip date, so two of
 them are compared on the dates that differ and nowhere else.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from farelake.operators import changes as ch
+from farelake.operators.meeting import packed
 from farelake.plans.layers import clustered_by_pickup
 from farelake.schema import RAW_TYPES, STATE_COLUMNS
 from farelake.settings import DEFAULT_SETTINGS, TripSettings
@@ -48,7 +49,7 @@ def records_for(spark: SparkSession, lake: Lake, version: int) -> DataFrame:
     if start is None:
         return history
     state = spark.read.parquet(f"{lake.path(STATES)}/{start}")
-    return state.unionByName(history.where(F.col("_version") > start))
+    return state.unionByName(history.where(F.col("_version") > start), allowMissingColumns=True)
 
 
 def snapshot(
@@ -69,7 +70,7 @@ def store_state(
     state = snapshot(spark, lake, version, settings).select(
         "*", F.lit(None).cast("timestamp").alias("changed_at"), F.lit("I").alias("op")
     )
-    write_table(state, f"{lake.path(STATES)}/{version}")
+    write_table(packed(state), f"{lake.path(STATES)}/{version}")
 
 
 def changes_between(

@@ -40,6 +40,10 @@ def test_versions_are_compared_in_one_shuffle(spark, history):
     assert plan.count("Exchange") == 1, plan
 
 
+def test_versions_are_kept_packed(spark, history):
+    assert spark.read.parquet(history.path(versions.HISTORY)).where("trip_key is not null").count() == 0
+
+
 def test_half_written_states_do_not_count(spark, history):
     before = versions.stored_states(spark, history)
     spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
