@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from farelake.functions import utc_date
 from farelake.operators.ingest import new_batch_id, run_clock, with_audit_columns
-from farelake.operators.refine import REJECT_REASON, classify, refine
+from farelake.operators.meeting import more_tasks
+from farelake.operators.refine import refine
 from farelake.plans import inputs
 from farelake.plans.incremental import dates_in, merge_latest
 from farelake.schema import BRONZE_COLUMNS, RAW_COLUMNS
@@ -130,21 +131,28 @@ def batch_trace(spark: SparkSession, lake: Lake, settings: TripSettings = DEFAUL
     that an earlier one had; and silver rows that still come from it.
     """
     ledger = spark.createDataFrame(list(booked(spark, lake).items()), "landing_date date, batch_id string")
-    key = F.when(F.col(REJECT_REASON).isNull(), F.col("trip_key")).alias("key")
-    rows = classify(spark.read.parquet(lake.bronze), settings)
-    held = rows.groupBy(key, LANDING_DATE).agg(F.count("*").alias("n"))
+    bronze = spark.read.parquet(lake.bronze)
+    ingested = bronze.groupBy(LANDING_DATE).agg(F.count("*").alias("rows_ingested"))
+    # Keys are sent as the bytes of their digits, and once: both groupings find them in one task.
+    keys = refine(bronze, settings).select(F.unhex("trip_key").alias("key"), LANDING_DATE)
+    held = keys.repartition(*more_tasks(bronze), "key").groupBy("key", LANDING_DATE).agg(F.count("*").alias("n"))
     # The batches that hold a key are at most the landing days.
     per_key = held.groupBy("key").agg(
         F.min(LANDING_DATE).alias("first"), F.collect_list(F.struct(LANDING_DATE, "n")).alias("batches")
     )
-    each = per_key.select("key", "first", F.inline("batches"))
-    valid, new = F.col("key").isNotNull(), F.col("first") == F.col(LANDING_DATE)
-    counts = each.groupBy(LANDING_DATE).agg(
-        F.sum("n").alias("rows_ingested"),
-        F.sum(F.when(~valid, F.col("n"))).alias("rows_rejected"),
-        F.sum(F.when(valid, F.col("n"))).alias("rows_refined"),
-        F.count_if(valid & new).alias("trips_inserted"),
-        F.count_if(valid & ~new).alias("trips_replaced"),
+    new = F.col("first") == F.col(LANDING_DATE)
+    refined = per_key.select("first", F.inline("batches")).groupBy(LANDING_DATE).agg(
+        F.sum("n").alias("rows_refined"),
+        F.count_if(new).alias("trips_inserted"),
+        F.count_if(~new).alias("trips_replaced"),
+    )
+    counts = ingested.join(refined, LANDING_DATE, "left").na.fill(0).select(
+        LANDING_DATE,
+        "rows_ingested",
+        (F.col("rows_ingested") - F.col("rows_refined")).alias("rows_rejected"),
+        "rows_refined",
+        "trips_inserted",
+        "trips_replaced",
     )
     silver = read_layer(spark, lake.silver, StructType().add(LANDING_DATE, "date"))
     current = silver.groupBy(LANDING_DATE).agg(F.count("*").alias("rows_current"))

@@ -73,6 +73,13 @@ def test_trace_follows_the_stored_rows(spark, landing):
     assert [r[-1] for r in trace().values()] == [1, 0, 1]
 
 
+def test_trace_sends_each_key_once(spark, landing):
+    lake = Lake.new(spark)
+    batches.append_batches(spark, landing, lake)
+    plan = batches.batch_trace(spark, lake)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(key#") == 1, plan
+
+
 def test_repair_replaces_damaged_batches_only(spark, landing):
     lake = Lake.new(spark)
     batches.append_batches(spark, landing, lake)
