trip_state_history: note dates while writing instead of reading rows again for them

Symptom: The job read 3.81 million rows to keep the history of 320,000 reports. Each batch was parsed twice, and the stored statements were scanned again before each table that is made from them.
Evidence: The extra passes only listed trip dates: those of the batch, and those with a trip to write. In the profiler's run on the small tables they were 5 of 16 shuffles.
Fix: The dates are now noted while the rows are written. Dates that turn out to have no trip are cleared afterwards, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2697 -> 2237 s, shuffle 5.57 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 4.10 GB, longest task 40 -> 47 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 15512 -> 11080 s, shuffle 33.32 -> 22.55 GB, spill 32.08 -> 20.18 GB, read 29.54 -> 23.00 GB, longest task 56 -> 58 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 2821 -> 2071 s, shuffle 5.54 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.09 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from farelake.operators.changes import keyed_changes
 from farelake.operators.meeting import packed
 from farelake.operators.statements import (
-    DELETE,
     DELETED,
     PROCESSED,
     change_statements,
@@ -27,7 +26,7 @@ from farelake.operators.statements import (
     state_spans,
 )
 from farelake.plans import inputs
-from farelake.plans.incremental import dates_in, refresh_gold, replace_dates, stage
+from farelake.plans.incremental import compute_dates, dates_written, refresh_gold, replace_dates, stage
 from farelake.plans.inputs import SILVER_ROWS_SQL, timed_rows_sql
 from farelake.plans.layers import in_pickup_order
 from farelake.schema import STATE_COLUMNS, TIE_COLUMNS
@@ -46,13 +45,13 @@ def merge_statements(
     before silver, so a run that fails in between is completed by
     merging the same batch again. Returns the dates.
     """
-    dates = dates_in(batch)
+    dated = batch.where(F.col("trip_date").isNotNull())
+    dates = dates_written(dated, lambda rows: write_table(packed(rows), lake.path("statements"), mode="append"))
     if not dates:
         return dates
-    write_table(packed(batch.where(F.col("trip_date").isNotNull())), lake.path("statements"), mode="append")
     said = statements_of(spark, lake, dates)
     trips = in_pickup_order(current_trips(said, settings).select(*STATE_COLUMNS, PROCESSED, DELETED))
-    replace_dates(spark, lake.silver, trips, dates, present=dates_with_trips(said))
+    compute_dates(spark, lake.silver, trips, dates)
     refresh_gold(spark, lake.silver, lake.gold, dates, lake, settings=settings)
     return dates
 
@@ -62,11 +61,6 @@ def statements_of(spark: SparkSession, lake: Lake, dates: list[dt.date]) -> Data
     return spark.read.parquet(lake.path("statements")).where(F.col("trip_date").isin(dates))
 
 
-def dates_with_trips(statements: DataFrame) -> list[dt.date]:
-    """The dates of which a trip is described; of others only deletes are known."""
-    return dates_in(statements.where(F.col("kind") != DELETE))
-
-
 def refresh_history(
     spark: SparkSession, lake: Lake, dates: list[dt.date], settings: TripSettings = DEFAULT_SETTINGS
 ) -> None:
@@ -80,7 +74,7 @@ def refresh_history(
         return
     said = statements_of(spark, lake, dates)
     spans = in_pickup_order(state_spans(said, settings))
-    replace_dates(spark, lake.path("history"), spans, dates, present=dates_with_trips(said))
+    compute_dates(spark, lake.path("history"), spans, dates)
     spans = spark.read.parquet(lake.path("history")).where(F.col("trip_date").isin(dates))
     replace_dates(spark, lake.path("ledger"), stage(spark, daily_adjustments(spans, settings), lake), dates)
     booked = spark.read.parquet(lake.path("ledger")).where(F.col("trip_date").isin(dates))

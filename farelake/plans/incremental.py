@@ -10,8 +10,9 @@ files. Only lists of dates (bounded by the calendar) reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.changes import affected_dates, dedup_by_key, soft_delete, upsert, upsert_trips
@@ -28,6 +29,13 @@ def dates_in(df: DataFrame, col: str = "trip_date") -> list[dt.date]:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
+def dates_written(rows: DataFrame, write: Callable[[DataFrame], object], col: str = "trip_date") -> list[dt.date]:
+    """Have `write` store `rows`, and return what `dates_in` finds in them without reading them again."""
+    noted = Observation()
+    write(rows.observe(noted, F.collect_set(col).alias("dates")))
+    return sorted(noted.get["dates"])
+
+
 def replace_dates(
     spark: SparkSession,
     table_path: str,
@@ -52,6 +60,15 @@ def replace_dates(
     clear_partitions(spark, table_path, partition_col, [d for d in dates if d not in kept], new_rows.schema)
 
 
+def compute_dates(spark: SparkSession, table_path: str, new_rows: DataFrame, dates: list[dt.date]) -> None:
+    """`replace_dates` for rows that are still to be computed, which is done once.
+
+    Dates that turn out to have no row are cleared after the others are written.
+    """
+    present = dates_written(new_rows, lambda rows: replace_partitions(rows, table_path, "trip_date"))
+    clear_partitions(spark, table_path, "trip_date", sorted(set(dates) - set(present)), new_rows.schema)
+
+
 def stage(spark: SparkSession, df: DataFrame, lake: Lake) -> DataFrame:
     """Write `df` to a staging folder and read it back, cutting its lineage."""
     path = lake.staging

@@ -81,6 +81,34 @@ def test_a_merge_stores_only_what_is_new(spark):
     assert before < set(log.inputFiles()) and log.count() == 3
 
 
+def counted(rows, read):
+    """`rows`, each of which adds 1 to the accumulator `read` whenever it is computed."""
+    return rows.where(F.udf(lambda _: read.add(1) or True, "boolean").asNondeterministic()("trip_date"))
+
+
+def test_rows_are_read_once_for_each_table(spark, monkeypatch):
+    sent, told = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    stored = feeds.statements_of
+    monkeypatch.setattr(feeds, "statements_of", lambda *args: counted(stored(*args), told))
+    lake = Lake.new(spark)
+    dates = feeds.merge_statements(spark, lake, counted(report_statements(reports(spark, (trip(0), 2), (trip(1, day=2), 2))), sent))
+    assert (len(dates), sent.value, told.value) == (2, 2, 2)
+    feeds.refresh_history(spark, lake, dates)
+    assert told.value == 4
+
+
+def test_batches_without_dates_or_with_deletes_alone(spark):
+    lake = Lake.new(spark)
+    feeds.merge_statements(spark, lake, report_statements(reports(spark, (trip(0), 2))))
+    undated = report_statements(reports(spark, (trip(1), 2))).withColumn("trip_date", F.lit(None).cast("date"))
+    assert feeds.merge_statements(spark, lake, undated) == []
+    dates = feeds.merge_statements(spark, lake, change_statements(changes(spark, ("D", trip(0, day=3), 6))))
+    assert dates == [dt.date(2025, 1, 3)]
+    feeds.refresh_history(spark, lake, [dt.date(2025, 1, 1), *dates])
+    for table in ("silver", "gold", "history", "ledger", "live_gold"):
+        assert [r.trip_date.day for r in spark.read.parquet(lake.path(table)).collect()] == [1]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_all_feeds_equal_their_statement_in_sql(spark, data_dir, folder):
     tables = f"{data_dir}/{folder}"
