silver_merge_all_feeds: merge reports and changes as one batch

Symptom: The trip table was written twice. Reports were merged first, and merging the change feed then read, shuffled and wrote the same dates again, and computed their daily figures again.
Evidence: Of 1.87 million rows read on the small tables, both merges sent all trips between tasks, 18 and 19 MB, though only the second result was kept.
Fix: Both feeds are added to the log of statements as one batch and merged once. What statements tell does not depend on their order, so the table is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2380 -> 1660 s, shuffle 3.68 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.13 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 9158 -> 6991 s, shuffle 22.04 -> 11.27 GB, spill 20.19 -> 11.13 GB, read 23.80 -> 17.32 GB, longest task 48 -> 67 s, peak JVM execution memory of a task 1611 -> 906 MB; with hot keys, at 1 GB of input CPU 2254 -> 1496 s, shuffle 3.66 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.11 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 738 -> 705 MB.

@@ -116,12 +116,12 @@ def _merged_feeds(spark: SparkSession, tables_dir: str) -> tuple[Lake, list[dt.d
     lake = Lake.new(spark)
     reports = report_statements(inputs.refined_trips(spark, tables_dir))
     changes = change_statements(keyed_changes(inputs.corrections(spark, tables_dir)))
-    dates = [d for feed in (reports, changes) for d in merge_statements(spark, lake, feed)]
-    return lake, sorted(set(dates))
+    # As one batch: one after the other would write the dates that both speak of twice.
+    return lake, merge_statements(spark, lake, reports.unionByName(changes))
 
 
 def silver_merge_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the landed reports, then the change feed, into one current trip table."""
+    """Merge the landed reports and the change feed into one current trip table."""
     lake, _ = _merged_feeds(spark, tables_dir)
     return spark.read.parquet(lake.silver).select(*STATE_COLUMNS, PROCESSED, DELETED)
 

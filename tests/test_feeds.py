@@ -97,6 +97,25 @@ def test_rows_are_read_once_for_each_table(spark, monkeypatch):
     assert told.value == 4
 
 
+def test_all_feeds_are_merged_in_one_write(spark, sf0001, monkeypatch):
+    written, compute = [], feeds.compute_dates
+    monkeypatch.setattr(feeds, "compute_dates", lambda *args: written.append(args[1]) or compute(*args))
+    feeds.silver_merge_all_feeds(spark, sf0001)
+    assert len(written) == 1
+
+
+def test_feeds_can_be_merged_as_one_batch(spark):
+    told = report_statements(reports(spark, (trip(0), 2), (trip(0), 2), (trip(1), 9), (trip(2), 2)))
+    changed = change_statements(changes(spark, ("U", trip(0, fare=12.0), 5), ("D", trip(1), 9), ("D", trip(4, day=2), 3)))
+    tables = []
+    for batches in ([told, changed], [told.unionByName(changed)]):
+        lake = Lake.new(spark)
+        for batch in batches:
+            feeds.merge_statements(spark, lake, batch)
+        tables.append([sorted(map(str, spark.read.parquet(path).collect())) for path in (lake.silver, lake.gold)])
+    assert tables[0] == tables[1] and len(tables[0][0]) == 3
+
+
 def test_batches_without_dates_or_with_deletes_alone(spark):
     lake = Lake.new(spark)
     feeds.merge_statements(spark, lake, report_statements(reports(spark, (trip(0), 2))))
