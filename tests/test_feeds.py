@@ -97,11 +97,12 @@ def test_rows_are_read_once_for_each_table(spark, monkeypatch):
     assert told.value == 4
 
 
-def test_all_feeds_are_merged_in_one_write(spark, sf0001, monkeypatch):
+@pytest.mark.parametrize("query, tables", [("silver_merge_all_feeds", ["silver"]), ("gold_adjustment_ledger", ["silver", "history"])])
+def test_tables_of_trips_are_written_once(spark, sf0001, monkeypatch, query, tables):
     written, compute = [], feeds.compute_dates
-    monkeypatch.setattr(feeds, "compute_dates", lambda *args: written.append(args[1]) or compute(*args))
-    feeds.silver_merge_all_feeds(spark, sf0001)
-    assert len(written) == 1
+    monkeypatch.setattr(feeds, "compute_dates", lambda *args: written.append(args[1].rsplit("/", 1)[1]) or compute(*args))
+    getattr(feeds, query)(spark, sf0001)
+    assert written == tables
 
 
 def test_feeds_can_be_merged_as_one_batch(spark):
